@@ -110,4 +110,154 @@ GROUP BY conjunto
 UNION ALL
 SELECT conjunto, 'NO_OCCURRENCES', 0::BIGINT FROM critical WHERE conjunto NOT IN (SELECT conjunto FROM clean)"""
 
-__all__ = [name for name in dir() if name.endswith("_SQL")] + ["minutes"]
+
+# Whole-period views, stated by brute force over every tick or pair.
+
+_CRIT_OCC = """
+crit_occ AS (SELECT * FROM clean WHERE conjunto IN (SELECT conjunto FROM critical))"""
+
+_HISTORY = f"""
+ticks AS (
+  SELECT unnest(generate_series({ts('2024-01-01 12:00:00')}, {ts('2024-06-30 12:00:00')}, INTERVAL 12 HOUR)) AS t
+),
+counts AS (
+  SELECT t, conjunto, count(*) AS n FROM ticks JOIN crit_occ
+    ON opened_at <= t AND (closed_at IS NULL OR closed_at > t) GROUP BY t, conjunto
+),
+grid AS (SELECT t, conjunto FROM ticks CROSS JOIN (SELECT DISTINCT conjunto FROM crit_occ)),
+filled AS (
+  SELECT g.t, g.conjunto, coalesce(c.n, 0)::BIGINT AS n FROM grid g LEFT JOIN counts c ON g.t = c.t AND g.conjunto = c.conjunto
+),
+hist AS (
+  SELECT t AS as_of, conjunto, coalesce(lag(n) OVER (PARTITION BY conjunto ORDER BY t), 0)::BIGINT AS prev_open,
+         n AS n_open FROM filled
+),
+history AS (
+  SELECT as_of, conjunto, prev_open, n_open, n_open - prev_open AS delta,
+         CASE WHEN prev_open = 0 THEN 'NEW' WHEN n_open = 0 THEN 'CLEARED' WHEN n_open > prev_open THEN 'UP'
+              WHEN n_open < prev_open THEN 'DOWN' ELSE 'SAME' END AS trend
+  FROM hist WHERE prev_open > 0 OR n_open > 0
+)"""
+
+PANORAMA_HISTORY_SQL = with_ctes(*_BASE, _CRIT_OCC, _HISTORY) + " SELECT * FROM history"
+
+TREND_STREAKS_SQL = with_ctes(*_BASE, _CRIT_OCC, _HISTORY) + """,
+rising AS (
+  SELECT *, (epoch(as_of) // 43200)::BIGINT - row_number() OVER (PARTITION BY conjunto ORDER BY as_of) AS island
+  FROM history WHERE delta > 0
+)
+SELECT conjunto, min(as_of) AS streak_start, max(as_of) AS streak_end, count(*)::BIGINT AS n_ticks,
+       sum(delta)::BIGINT AS total_rise, max(n_open)::BIGINT AS peak_open
+FROM rising GROUP BY conjunto, island HAVING count(*) >= 3"""
+
+CONCURRENT_PEAK_SQL = with_ctes(*_BASE, _CRIT_OCC) + """,
+at_openings AS (
+  SELECT a.conjunto, a.opened_at AS t, count(b.occurrence_id) AS n
+  FROM crit_occ a LEFT JOIN crit_occ b ON a.conjunto = b.conjunto AND b.opened_at <= a.opened_at
+       AND (b.closed_at IS NULL OR b.closed_at > a.opened_at)
+  GROUP BY a.conjunto, a.opened_at
+),
+best AS (SELECT conjunto, max(n)::BIGINT AS peak_open FROM at_openings GROUP BY conjunto)
+SELECT b.conjunto, b.peak_open,
+       CASE WHEN b.peak_open > 0 THEN (SELECT min(t) FROM at_openings x WHERE x.conjunto = b.conjunto AND x.n = b.peak_open) END
+FROM best b"""
+
+OUTAGE_EPISODES_SQL = with_ctes(*_BASE, _CRIT_OCC) + """,
+ordered AS (
+  SELECT *, max(coalesce(closed_at, TIMESTAMP '9999-12-31 23:59:59')) OVER (
+           PARTITION BY conjunto ORDER BY opened_at, occurrence_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM crit_occ
+),
+marked AS (
+  SELECT *, sum(CASE WHEN reach IS NULL OR opened_at > reach THEN 1 ELSE 0 END) OVER (
+           PARTITION BY conjunto ORDER BY opened_at, occurrence_id ROWS UNBOUNDED PRECEDING) AS episode
+  FROM ordered
+)
+SELECT conjunto, min(opened_at) AS episode_start,
+       CASE WHEN count_if(closed_at IS NULL) > 0 THEN NULL ELSE max(closed_at) END AS episode_end,
+       count(*)::BIGINT AS n_occurrences, sum(coalesce(ci, 0))::BIGINT AS ci_total, coalesce(max(ci), 0)::BIGINT AS ci_peak
+FROM marked GROUP BY conjunto, episode"""
+
+REPEAT_OFFENDERS_SQL = with_ctes(*_BASE, _CRIT_OCC) + """,
+windowed AS (
+  SELECT a.conjunto, a.occurrence_id, a.opened_at, count(*) AS n
+  FROM crit_occ a JOIN crit_occ b ON a.conjunto = b.conjunto AND b.opened_at <= a.opened_at
+       AND b.opened_at > a.opened_at - INTERVAL 7 DAY
+  GROUP BY a.conjunto, a.occurrence_id, a.opened_at
+)
+SELECT conjunto, max(n)::BIGINT AS max_in_7_days, min(opened_at) FILTER (WHERE n >= 20) AS first_reached_at
+FROM windowed GROUP BY conjunto HAVING max(n) >= 20"""
+
+DAILY_SET_ACTIVITY_SQL = with_ctes(*_BASE) + """,
+events AS (
+  SELECT conjunto, opened_at::DATE AS day, 1 AS o, 0 AS c, coalesce(ci, 0) AS ci_o FROM clean
+  UNION ALL
+  SELECT conjunto, closed_at::DATE, 0, 1, 0 FROM clean WHERE closed_at IS NOT NULL
+)
+SELECT conjunto, day, sum(o)::BIGINT AS n_opened, sum(c)::BIGINT AS n_closed, sum(ci_o)::BIGINT AS ci_opened,
+       conjunto IN (SELECT conjunto FROM critical) AS is_critical
+FROM events GROUP BY conjunto, day"""
+
+CUSTOMER_MINUTES_INTERRUPTED_SQL = with_ctes(*_BASE, _CRIT_OCC) + f""",
+spans AS (
+  SELECT conjunto, ci, opened_at, coalesce(closed_at, {ts(CUT)}) AS stop FROM crit_occ
+  WHERE coalesce(closed_at, {ts(CUT)}) > opened_at
+),
+months AS (
+  SELECT *, unnest(generate_series(date_trunc('month', opened_at), date_trunc('month', stop), INTERVAL 1 MONTH)) AS m
+  FROM spans
+),
+pieces AS (
+  SELECT conjunto, m::DATE AS month, ci,
+         (epoch_us(least(stop, m + INTERVAL 1 MONTH)) - epoch_us(greatest(opened_at, m))) / 60000000.0 AS minutes
+  FROM months
+)
+SELECT conjunto, month, sum(coalesce(ci, 0) * minutes)::DOUBLE AS cmi, count(*)::BIGINT AS n_occurrences
+FROM pieces WHERE minutes > 0 GROUP BY conjunto, month"""
+
+SLA_COMPLIANCE_MONTHLY_SQL = with_ctes(*_BASE, _CRIT_OCC) + f"""
+SELECT conjunto, date_trunc('month', closed_at)::DATE AS month, count(*)::BIGINT AS n_closed,
+       count_if({minutes('opened_at', 'closed_at')} <= sla_minutes)::BIGINT AS n_within,
+       count_if({minutes('opened_at', 'closed_at')} <= sla_minutes) / count(*) AS compliance
+FROM crit_occ WHERE closed_at IS NOT NULL AND sla_minutes IS NOT NULL GROUP BY conjunto, month"""
+
+RESTORE_TIME_BY_SET_SQL = with_ctes(*_BASE, _CRIT_OCC) + """
+SELECT conjunto, count(*)::BIGINT AS n_closed, avg(m) AS mean_minutes, max(m) AS max_minutes,
+       CASE WHEN sum(coalesce(ci, 0)) <> 0 THEN sum(coalesce(ci, 0) * m) / sum(coalesce(ci, 0)) END AS ci_weighted_minutes
+FROM (SELECT *, (epoch_us(closed_at) - epoch_us(opened_at)) / 60000000.0 AS m FROM crit_occ WHERE closed_at IS NOT NULL)
+GROUP BY conjunto"""
+
+DERIVE_CHANGE_FEED_SQL = with_ctes(CLEAN_CTE) + """
+SELECT occurrence_id, conjunto, 1 AS sign, ci, opened_at AS event_ts FROM clean
+UNION ALL
+SELECT occurrence_id, conjunto, -1, ci, closed_at FROM clean WHERE closed_at IS NOT NULL"""
+
+RECONCILE_FEED_SQL = with_ctes(CLEAN_CTE) + f""",
+feed AS (
+  SELECT DISTINCT change_id, occurrence_id, {set_name('conjunto')} AS conjunto, sign, ci, event_ts FROM occurrence_changes
+),
+ids AS (SELECT occurrence_id FROM clean UNION SELECT occurrence_id FROM feed),
+per AS (
+  SELECT i.occurrence_id, x.occurrence_id IS NOT NULL AS in_extract, x.closed_at IS NOT NULL AS closed_x,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND f.sign = 1) AS n_open,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND f.sign = -1) AS n_close,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND f.sign = 1 AND f.event_ts <> x.opened_at) AS open_diff,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND f.sign = -1 AND f.event_ts <> x.closed_at) AS close_diff,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND f.conjunto <> x.conjunto) AS set_diff,
+    (SELECT count(*) FROM feed f WHERE f.occurrence_id = i.occurrence_id AND x.occurrence_id IS NOT NULL
+        AND f.ci IS DISTINCT FROM x.ci) AS ci_diff
+  FROM ids i LEFT JOIN clean x ON i.occurrence_id = x.occurrence_id
+),
+issues AS (
+  SELECT occurrence_id, list_sort(list_filter([
+    CASE WHEN ci_diff > 0 THEN 'CI' END,
+    CASE WHEN close_diff > 0 THEN 'CLOSE_TIME' END,
+    CASE WHEN in_extract AND closed_x AND n_close = 0 THEN 'MISSING_CLOSING' END,
+    CASE WHEN NOT in_extract THEN 'MISSING_IN_EXTRACT' END,
+    CASE WHEN in_extract AND n_open = 0 THEN 'MISSING_OPENING' END,
+    CASE WHEN open_diff > 0 THEN 'OPEN_TIME' END,
+    CASE WHEN set_diff > 0 THEN 'SET' END,
+    CASE WHEN in_extract AND NOT closed_x AND n_close > 0 THEN 'UNEXPECTED_CLOSING' END], lambda x: x IS NOT NULL)) AS issues
+  FROM per
+)
+SELECT occurrence_id, issues FROM issues WHERE len(issues) > 0"""

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwatch.functions import as_instant
-from gridwatch.operators import cleaning, criticality, panorama, status
+from gridwatch.operators import cleaning, criticality, feed, history, indicators, panorama, status
 from gridwatch.operators.alerts import format_alerts
 from gridwatch.sources.tables import read_changes, read_criticality, read_occurrences, table_path
 
@@ -151,3 +151,75 @@ def regional_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def critical_share_by_regional(spark: SparkSession, folder: str) -> DataFrame:
     return panorama.critical_share_by_regional(clean(spark, folder), critical(spark, folder), AS_OF)
+
+
+# Whole-period views ------------------------------------------------------------
+
+HISTORY_START = as_instant("2024-01-01 12:00:00")
+HISTORY_END = as_instant("2024-06-30 12:00:00")
+HISTORY_STEP = dt.timedelta(hours=12)
+
+
+def critical_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    return status.join_critical(clean(spark, folder), critical(spark, folder))
+
+
+def panorama_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.panorama_history(
+        clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP
+    )
+
+
+def trend_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    ticks = history.history_ticks(clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP)
+    return history.trend_streaks(ticks)
+
+
+def concurrent_peak(spark: SparkSession, folder: str) -> DataFrame:
+    return history.concurrent_peak(critical_occurrences(spark, folder))
+
+
+def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.outage_episodes(critical_occurrences(spark, folder))
+
+
+def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    return history.repeat_offenders(critical_occurrences(spark, folder))
+
+
+def daily_set_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.daily_set_activity(clean(spark, folder), critical(spark, folder))
+
+
+def customer_minutes_interrupted(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.customer_minutes_interrupted(critical_occurrences(spark, folder), CUT_OFF)
+
+
+def sla_compliance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.sla_compliance_monthly(critical_occurrences(spark, folder))
+
+
+def restore_time_by_set(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.restore_time_by_set(critical_occurrences(spark, folder))
+
+
+def approx_service_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.approx_service_percentiles(clean(spark, folder))
+
+
+def approx_daily_affected_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.approx_daily_affected_sets(clean(spark, folder))
+
+
+# Change feed -----------------------------------------------------------------------
+
+
+def derive_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The derived feed, written as Parquet files a stream can read, and read back."""
+    path = f"{state_root(spark, 'derived-feed')}/changes"
+    feed.derive_change_feed(clean(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def reconcile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.reconcile_feed(clean(spark, folder), changes(spark, folder))
