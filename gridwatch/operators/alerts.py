@@ -56,10 +56,12 @@ def format_alerts(
     as_of: dt.datetime | str | None = None,
     only_changed: bool = False,
 ) -> DataFrame:
-    """Alerts for a delta and the breakdown of the same instant."""
-    if run_id is None:
-        if as_of is None:
-            raise ValueError("give run_id or as_of")
+    """Alerts for a delta and the breakdown of the same instant.
+
+    With neither run_id nor as_of, both frames must carry a run_id column and
+    alerts are rendered for many runs at once."""
+    per_run = run_id is None and as_of is None
+    if run_id is None and not per_run:
         run_id = run_id_of(as_of)
     if only_changed:
         delta = delta.filter(F.col("trend") != "SAME")
@@ -70,7 +72,8 @@ def format_alerts(
         F.col("n_open"),
         F.col("ci_total"),
     )
-    lines = breakdown.groupBy("conjunto").agg(
+    keys = ["run_id", "conjunto"] if per_run else ["conjunto"]
+    lines = breakdown.groupBy(*keys).agg(
         F.array_join(
             F.transform(
                 F.array_sort(
@@ -98,8 +101,8 @@ def format_alerts(
     )
     message = F.when(F.col("lines").isNull(), header).otherwise(F.concat(header, F.lit("\n"), F.col("lines")))
     kind = F.lit(PANORAMA_KIND)
-    rid = F.lit(run_id)
-    return delta.join(lines, "conjunto", "left").select(
+    rid = F.col("run_id") if per_run else F.lit(run_id)
+    return delta.join(lines, keys, "left").select(
         alert_id(rid, kind, F.col("conjunto")).alias("alert_id"),
         rid.alias("run_id"),
         kind.alias("kind"),

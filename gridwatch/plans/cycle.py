@@ -10,8 +10,8 @@ A cycle at instant `as_of`:
 3. cleans the staged rows and quarantines the rejected ones;
 4. reads the criticality workbook afresh and keeps the critical sets;
 5. compares the panorama at as_of with the one stored by the latest OK run
-   before it, renders the alerts and writes them, then the panorama, then the
-   run record, which commits the run.
+   before it, stores that delta, renders the alerts and writes them, then the
+   panorama, then the run record, which commits the run.
 
 The staged extract is the only large input; everything after the open-set
 filter is small (open critical occurrences), so it is persisted once and
@@ -75,8 +75,13 @@ def run_cycle(
     load_matrix: Loader,
     root: str,
     as_of: dt.datetime | str,
+    before_commit: Callable[[str], None] | None = None,
 ) -> DataFrame:
-    """Run one cycle at as_of and return its alerts (see the module docstring)."""
+    """Run one cycle at as_of and return its alerts (see the module docstring).
+
+    `before_commit`, when given, is called with the run_id after the run's
+    outputs are written and before its run record commits it; an exception
+    there leaves the run uncommitted, to be retried."""
     as_of = as_instant(as_of)
     run_id = run_id_of(as_of)
     if store.committed_run(spark, root, run_id):
@@ -97,7 +102,8 @@ def run_cycle(
     try:
         current = panorama_of(open_occ)
         previous = store.previous_panorama(spark, root, as_of)
-        delta = panorama_delta(previous, current, critical)
+        store.write_delta(panorama_delta(previous, current, critical), root, run_id)
+        delta = store.read_delta(spark, root, run_id)
         alerts = format_alerts(delta, breakdown_of(open_occ), run_id=run_id)
         store.write_alerts(alerts, root, run_id)
         store.write_panorama(current, root, run_id)
@@ -107,6 +113,8 @@ def run_cycle(
     stored = store.read_panorama(spark, root, run_id)
     n_open = stored.agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0]
     outbox = store.read_outbox(spark, root, run_id)
+    if before_commit is not None:
+        before_commit(run_id)
     store.record_run(
         spark,
         root,

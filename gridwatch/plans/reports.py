@@ -17,9 +17,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridwatch.functions import as_instant
+from gridwatch.functions import as_instant, run_id_of
 from gridwatch.operators import cleaning, criticality, feed, history, indicators, panorama, status
 from gridwatch.operators.alerts import format_alerts
+from gridwatch.plans import cycle, export, replay, set_status, store
 from gridwatch.sources.tables import read_changes, read_criticality, read_occurrences, table_path
 
 # Reporting instants.
@@ -223,3 +224,88 @@ def derive_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reconcile_feed(clean(spark, folder), changes(spark, folder))
+
+
+# Monitoring cycles and state ---------------------------------------------------------
+
+
+def extract_loader(spark: SparkSession, folder: str):
+    return lambda: spark.read.parquet(table_path(folder, "occurrences"))
+
+
+def matrix_loader(spark: SparkSession, folder: str):
+    return lambda: matrix(spark, folder)
+
+
+def run_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycles at 17:00 and then 18:00 on a fresh state folder; the 18:00 alerts."""
+    root = state_root(spark, "run-cycle")
+    load, mat = extract_loader(spark, folder), matrix_loader(spark, folder)
+    cycle.run_cycle(spark, load, mat, root, PREV_AS_OF)
+    return cycle.run_cycle(spark, load, mat, root, AS_OF)
+
+
+def first_run_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The first cycle on an empty state folder: every open critical set is NEW."""
+    root = state_root(spark, "first-run")
+    return cycle.run_cycle(spark, extract_loader(spark, folder), matrix_loader(spark, folder), root, AS_OF)
+
+
+def rerun_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """17:00, 18:00, then 18:00 again: the repeat returns the stored alerts."""
+    root = state_root(spark, "rerun")
+    load, mat = extract_loader(spark, folder), matrix_loader(spark, folder)
+    for as_of in (PREV_AS_OF, AS_OF):
+        cycle.run_cycle(spark, load, mat, root, as_of)
+    return cycle.run_cycle(spark, load, mat, root, AS_OF)
+
+
+REPLAY_START = as_instant("2024-04-08 00:00:00")
+REPLAY_END = as_instant("2024-04-12 00:00:00")
+
+
+def replay_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly cycles from 2024-04-08 to 2024-04-12 inclusive, in order."""
+    root = state_root(spark, "replay")
+    instants = cycle.hourly(REPLAY_START, REPLAY_END)
+    return replay.bulk_replay(spark, extract_loader(spark, folder), matrix_loader(spark, folder), root, instants)
+
+
+def merge_set_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly cycles over 2024-04-10, upserting the set status table after each."""
+    root = state_root(spark, "set-status")
+    current: list[str | None] = [None]
+
+    def upsert(run_id: str, as_of: dt.datetime) -> None:
+        delta = store.read_delta(spark, root, run_id)
+        target = f"{root}/set_status/version={run_id}"
+        current[0] = set_status.upsert_set_status(spark, current[0], delta, as_of, target)
+
+    instants = cycle.hourly("2024-04-10 00:00:00", "2024-04-11 00:00:00")
+    replay.bulk_replay(
+        spark, extract_loader(spark, folder), matrix_loader(spark, folder), root, instants, after_run=upsert
+    )
+    return spark.read.schema(set_status.STATUS).parquet(current[0])
+
+
+def export_critical_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    path = f"{state_root(spark, 'export')}/critical_occurrences"
+    return export.export_critical_occurrences(spark, clean(spark, folder), critical(spark, folder), CUT_OFF, path)
+
+
+def panorama_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the 18:00 panorama for its run (twice, replacing) and read it back."""
+    root = state_root(spark, "roundtrip")
+    pano = panorama_at(spark, folder)
+    for _ in range(2):
+        store.write_panorama(pano, root, run_id_of(AS_OF))
+    return store.read_panorama(spark, root, run_id_of(AS_OF))
+
+
+def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the 18:00 alerts to a fresh outbox twice and read them back."""
+    root = state_root(spark, "outbox")
+    alerts = format_alerts_at(spark, folder)
+    for _ in range(2):
+        store.write_alerts(alerts, root, run_id_of(AS_OF))
+    return store.read_outbox(spark, root, run_id_of(AS_OF))

@@ -7,6 +7,7 @@ Parquet tables under one root:
     root/quarantine  rejected extract rows with their reason
     root/outbox      the run's alerts
     root/panorama    the run's panorama
+    root/delta       the run's per-set change against the previous good run
     root/runs        one run record per committed run
     root/receipts    delivery receipts, appended by each delivery call
 
@@ -33,13 +34,14 @@ QUARANTINE = "quarantine"
 OUTBOX = "outbox"
 PANORAMA = "panorama"
 RUNS = "runs"
+DELTA = "delta"
 RECEIPTS = "receipts"
 
 OK = "OK"
 SOURCE_UNAVAILABLE = "SOURCE_UNAVAILABLE"
 
 
-def _with_run_id(schema: T.StructType) -> T.StructType:
+def with_run_id(schema: T.StructType) -> T.StructType:
     if "run_id" in schema.fieldNames():
         return schema
     return T.StructType(list(schema.fields) + [T.StructField("run_id", T.StringType())])
@@ -72,7 +74,7 @@ def write_run_table(df: DataFrame, root: str, table: str, run_id: str) -> None:
 
 def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """All runs of a table, run_id as a string partition column, in schema order."""
-    full = _with_run_id(schema)
+    full = with_run_id(schema)
     path = table_dir(root, table)
     if not path_exists(spark, path):
         return empty(spark, full).select(*schema.fieldNames())
@@ -83,7 +85,7 @@ def read_run_table(
     spark: SparkSession, root: str, table: str, schema: T.StructType, run_id: str
 ) -> DataFrame:
     """One run's rows, with the run_id column dropped when the schema lacks it."""
-    rows = read_table(spark, root, table, _with_run_id(schema)).filter(F.col("run_id") == run_id)
+    rows = read_table(spark, root, table, with_run_id(schema)).filter(F.col("run_id") == run_id)
     return rows.select(*schema.fieldNames())
 
 
@@ -98,6 +100,14 @@ def read_panorama(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return read_run_table(spark, root, PANORAMA, schemas.PANORAMA, run_id)
 
 
+def write_delta(delta: DataFrame, root: str, run_id: str) -> None:
+    write_run_table(delta.select(*schemas.DELTA.fieldNames()), root, DELTA, run_id)
+
+
+def read_delta(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    return read_run_table(spark, root, DELTA, schemas.DELTA, run_id)
+
+
 # Outbox --------------------------------------------------------------------
 
 
@@ -151,7 +161,8 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def committed_run(spark: SparkSession, root: str, run_id: str) -> bool:
-    return bool(read_runs(spark, root).filter(F.col("run_id") == run_id).limit(1).count())
+    """Whether the run's record has been written (its write job committed)."""
+    return path_exists(spark, f"{run_dir(root, RUNS, run_id)}/_SUCCESS")
 
 
 def previous_good_run(spark: SparkSession, root: str, as_of: dt.datetime | str) -> str | None:
