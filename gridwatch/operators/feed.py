@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch.functions import set_name
+from gridwatch.functions.scan import running
 
 
 def derive_change_feed(clean: DataFrame) -> DataFrame:
@@ -78,3 +79,31 @@ def reconcile_feed(clean: DataFrame, changes: DataFrame) -> DataFrame:
     }
     issues = F.filter(F.array(*[F.when(checks[name], F.lit(name)) for name in _ISSUES]), lambda x: x.isNotNull())
     return per.select("occurrence_id", issues.alias("issues")).filter(F.size("issues") > 0)
+
+
+def set_sessions(changes: DataFrame, gap_minutes: int = 30, min_changes: int = 5) -> DataFrame:
+    """Bursts of activity per set: maximal runs of changes, in event-time
+    order, each less than `gap_minutes` after the one before; sessions of at
+    least `min_changes` changes.  Changes with no set are left out.
+
+    The previous event time of each change and the start of its session are
+    running maxima, computed with the two-level scan so that a busy set is
+    spread over many tasks."""
+    named = changes.filter(F.col("conjunto").isNotNull()).select("conjunto", "change_id", "sign", "event_ts")
+    order = ["change_id"]
+    before = running(named, ["conjunto"], "event_ts", "event_ts", "prev_ts", how="max", tiebreak=order, inclusive=False)
+    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("event_ts"))
+    marked = before.withColumn(
+        "start_mark", F.when(F.col("prev_ts").isNull() | (gap >= gap_minutes * 60), F.col("event_ts"))
+    )
+    member = running(marked, ["conjunto"], "event_ts", "start_mark", "session_start", how="max", tiebreak=order)
+    return (
+        member.groupBy("conjunto", "session_start")
+        .agg(
+            F.max("event_ts").alias("session_end"),
+            F.count(F.lit(1)).alias("n_changes"),
+            F.count_if(F.col("sign") == 1).alias("n_openings"),
+        )
+        .filter(F.col("n_changes") >= min_changes)
+        .select("conjunto", "session_start", "session_end", "n_changes", "n_openings")
+    )

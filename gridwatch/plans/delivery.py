@@ -16,8 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import gridwatch
 from gridwatch import schemas
 from gridwatch.plans import store
+from gridwatch.session import ship_by_value
 
 # A sender takes one alert (alert_id, run_id, kind, conjunto, message) and
 # raises on failure.
@@ -55,6 +57,7 @@ def deliver_alerts(
     spark: SparkSession, root: str, sender: Sender, parallelism: int | None = None
 ) -> DataFrame:
     """Send every pending alert once and append this call's receipts; returns them."""
+    ship_by_value(gridwatch)
     pending = pending_alerts(spark, root)
     if parallelism:
         pending = pending.repartition(parallelism, "alert_id")

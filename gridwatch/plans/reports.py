@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridwatch.functions import as_instant, run_id_of
 from gridwatch.operators import cleaning, criticality, feed, history, indicators, panorama, status
 from gridwatch.operators.alerts import format_alerts
+from gridwatch import schemas
 from gridwatch.plans import cycle, export, replay, set_status, store
+from gridwatch.streaming import feeds, monitor
 from gridwatch.sources.tables import read_changes, read_criticality, read_occurrences, table_path
 
 # Reporting instants.
@@ -309,3 +311,71 @@ def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         store.write_alerts(alerts, root, run_id_of(AS_OF))
     return store.read_outbox(spark, root, run_id_of(AS_OF))
+
+
+# Streams over the change feed -------------------------------------------------------
+
+
+def change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return monitor.read_change_stream(spark, folder, pattern="occurrence_changes.parquet")
+
+
+def _monitor_root(spark: SparkSession, folder: str) -> str:
+    root = state_root(spark, "stream-monitor")
+    query = monitor.monitor_stream(
+        spark, change_stream(spark, folder), matrix_loader(spark, folder), f"{root}/state", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return f"{root}/state"
+
+
+def monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Net open count and impact per critical set after the whole feed."""
+    return monitor.latest_panorama(spark, _monitor_root(spark, folder))
+
+
+def stream_batch_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every micro-batch's alerts from the stream monitor."""
+    return store.read_outbox(spark, _monitor_root(spark, folder))
+
+
+def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
+    root = state_root(spark, "stream-ingest")
+    feeds.ingest_changes(change_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(schemas.CHANGES).parquet(f"{root}/changes")
+
+
+def stream_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    root = state_root(spark, "stream-late")
+    feeds.late_changes(change_stream(spark, folder), f"{root}/late", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/late")
+
+
+def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = state_root(spark, "stream-hourly")
+    feeds.hourly_counts(change_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint").awaitTermination()
+    return feeds.read_latest(
+        spark, f"{root}/hourly", "window_start timestamp_ntz, n_openings bigint, n_closings bigint, ci_opened bigint"
+    )
+
+
+STATE_SCHEMA = "occurrence_id bigint, conjunto string, ci bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, is_open boolean"
+
+
+def _occurrence_state(spark: SparkSession, folder: str) -> DataFrame:
+    root = state_root(spark, "stream-state")
+    feeds.occurrence_state(spark, change_stream(spark, folder), f"{root}/state", f"{root}/checkpoint").awaitTermination()
+    return feeds.read_latest(spark, f"{root}/state", STATE_SCHEMA)
+
+
+def stream_occurrence_state(spark: SparkSession, folder: str) -> DataFrame:
+    return _occurrence_state(spark, folder)
+
+
+def stream_sla_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    return feeds.sla_timeouts(_occurrence_state(spark, folder), clean(spark, folder))
+
+
+def stream_set_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions over the change table landed exactly once by the ingest stream."""
+    return feed.set_sessions(stream_ingest_changes(spark, folder))

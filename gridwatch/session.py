@@ -24,3 +24,13 @@ def build_session(master: str | None = None, app_name: str = "gridwatch", **conf
     for key, value in {**DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def ship_by_value(*modules) -> None:
+    """Serialise functions of these modules (and their submodules) by value
+    when Spark sends them to Python workers, so executors can run them
+    without the package being installed there."""
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
