@@ -228,6 +228,13 @@ def reconcile_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reconcile_feed(clean(spark, folder), changes(spark, folder))
 
 
+def ingest_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """The occurrence files checked against the declared schema and staged
+    as one unchanging copy; returns the staged rows."""
+    root = state_root(spark, "ingest")
+    return cycle.stage_extract(spark, extract_loader(spark, folder), root, "ingest")
+
+
 # Monitoring cycles and state ---------------------------------------------------------
 
 
