@@ -12,11 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 from gridwatch.functions import instant_lit
+from gridwatch.schemas import schema_of
 
-STATUS = T.StructType.fromDDL("conjunto string, n_open bigint, trend string, last_change_at timestamp_ntz")
+STATUS = schema_of("conjunto string, n_open bigint, trend string, last_change_at timestamp_ntz")
 
 
 def upsert_set_status(

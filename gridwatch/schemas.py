@@ -5,8 +5,27 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(text: str) -> T.StructType:
-    return T.StructType.fromDDL(text)
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def schema_of(text: str) -> T.StructType:
+    """A StructType from `name type, ...` text (flat, nullable columns)."""
+    fields = []
+    for part in text.split(","):
+        name, kind = part.split()
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
+
+
+_schema = schema_of
 
 
 # The warehouse extract as delivered: closed_at is still raw text.
