@@ -18,8 +18,9 @@ from gridwatch.functions.scan import running
 from gridwatch.operators.panorama import trend_of
 from gridwatch.operators.status import join_critical
 
-# Latest representable wall-clock time, standing for "still open".
-_OPEN_END = F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'")
+def _open_end():
+    """Latest representable wall-clock time, standing for "still open"."""
+    return F.expr("TIMESTAMP_NTZ '9999-12-31 23:59:59'")
 
 
 def _tick_rows(
@@ -150,7 +151,7 @@ def outage_episodes(crit_occ: DataFrame) -> DataFrame:
         "opened_at",
         "closed_at",
         "ci",
-        F.coalesce(F.col("closed_at"), _OPEN_END).alias("end"),
+        F.coalesce(F.col("closed_at"), _open_end()).alias("end"),
     )
     order = ["occurrence_id"]
     # Latest end among the occurrences before this one in opening order.
