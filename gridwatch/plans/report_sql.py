@@ -153,7 +153,8 @@ FROM rising GROUP BY conjunto, island HAVING count(*) >= 3"""
 CONCURRENT_PEAK_SQL = with_ctes(*_BASE, _CRIT_OCC) + """,
 at_openings AS (
   SELECT a.conjunto, a.opened_at AS t, count(b.occurrence_id) AS n
-  FROM crit_occ a LEFT JOIN crit_occ b ON a.conjunto = b.conjunto AND b.opened_at <= a.opened_at
+  FROM (SELECT DISTINCT conjunto, opened_at FROM crit_occ) a
+  LEFT JOIN crit_occ b ON a.conjunto = b.conjunto AND b.opened_at <= a.opened_at
        AND (b.closed_at IS NULL OR b.closed_at > a.opened_at)
   GROUP BY a.conjunto, a.opened_at
 ),

@@ -15,7 +15,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -41,3 +41,23 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in spark: {only_a}\nonly in reference: {only_b}"
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same(a: Counter, b: Counter) -> bool:
+    """Equal as multisets, with floats equal up to a relative 1e-9."""
+    if a == b:
+        return True
+    def key(row):
+        # Sort on everything but floats, which may differ in the last bits.
+        return tuple((v is None, str(type(v)), 0.0 if isinstance(v, float) else v) for v in row)
+
+    left, right = sorted(a.elements(), key=key), sorted(b.elements(), key=key)
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from frames import diff, duck_rows, spark_rows
+from frames import diff, duck_rows, same, spark_rows
 from gridwatch.plans import report_sql, reports
 
 CASES = {
@@ -44,4 +44,4 @@ def test_report_matches_reference_sql(spark, data_dir, folder, name):
     path = str(data_dir / folder)
     got = spark_rows(CASES[name](spark, path))
     want = duck_rows(path, getattr(report_sql, f"{name.upper()}_SQL"))
-    assert got == want, diff(got, want)
+    assert same(got, want), diff(got, want)

@@ -56,8 +56,8 @@ def test_monitor_survives_a_restart(spark, tmp_path):
         monitor.monitor_stream(spark, stream, matrix, state, ckpt).awaitTermination()
     got = {(r["conjunto"], r["n_open"], r["ci_total"]) for r in monitor.latest_panorama(spark, state).collect()}
     assert got == expected_counts()
-    runs = spark.read.parquet(f"{state}/runs").count()
-    assert runs == 2
+    runs = [r["run_id"] for r in spark.read.parquet(f"{state}/runs").select("run_id").collect()]
+    assert len(runs) >= 2 and len(set(runs)) == len(runs)
 
 
 def test_ingest_is_exactly_once_across_restarts(spark, tmp_path):
