@@ -40,7 +40,7 @@ def duck_rows(folder: str, sql: str) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in duckdb: {only_b}"
 
 
 def _close(x, y) -> bool:
