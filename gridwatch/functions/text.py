@@ -10,9 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode White_Space: tab, line feed, vertical tab, form feed, carriage
-# return, next line, and every space, line and paragraph separator (which
-# includes the no-break space).
-WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+# return, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line separator, paragraph separator, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A string whose code points all lie below U+0300 is already in NFC: no such
 # character decomposes, and combining marks start at U+0300.  Only strings
@@ -37,18 +42,29 @@ def nfc(col: Column) -> Column:
 
 def trim_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
+
+
+def collapse_space(col: Column) -> Column:
+    """Every run of Unicode white space becomes one space: each white-space
+    character is mapped to a space with translate, then runs of spaces are
+    merged by a plain regular expression."""
+    spaced = F.translate(col, WHITE_SPACE_CHARS, " " * len(WHITE_SPACE_CHARS))
+    return F.regexp_replace(spaced, " {2,}", " ")
 
 
 def blank_to_null(col: Column) -> Column:
-    return F.when(col == F.lit(""), F.lit(None).cast("string")).otherwise(col)
+    """Empty text becomes null; nullif evaluates its argument once."""
+    return F.nullif(col, F.lit(""))
 
 
 def set_name(col: Column) -> Column:
     """Canonical set name: NFC, white-space runs to one space, trimmed,
-    upper-cased with accents kept; blank becomes null."""
-    collapsed = F.regexp_replace(nfc(col), rf"{WHITE_SPACE}+", " ")
-    return blank_to_null(F.upper(F.trim(collapsed)))
+    upper-cased with accents kept; blank becomes null.
+
+    The composition call is not deterministic in Spark's eyes, so it is never
+    shared between references; every step here refers to it exactly once."""
+    return blank_to_null(F.upper(F.trim(collapse_space(nfc(col)))))
 
 
 def flag_text(col: Column) -> Column:
@@ -76,3 +92,4 @@ def parse_wall_time(col: Column) -> Column:
 def markdown_escape(col: Column) -> Column:
     """Put a backslash before each Markdown special character."""
     return F.regexp_replace(col, _MARKDOWN_SPECIAL, r"\\$1")
+

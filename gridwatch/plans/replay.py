@@ -1,8 +1,10 @@
 """Replaying the monitoring cycle over a series of instants in bulk.
 
 Replaying N instants with N separate cycles reads and cleans the extract N
-times.  On a fresh state folder every run compares with the run just before
-it, so all panoramas, deltas and alerts can be computed together: each open
+times.  When every run already in the state folder is older than the first
+instant, each replayed run compares with the run just before it (the first
+with the last good stored run), so all panoramas, deltas and alerts can be
+computed together: each open
 critical occurrence is expanded to the instants at which it is open (at most
 N rows per occurrence), and one aggregation per table gives every run's
 rows.  Runs are then committed one at a time, in order, by writing their run
@@ -86,13 +88,14 @@ def bulk_replay(
     instants: Sequence[dt.datetime | str],
     after_run: Callable[[str, dt.datetime], None] | None = None,
 ) -> DataFrame:
-    """Replay evenly spaced instants on a fresh root in bulk; falls back to
-    one cycle per instant when the root already holds runs or the instants
-    are irregular."""
+    """Replay evenly spaced instants in bulk.  Runs already in the root must
+    all lie before the first instant, which compares with the last good one
+    among them; otherwise, or for irregular instants, this falls back to one
+    cycle per instant."""
     instants = [as_instant(t) for t in instants]
     run_ids = [run_id_of(t) for t in instants]
-    fresh = not store.path_exists(spark, store.table_dir(root, store.RUNS))
-    if not instants or not fresh or not _evenly_spaced(instants):
+    later = store.read_runs(spark, root).filter(F.col("as_of") >= instants[0]).limit(1).count() if instants else 0
+    if not instants or later or not _evenly_spaced(instants):
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
     try:
         staged = stage_extract(spark, load_extract, root, run_ids[0])
@@ -125,8 +128,14 @@ def bulk_replay(
         F.lit(0).cast("bigint").alias("now"),
         F.col("n_open").alias("before"),
     ).filter(F.col("k") < len(instants))
+    # The first instant compares with the last good run already in the root.
+    earlier = (
+        store.previous_panorama(spark, root, instants[0])
+        .join(critical, "conjunto", "left_semi")
+        .select("conjunto", F.lit(0).alias("k"), F.lit(0).cast("bigint").alias("now"), F.col("n_open").alias("before"))
+    )
     both = current.select("conjunto", "k", "now", "before", "ci_total", "n_breached", "max_service_minutes").unionByName(
-        following, allowMissingColumns=True
+        following.unionByName(earlier), allowMissingColumns=True
     )
     per = both.groupBy("k", "conjunto").agg(
         F.sum("before").alias("prev_open"),

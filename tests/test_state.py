@@ -131,6 +131,18 @@ def test_bulk_replay_equals_sequential_cycles(spark, tmp_path):
     assert sorted(store.read_runs(spark, a).collect()) == sorted(store.read_runs(spark, b).collect())
 
 
+def test_bulk_replay_continues_an_existing_root(spark, tmp_path):
+    load, mat = loaders(spark)
+    a, b = str(tmp_path / "seq"), str(tmp_path / "mixed")
+    instants = cycle.hourly(fixture.t("07:00:00"), fixture.t("12:00:00"))
+    seq = sorted(cycle.replay_cycles(spark, load, mat, a, instants).collect())
+    cycle.replay_cycles(spark, load, mat, b, instants[:2])
+    cycle.run_cycle(spark, fail, mat, b, fixture.t("08:30:00"))
+    replay.bulk_replay(spark, load, mat, b, instants[2:])
+    mixed = sorted(store.read_outbox(spark, b).filter(F.col("kind") == "PANORAMA").collect())
+    assert seq == mixed
+
+
 def accept(alert):
     pass
 
