@@ -14,6 +14,7 @@ from gridwatch.functions.text import (
 )
 from gridwatch.functions.time import (
     as_instant,
+    epoch_micros,
     epoch_seconds,
     exact_minutes,
     from_epoch_seconds,
@@ -27,6 +28,7 @@ __all__ = [
     "as_instant",
     "blank_to_null",
     "close_text",
+    "epoch_micros",
     "epoch_seconds",
     "exact_minutes",
     "flag_text",

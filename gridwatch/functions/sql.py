@@ -97,8 +97,16 @@ def panorama_cte(at: str, name: str) -> str:
 )"""
 
 
-def delta_cte(prev_at: str, at: str) -> str:
-    return f"""{panorama_cte(prev_at, 'prev_pano')},{panorama_cte(at, 'cur_pano')},
+def delta_cte(prev_at: str | None, at: str) -> str:
+    """The delta between the panoramas at prev_at and at; with no prev_at,
+    a first run's delta, where every set is new."""
+    if prev_at is None:
+        previous = """prev_pano AS (SELECT * FROM cur_pano WHERE false)"""
+        return f"""{panorama_cte(at, 'cur_pano')},{previous},""" + _DELTA_BODY
+    return f"""{panorama_cte(prev_at, 'prev_pano')},{panorama_cte(at, 'cur_pano')},""" + _DELTA_BODY
+
+
+_DELTA_BODY = """
 delta AS (
   SELECT coalesce(c.conjunto, p.conjunto) AS conjunto,
          coalesce(p.n_open, 0)::BIGINT AS prev_open, coalesce(c.n_open, 0)::BIGINT AS n_open,

@@ -48,6 +48,11 @@ def epoch_seconds(col: Column) -> Column:
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), col)
 
 
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock time, zone-free."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), col)
+
+
 def from_epoch_seconds(col: Column) -> Column:
     """Inverse of epoch_seconds."""
     return F.timestamp_add("SECOND", col, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))

@@ -92,9 +92,9 @@ def set_sessions(changes: DataFrame, gap_minutes: int = 30, min_changes: int = 5
     named = changes.filter(F.col("conjunto").isNotNull()).select("conjunto", "change_id", "sign", "event_ts")
     order = ["change_id"]
     before = running(named, ["conjunto"], "event_ts", "event_ts", "prev_ts", how="max", tiebreak=order, inclusive=False)
-    gap = F.timestamp_diff("SECOND", F.col("prev_ts"), F.col("event_ts"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("prev_ts"), F.col("event_ts"))
     marked = before.withColumn(
-        "start_mark", F.when(F.col("prev_ts").isNull() | (gap >= gap_minutes * 60), F.col("event_ts"))
+        "start_mark", F.when(F.col("prev_ts").isNull() | (gap >= gap_minutes * 60_000_000), F.col("event_ts"))
     )
     member = running(marked, ["conjunto"], "event_ts", "start_mark", "session_start", how="max", tiebreak=order)
     return (

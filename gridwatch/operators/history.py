@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwatch.functions import as_instant, epoch_seconds, from_epoch_seconds
+from gridwatch.functions import as_instant, epoch_micros, from_epoch_seconds
 from gridwatch.functions.scan import running
 from gridwatch.operators.panorama import trend_of
 from gridwatch.operators.status import join_critical
@@ -35,7 +35,7 @@ def _tick_rows(
 
     def first_tick(col):
         # First tick at or after the instant, counted from `start`.
-        return F.greatest(F.lit(0), F.ceil((epoch_seconds(col) - F.lit(t0)) / F.lit(step_s)))
+        return F.greatest(F.lit(0), F.ceil((epoch_micros(col) - F.lit(t0 * 1_000_000)) / F.lit(step_s * 1_000_000)))
 
     changes = occ.select("conjunto", first_tick(F.col("opened_at")).alias("k"), F.lit(1).alias("d")).unionByName(
         occ.filter(F.col("closed_at").isNotNull()).select(

@@ -34,7 +34,7 @@ def run_gaps(runs: DataFrame, interval: dt.timedelta = dt.timedelta(hours=1)) ->
         F.col("failed_so_far").alias("f0"),
         F.lead("failed_so_far").over(nxt).alias("f1"),
     ).filter(F.col("gap_end").isNotNull())
-    span = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end"))
+    span = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) / 1_000_000
     return pairs.filter(span > seconds).select(
         "gap_start",
         "gap_end",

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
-from gridwatch.functions import as_instant, epoch_seconds, from_epoch_seconds, run_id_of, whole_minutes
+from gridwatch.functions import as_instant, epoch_micros, from_epoch_seconds, run_id_of, whole_minutes
 from gridwatch.operators.alerts import format_alerts
 from gridwatch.operators.cleaning import clean_occurrences, rejected_occurrences
 from gridwatch.operators.criticality import critical_sets
@@ -54,7 +54,7 @@ def open_by_instant(clean: DataFrame, critical: DataFrame, instants: Sequence[dt
 
     def rel(col):
         # Position of an instant on the grid, in steps from the first instant.
-        return (epoch_seconds(col) - F.lit(t0)) / F.lit(step)
+        return (epoch_micros(col) - F.lit(t0 * 1_000_000)) / F.lit(step * 1_000_000)
 
     lo = F.greatest(F.lit(0), F.ceil(rel(F.col("opened_at"))))
     hi = F.least(F.lit(last), F.when(F.col("closed_at").isNull(), F.lit(last)).otherwise(F.ceil(rel(F.col("closed_at"))) - 1))

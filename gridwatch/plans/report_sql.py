@@ -262,3 +262,91 @@ issues AS (
   FROM per
 )
 SELECT occurrence_id, issues FROM issues WHERE len(issues) > 0"""
+
+# Cycles and state: a committed run's alerts are those of format_alerts for
+# the delta with the previous good run.
+
+RUN_CYCLE_SQL = FORMAT_ALERTS_SQL
+
+RERUN_CYCLE_SQL = FORMAT_ALERTS_SQL
+
+ALERT_OUTBOX_SQL = FORMAT_ALERTS_SQL
+
+FIRST_RUN_CYCLE_SQL = (
+    with_ctes(*_BASE, delta_cte(None, AT), breakdown_cte(AT), alerts_cte(RUN_ID)) + " SELECT * FROM alerts"
+)
+
+PANORAMA_ROUNDTRIP_SQL = PANORAMA_SQL
+
+EXPORT_CRITICAL_OCCURRENCES_SQL = with_ctes(*_BASE, _CRIT_OCC) + f"""
+SELECT occurrence_id, conjunto, regional, abrangencia, ci, opened_at, closed_at, sla_minutes, service_minutes,
+       sla_minutes - service_minutes AS sla_remaining,
+       CASE WHEN sla_minutes - service_minutes IS NULL THEN 'UNKNOWN'
+            WHEN sla_minutes - service_minutes < 0 THEN 'BREACHED' ELSE 'WITHIN' END AS sla_status,
+       opened_at::DATE AS opened_day
+FROM (SELECT *, {service(CUT)} AS service_minutes FROM crit_occ)"""
+
+INGEST_OCCURRENCES_SQL = "SELECT * FROM occurrences"
+
+# The change feed, each change once.
+
+_FEED = f"""
+feed AS (
+  SELECT DISTINCT change_id, occurrence_id, conjunto AS raw_conjunto, {set_name('conjunto')} AS conjunto, sign, ci,
+         event_ts, ingested_at
+  FROM occurrence_changes
+)"""
+
+MONITOR_STREAM_SQL = with_ctes(CRITICAL_CTE, _FEED) + """
+SELECT conjunto, sum(sign)::BIGINT AS n_open, sum(sign * coalesce(ci, 0))::BIGINT AS ci_total
+FROM feed WHERE conjunto IN (SELECT conjunto FROM critical)
+GROUP BY conjunto HAVING sum(sign) > 0"""
+
+STREAM_INGEST_CHANGES_SQL = with_ctes(_FEED) + """
+SELECT change_id, occurrence_id, conjunto, sign, ci, event_ts, ingested_at FROM feed"""
+
+_LATE_US = "(epoch_us(ingested_at) - epoch_us(event_ts))"
+
+STREAM_LATE_CHANGES_SQL = with_ctes(_FEED) + f"""
+SELECT change_id, occurrence_id, raw_conjunto AS conjunto, sign, ci, event_ts, ingested_at,
+       ({_LATE_US} // 60000000)::BIGINT AS lateness_minutes
+FROM feed WHERE {_LATE_US} > 21600000000"""
+
+STREAM_HOURLY_COUNTS_SQL = with_ctes(_FEED) + f"""
+SELECT date_trunc('hour', event_ts) AS window_start, count_if(sign = 1)::BIGINT AS n_openings,
+       count_if(sign = -1)::BIGINT AS n_closings,
+       sum(CASE WHEN sign = 1 THEN coalesce(ci, 0) ELSE 0 END)::BIGINT AS ci_opened
+FROM feed WHERE {_LATE_US} <= 21600000000 GROUP BY window_start"""
+
+_STATE = """
+state AS (
+  SELECT occurrence_id, max(conjunto) AS conjunto, max(ci) AS ci,
+         max(event_ts) FILTER (WHERE sign = 1) AS opened_at, max(event_ts) FILTER (WHERE sign = -1) AS closed_at
+  FROM feed GROUP BY occurrence_id
+)"""
+
+STREAM_OCCURRENCE_STATE_SQL = with_ctes(_FEED, _STATE) + """
+SELECT occurrence_id, conjunto, ci, opened_at, closed_at, opened_at IS NOT NULL AND closed_at IS NULL AS is_open
+FROM state"""
+
+STREAM_SLA_TIMEOUTS_SQL = with_ctes(CLEAN_CTE, _FEED, _STATE) + """
+SELECT s.occurrence_id, coalesce(s.conjunto, c.conjunto) AS conjunto, s.opened_at,
+       s.opened_at + to_minutes(c.sla_minutes + 1) AS deadline, s.closed_at
+FROM state s JOIN clean c ON s.occurrence_id = c.occurrence_id
+WHERE s.opened_at IS NOT NULL AND c.sla_minutes IS NOT NULL
+  AND ((s.closed_at IS NOT NULL AND s.closed_at >= s.opened_at + to_minutes(c.sla_minutes + 1))
+       OR (s.closed_at IS NULL AND s.opened_at + to_minutes(c.sla_minutes + 1) <= (SELECT max(event_ts) FROM feed)))"""
+
+STREAM_SET_SESSIONS_SQL = with_ctes(_FEED) + """,
+ordered AS (
+  SELECT *, lag(event_ts) OVER (PARTITION BY conjunto ORDER BY event_ts, change_id) AS prev_ts
+  FROM feed WHERE conjunto IS NOT NULL
+),
+marked AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR epoch_us(event_ts) - epoch_us(prev_ts) >= 1800000000 THEN 1 ELSE 0 END)
+         OVER (PARTITION BY conjunto ORDER BY event_ts, change_id ROWS UNBOUNDED PRECEDING) AS session
+  FROM ordered
+)
+SELECT conjunto, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*)::BIGINT AS n_changes,
+       count_if(sign = 1)::BIGINT AS n_openings
+FROM marked GROUP BY conjunto, session HAVING count(*) >= 5"""

@@ -34,7 +34,7 @@ def ingest_changes(changes: DataFrame, path: str, checkpoint: str, trigger: dict
 
 
 def _is_late(col_event="event_ts", col_ingested="ingested_at"):
-    return F.timestamp_diff("SECOND", F.col(col_event), F.col(col_ingested)) > LATE_SECONDS
+    return F.timestamp_diff("MICROSECOND", F.col(col_event), F.col(col_ingested)) > LATE_SECONDS * 1_000_000
 
 
 def late_changes(changes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
