@@ -116,7 +116,9 @@ def bulk_replay(
         F.max("service_minutes").alias("max_service_minutes"),
     )
     _write_runs(panoramas.drop("k"), root, store.PANORAMA, schemas.PANORAMA)
-    stored = store.read_table(spark, root, store.PANORAMA, store.with_run_id(schemas.PANORAMA))
+    stored = store.read_table(spark, root, store.PANORAMA, store.with_run_id(schemas.PANORAMA)).filter(
+        F.col("run_id").isin(run_ids)
+    )
     k_of = F.create_map(*[x for i, r in enumerate(run_ids) for x in (F.lit(r), F.lit(i))])
     id_of = F.create_map(*[x for i, r in enumerate(run_ids) for x in (F.lit(i), F.lit(r))])
     current = stored.select(
@@ -156,7 +158,9 @@ def bulk_replay(
         "max_service_minutes",
     )
     _write_runs(deltas, root, store.DELTA, schemas.DELTA)
-    stored_delta = store.read_table(spark, root, store.DELTA, store.with_run_id(schemas.DELTA))
+    stored_delta = store.read_table(spark, root, store.DELTA, store.with_run_id(schemas.DELTA)).filter(
+        F.col("run_id").isin(run_ids)
+    )
     breakdown = rows.groupBy("run_id", "conjunto", "regional", "abrangencia").agg(
         F.count(F.lit(1)).alias("n_open"), F.sum(ci).alias("ci_total")
     )
