@@ -211,3 +211,56 @@ def repeat_offenders(crit_occ: DataFrame, threshold: int = 20, days: int = 7) ->
         .filter(F.col("max_in_7_days") >= threshold)
         .select("conjunto", F.col("max_in_7_days").cast("bigint"), "first_reached_at")
     )
+
+
+def regional_open_timeline(
+    clean: DataFrame,
+    critical: DataFrame,
+    start: dt.datetime | str,
+    end: dt.datetime | str,
+    step: dt.timedelta = dt.timedelta(hours=12),
+) -> DataFrame:
+    """Open critical occurrences and their customers per regional at every
+    tick from start to end inclusive; ticks with none open have no row.
+
+    As in the history, each occurrence adds its count and CI at the first tick
+    at or after its opening and removes them at the first tick at or after its
+    closing, so the per-regional window runs over aggregated ticks only."""
+    start, end = as_instant(start), as_instant(end)
+    step_s = int(step.total_seconds())
+    last_k = int((end - start).total_seconds() // step_s)
+    t0 = int((start - dt.datetime(1970, 1, 1)).total_seconds())
+    occ = join_critical(clean, critical)
+    ci = F.coalesce(F.col("ci"), F.lit(0))
+
+    def first_tick(col):
+        return F.greatest(F.lit(0), F.ceil((epoch_micros(col) - F.lit(t0 * 1_000_000)) / F.lit(step_s * 1_000_000)))
+
+    changes = occ.select(
+        "regional", first_tick(F.col("opened_at")).alias("k"), F.lit(1).alias("d"), ci.alias("c")
+    ).unionByName(
+        occ.filter(F.col("closed_at").isNotNull()).select(
+            "regional", first_tick(F.col("closed_at")).alias("k"), F.lit(-1).alias("d"), (-ci).alias("c")
+        )
+    )
+    per_tick = changes.filter(F.col("k") <= last_k).groupBy("regional", "k").agg(
+        F.sum("d").alias("d"), F.sum("c").alias("c")
+    )
+    w = Window.partitionBy("regional").orderBy("k")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    counted = per_tick.select(
+        "regional",
+        "k",
+        F.sum("d").over(upto).alias("n_open"),
+        F.sum("c").over(upto).alias("ci_open"),
+        F.coalesce(F.lead("k").over(w), F.lit(last_k + 1)).alias("next_k"),
+    ).filter(F.col("n_open") > 0)
+    expanded = counted.select(
+        "regional", "n_open", "ci_open", F.explode(F.sequence(F.col("k"), F.col("next_k") - 1)).alias("tick")
+    )
+    return expanded.select(
+        from_epoch_seconds(F.lit(t0) + F.col("tick") * F.lit(step_s)).alias("as_of"),
+        "regional",
+        F.col("n_open").cast("bigint").alias("n_open"),
+        F.col("ci_open").cast("bigint").alias("ci_open"),
+    )

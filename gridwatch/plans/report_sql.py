@@ -350,3 +350,11 @@ marked AS (
 SELECT conjunto, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*)::BIGINT AS n_changes,
        count_if(sign = 1)::BIGINT AS n_openings
 FROM marked GROUP BY conjunto, session HAVING count(*) >= 5"""
+
+REGIONAL_OPEN_TIMELINE_SQL = with_ctes(*_BASE, _CRIT_OCC) + f""",
+ticks AS (
+  SELECT unnest(generate_series({ts('2024-01-01 12:00:00')}, {ts('2024-06-30 12:00:00')}, INTERVAL 12 HOUR)) AS t
+)
+SELECT t AS as_of, regional, count(*)::BIGINT AS n_open, sum(coalesce(ci, 0))::BIGINT AS ci_open
+FROM ticks JOIN crit_occ ON opened_at <= t AND (closed_at IS NULL OR closed_at > t)
+GROUP BY t, regional"""

@@ -386,3 +386,10 @@ def stream_sla_timeouts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_set_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions over the change table landed exactly once by the ingest stream."""
     return feed.set_sessions(stream_ingest_changes(spark, folder))
+
+
+def regional_open_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Open critical occurrences and CI per regional every 12 hours of the period."""
+    return history.regional_open_timeline(
+        clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP
+    )

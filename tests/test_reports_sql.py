@@ -35,6 +35,7 @@ CASES = {
     "restore_time_by_set": reports.restore_time_by_set,
     "derive_change_feed": reports.derive_change_feed,
     "reconcile_feed": reports.reconcile_feed,
+    "regional_open_timeline": reports.regional_open_timeline,
 }
 
 
