@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
@@ -44,8 +44,17 @@ class SourceUnavailable(RuntimeError):
     """The extract could not be loaded or staged."""
 
 
-def stage_extract(spark: SparkSession, load_extract: Loader, root: str, run_id: str) -> DataFrame:
-    """Load the extract, check its columns, and stage one unchanging copy.
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a frame as Parquet and return its row count, observed during
+    the write instead of by a second job."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def stage(spark: SparkSession, load_extract: Loader, root: str, run_id: str) -> tuple[DataFrame, int]:
+    """Load the extract, check its columns, and stage one unchanging copy;
+    returns the staged rows and their count.
 
     A missing or mistyped column raises SchemaMismatch before anything is
     written.  Any other failure to load or stage raises SourceUnavailable.
@@ -57,10 +66,15 @@ def stage_extract(spark: SparkSession, load_extract: Loader, root: str, run_id:
     extract = conform(extract, schemas.RAW_OCCURRENCES, "extract")
     path = store.run_dir(root, store.STAGING, run_id)
     try:
-        extract.write.mode("overwrite").parquet(path)
+        n_rows = write_counted(extract, path)
     except Exception as exc:
         raise SourceUnavailable(store.redact(f"{type(exc).__name__}: {exc}")) from exc
-    return spark.read.schema(schemas.RAW_OCCURRENCES).parquet(path)
+    return spark.read.schema(schemas.RAW_OCCURRENCES).parquet(path), n_rows
+
+
+def stage_extract(spark: SparkSession, load_extract: Loader, root: str, run_id: str) -> DataFrame:
+    """The staged extract of `stage`, without its count."""
+    return stage(spark, load_extract, root, run_id)[0]
 
 
 def _contingency(spark: SparkSession, root: str, run_id: str, as_of, error: str) -> DataFrame:
@@ -87,13 +101,11 @@ def run_cycle(
     if store.committed_run(spark, root, run_id):
         return store.read_outbox(spark, root, run_id)
     try:
-        staged = stage_extract(spark, load_extract, root, run_id)
+        staged, n_extracted = stage(spark, load_extract, root, run_id)
     except SourceUnavailable as exc:
         return _contingency(spark, root, run_id, as_of, str(exc))
 
-    n_extracted = staged.count()
-    store.write_run_table(rejected_occurrences(staged), root, store.QUARANTINE, run_id)
-    n_rejected = spark.read.parquet(store.run_dir(root, store.QUARANTINE, run_id)).count()
+    n_rejected = write_counted(rejected_occurrences(staged), store.run_dir(root, store.QUARANTINE, run_id))
 
     critical = critical_sets(load_matrix())
     open_occ = open_critical(clean_occurrences(staged), critical, as_of).persist(

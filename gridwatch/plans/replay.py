@@ -31,7 +31,7 @@ from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import trend_of
 from gridwatch.operators.status import join_critical
 from gridwatch.plans import store
-from gridwatch.plans.cycle import Loader, SourceUnavailable, replay_cycles, stage_extract
+from gridwatch.plans.cycle import Loader, SourceUnavailable, replay_cycles, stage, write_counted
 
 
 def _write_runs(df: DataFrame, root: str, table: str, schema) -> None:
@@ -98,13 +98,11 @@ def bulk_replay(
     if not instants or later or not _evenly_spaced(instants):
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
     try:
-        staged = stage_extract(spark, load_extract, root, run_ids[0])
+        staged, n_extracted = stage(spark, load_extract, root, run_ids[0])
     except SourceUnavailable:
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
 
-    n_extracted = staged.count()
-    store.write_run_table(rejected_occurrences(staged), root, store.QUARANTINE, run_ids[0])
-    n_rejected = spark.read.parquet(store.run_dir(root, store.QUARANTINE, run_ids[0])).count()
+    n_rejected = write_counted(rejected_occurrences(staged), store.run_dir(root, store.QUARANTINE, run_ids[0]))
     critical = critical_sets(load_matrix())
     rows = open_by_instant(clean_occurrences(staged), critical, instants)
 
