@@ -31,13 +31,23 @@ def critical_export(clean: DataFrame, critical: DataFrame, as_of: dt.datetime |
 
 
 def export_critical_occurrences(
-    spark: SparkSession, clean: DataFrame, critical: DataFrame, as_of: dt.datetime | str, path: str
+    spark: SparkSession,
+    clean: DataFrame,
+    critical: DataFrame,
+    as_of: dt.datetime | str,
+    path: str,
+    writers_per_day: int = 8,
 ) -> DataFrame:
     """Write the export partitioned by opened_day, replacing only the
-    partitions written (dynamic partition overwrite), and return the table."""
+    partitions written (dynamic partition overwrite), and return the table.
+
+    Rows are spread over `writers_per_day` tasks per day by a hash of the
+    occurrence id, so a storm day is written by several tasks and each day
+    gets at most that many files."""
     rows = critical_export(clean, critical, as_of)
+    spread = F.pmod(F.xxhash64("occurrence_id"), F.lit(writers_per_day))
     (
-        rows.repartition("opened_day")
+        rows.repartition("opened_day", spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("opened_day")

@@ -9,7 +9,7 @@ Parquet tables under one root:
     root/panorama    the run's panorama
     root/delta       the run's per-set change against the previous good run
     root/runs        one run record per committed run
-    root/receipts    delivery receipts, appended by each delivery call
+    root/receipts    delivery receipts, one `call_id=` partition per delivery call
 
 A run exists only once its run record is written, and the record is written
 last.  Writing a run's partition replaces it, so a retried run leaves one copy
@@ -146,15 +146,11 @@ def record_run(
     error: str | None = None,
 ) -> None:
     """Write the run record, which commits the run."""
-    row = (run_id, as_of_value(as_of), status, n_extracted, n_rejected, n_open, n_alerts, error)
+    row = (run_id, as_instant(as_of), status, n_extracted, n_rejected, n_open, n_alerts, error)
     df = spark.createDataFrame([row], schemas.RUNS)
     write_run_table(df, root, RUNS, run_id)
 
 
-def as_of_value(as_of: dt.datetime | str) -> dt.datetime:
-    return as_instant(as_of)
-
-
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run table: one row per committed run."""
     return read_table(spark, root, RUNS, schemas.RUNS)
@@ -196,8 +192,3 @@ def read_receipts(spark: SparkSession, root: str) -> DataFrame:
         return empty(spark, schemas.RECEIPTS)
     return spark.read.schema(schemas.RECEIPTS).parquet(path)
 
-
-def append_receipts(receipts: DataFrame, root: str) -> None:
-    receipts.select(*schemas.RECEIPTS.fieldNames()).write.mode("append").parquet(
-        table_dir(root, RECEIPTS)
-    )

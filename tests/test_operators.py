@@ -110,3 +110,28 @@ def test_markdown_escaping(spark):
 
     row = spark.createDataFrame([("A_B*C[D`E\\F",)], "x string").select(markdown_escape(F.col("x"))).first()[0]
     assert row == "A\\_B\\*C\\[D\\`E\\\\F"
+
+
+def test_running_totals_spread_a_hot_set(spark):
+    """One set holding most rows: the two-level running sum equals a plain
+    window, and its windows partition by time bucket as well as by set."""
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from gridwatch.functions.scan import running
+
+    base = dt.datetime(2024, 3, 1)
+    rows = [("HOT", base + dt.timedelta(minutes=7 * i), (i % 5) - 2) for i in range(3000)]
+    rows += [("COLD", base + dt.timedelta(minutes=90 * i), 1) for i in range(50)]
+    df = spark.createDataFrame(rows, "conjunto string, t timestamp_ntz, d int")
+    got = running(df, ["conjunto"], "t", "d", "n")
+    plain = df.withColumn(
+        "n", F.sum("d").over(Window.partitionBy("conjunto").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+    )
+    assert sorted(got.collect()) == sorted(plain.select(*got.columns).collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket" in plan
+    peak = running(df, ["conjunto"], "t", "d", "m", how="max")
+    assert peak.filter(F.col("m") < F.col("d")).count() == 0
