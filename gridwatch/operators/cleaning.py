@@ -87,7 +87,12 @@ def _id_counts(rows: DataFrame) -> DataFrame:
 
 def clean_occurrences(raw: DataFrame) -> DataFrame:
     """One usable row per occurrence, with closed_at parsed to a timestamp."""
-    counted = _id_counts(normalised_rows(raw))
+    return clean_from_rows(normalised_rows(raw))
+
+
+def clean_from_rows(rows: DataFrame) -> DataFrame:
+    """clean_occurrences over the output of normalised_rows."""
+    counted = _id_counts(rows)
     return counted.filter(F.col("n_rows") == 1).select(
         "occurrence_id",
         "row.conjunto",
@@ -102,7 +107,11 @@ def clean_occurrences(raw: DataFrame) -> DataFrame:
 
 def rejected_occurrences(raw: DataFrame) -> DataFrame:
     """The distinct normalised rows that cleaning drops, each with its reason."""
-    rows = normalised_rows(raw)
+    return rejected_from_rows(normalised_rows(raw))
+
+
+def rejected_from_rows(rows: DataFrame) -> DataFrame:
+    """rejected_occurrences over the output of normalised_rows."""
     failed = rows.filter(F.col("reason").isNotNull()).select(*_ROW, "reason")
     repeated_ids = _id_counts(rows).filter(F.col("n_rows") > 1).select("occurrence_id")
     duplicates = (

@@ -13,9 +13,10 @@ A cycle at instant `as_of`:
    before it, stores that delta, renders the alerts and writes them, then the
    panorama, then the run record, which commits the run.
 
-The staged extract is the only large input; everything after the open-set
-filter is small (open critical occurrences), so it is persisted once and
-reused by the panorama, the breakdown and the counts.
+The staged extract is the only large input.  Its distinct normalised rows
+are persisted for the run, feeding both the quarantine and the clean rows;
+everything after the open-set filter is small (open critical occurrences)
+and is persisted too, feeding the panorama, the breakdown and the counts.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from gridwatch import schemas
 from gridwatch.functions import as_instant, run_id_of
 from gridwatch.operators.alerts import contingency_alert, format_alerts
-from gridwatch.operators.cleaning import clean_occurrences, rejected_occurrences
+from gridwatch.operators.cleaning import clean_from_rows, normalised_rows, rejected_from_rows
 from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import breakdown_of, panorama_delta, panorama_of
 from gridwatch.operators.status import open_critical
@@ -105,13 +106,14 @@ def run_cycle(
     except SourceUnavailable as exc:
         return _contingency(spark, root, run_id, as_of, str(exc))
 
-    n_rejected = write_counted(rejected_occurrences(staged), store.run_dir(root, store.QUARANTINE, run_id))
-
-    critical = critical_sets(load_matrix())
-    open_occ = open_critical(clean_occurrences(staged), critical, as_of).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    # Both the quarantine and the clean rows derive from the distinct
+    # normalised rows, which are kept for the length of the run.
+    rows = normalised_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    open_occ = None
     try:
+        n_rejected = write_counted(rejected_from_rows(rows), store.run_dir(root, store.QUARANTINE, run_id))
+        critical = critical_sets(load_matrix())
+        open_occ = open_critical(clean_from_rows(rows), critical, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         current = panorama_of(open_occ)
         previous = store.previous_panorama(spark, root, as_of)
         store.write_delta(panorama_delta(previous, current, critical), root, run_id)
@@ -120,7 +122,9 @@ def run_cycle(
         store.write_alerts(alerts, root, run_id)
         store.write_panorama(current, root, run_id)
     finally:
-        open_occ.unpersist()
+        if open_occ is not None:
+            open_occ.unpersist()
+        rows.unpersist()
 
     stored = store.read_panorama(spark, root, run_id)
     n_open = stored.agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0]

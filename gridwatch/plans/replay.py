@@ -20,13 +20,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridwatch import schemas
 from gridwatch.functions import as_instant, epoch_micros, from_epoch_seconds, run_id_of, whole_minutes
 from gridwatch.operators.alerts import format_alerts
-from gridwatch.operators.cleaning import clean_occurrences, rejected_occurrences
+from gridwatch.operators.cleaning import clean_from_rows, normalised_rows, rejected_from_rows
 from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import trend_of
 from gridwatch.operators.status import join_critical
@@ -102,9 +103,17 @@ def bulk_replay(
     except SourceUnavailable:
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
 
-    n_rejected = write_counted(rejected_occurrences(staged), store.run_dir(root, store.QUARANTINE, run_ids[0]))
+    normalised = normalised_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extracted, after_run)
+    finally:
+        normalised.unpersist()
+
+
+def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extracted, after_run) -> DataFrame:
+    n_rejected = write_counted(rejected_from_rows(normalised), store.run_dir(root, store.QUARANTINE, run_ids[0]))
     critical = critical_sets(load_matrix())
-    rows = open_by_instant(clean_occurrences(staged), critical, instants)
+    rows = open_by_instant(clean_from_rows(normalised), critical, instants)
 
     ci = F.coalesce(F.col("ci"), F.lit(0))
     panoramas = rows.groupBy("k", "run_id", "conjunto").agg(
