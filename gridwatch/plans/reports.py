@@ -366,13 +366,10 @@ def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-STATE_SCHEMA = "occurrence_id bigint, conjunto string, ci bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, is_open boolean"
-
-
 def _occurrence_state(spark: SparkSession, folder: str) -> DataFrame:
     root = state_root(spark, "stream-state")
     feeds.occurrence_state(spark, change_stream(spark, folder), f"{root}/state", f"{root}/checkpoint").awaitTermination()
-    return feeds.read_latest(spark, f"{root}/state", STATE_SCHEMA)
+    return feeds.read_state(spark, f"{root}/state")
 
 
 def stream_occurrence_state(spark: SparkSession, folder: str) -> DataFrame:

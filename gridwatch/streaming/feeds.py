@@ -83,69 +83,73 @@ def latest_batch_dir(spark: SparkSession, path: str) -> str | None:
     return f"{path}/{names[-1]}" if names else None
 
 
-# Incident state -----------------------------------------------------------------
+def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest committed `batch=` directory under path, or no rows."""
+    latest = latest_batch_dir(spark, path)
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(latest)
 
-STATE_COLUMNS = ["occurrence_id", "conjunto", "ci", "opened_at", "closed_at", "is_open"]
 
+# Incident state -----------------------------------------------------------------
 
-def _batch_state(batch: DataFrame) -> DataFrame:
-    named = batch.withColumn("conjunto", set_name(F.col("conjunto")))
-    return named.groupBy("occurrence_id").agg(
+STATE_COLUMNS = ["occurrence_id", "conjunto", "ci", "opened_at", "closed_at", "is_open"]
+STATE_SCHEMA = (
+    "occurrence_id bigint, conjunto string, ci bigint, opened_at timestamp_ntz, "
+    "closed_at timestamp_ntz, is_open boolean"
+)
+
+
+def incident_state(changes: DataFrame) -> DataFrame:
+    """Per incident: its set name (from any change that names one), ci, the
+    time of its opening and of its closing (null until that change has
+    arrived) and whether it is open.  Maxima do not depend on arrival order,
+    so a closing that arrives first is completed when its opening arrives."""
+    named = changes.withColumn("conjunto", set_name(F.col("conjunto")))
+    merged = named.groupBy("occurrence_id").agg(
         F.max("conjunto").alias("conjunto"),
         F.max("ci").alias("ci"),
         F.max(F.when(F.col("sign") == 1, F.col("event_ts"))).alias("opened_at"),
         F.max(F.when(F.col("sign") == -1, F.col("event_ts"))).alias("closed_at"),
     )
-
-
-def upsert_state(spark: SparkSession, old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of changes into the incident-state table by occurrence_id."""
-    new = _batch_state(batch)
-    if old is None:
-        merged = new
-    else:
-        o = old.select([F.col(c).alias(f"o_{c}") if c != "occurrence_id" else F.col(c) for c in STATE_COLUMNS[:-1]])
-        joined = o.join(new, "occurrence_id", "full")
-        merged = joined.select(
-            "occurrence_id",
-            *[F.coalesce(F.col(c), F.col(f"o_{c}")).alias(c) for c in ["conjunto", "ci", "opened_at", "closed_at"]],
-        )
-    return merged.withColumn("is_open", F.col("opened_at").isNotNull() & F.col("closed_at").isNull()).select(
-        *STATE_COLUMNS
-    )
+    return merged.withColumn("is_open", F.col("opened_at").isNotNull() & F.col("closed_at").isNull())
 
 
 def occurrence_state(
     spark: SparkSession, changes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep one row per incident, upserted by occurrence_id on every batch.
+    """Keep one row per incident, upserted by occurrence_id.
 
-    Each batch writes a new version directory `batch=<id>` from the previous
-    committed version and the batch's changes, so a replayed batch rewrites
-    the same version and readers always see a complete table."""
+    The merged row of each incident lives in the streaming state store,
+    partitioned by occurrence_id.  Update mode hands each micro-batch only the
+    incidents it changed, and the batch writes them as `batch=<id>` of the
+    table, so the work per batch follows the batch, not the table.  A replayed
+    batch overwrites its own directory with the same rows.  The current table
+    is the latest row of each incident (see `read_state`)."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{path}/batch={batch_id:014d}"
-        previous = latest_batch_dir(spark, path)
-        if previous == target and store.path_exists(spark, f"{target}/_SUCCESS"):
-            return
-        old = spark.read.parquet(previous) if previous and previous < target else None
-        upsert_state(spark, old, batch).write.mode("overwrite").parquet(target)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch={batch_id:014d}")
 
     writer = (
-        distinct_change_stream(changes)
-        .writeStream.outputMode("append")
+        incident_state(distinct_change_stream(changes))
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(publish)
     )
     return _trigger(writer, trigger).start()
 
 
-def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    latest = latest_batch_dir(spark, path)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest)
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """The incident-state table: the row of each incident from the latest
+    batch that changed it."""
+    schema = STATE_SCHEMA + ", batch string"
+    if not store.path_exists(spark, path):
+        return spark.createDataFrame([], STATE_SCHEMA)
+    rows = spark.read.schema(schema).parquet(path)
+    latest = rows.groupBy("occurrence_id").agg(
+        F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("batch")).alias("row")
+    )
+    return latest.select("occurrence_id", *[F.col(f"row.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
 
 def sla_timeouts(state: DataFrame, clean: DataFrame) -> DataFrame:

@@ -79,11 +79,25 @@ def test_late_changes_and_incident_state(spark, tmp_path):
     late = spark.read.parquet(str(tmp_path / "late")).collect()
     assert {r["change_id"] for r in late} == {6, 8}
     feeds.occurrence_state(spark, stream(), str(tmp_path / "state"), str(tmp_path / "c2")).awaitTermination()
-    state = {r["occurrence_id"]: r for r in feeds.read_latest(spark, str(tmp_path / "state"), "occurrence_id bigint, conjunto string, ci bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, is_open boolean").collect()}
+    state = {r["occurrence_id"]: r for r in feeds.read_state(spark, str(tmp_path / "state")).collect()}
     assert state[4]["opened_at"] == ts(1) and state[4]["closed_at"] == ts(2) and not state[4]["is_open"]
     assert state[2]["is_open"] and state[2]["conjunto"] == "ALFA"
 
 
+def test_incident_state_upserts_across_batches(spark, tmp_path):
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for name, rows in (("one", PART_ONE), ("two", PART_TWO)):
+        write(spark, rows, f"{landing}/{name}")
+        stream = spark.readStream.schema(schemas.CHANGES).option("recursiveFileLookup", "true").parquet(landing)
+        feeds.occurrence_state(spark, stream, state, ckpt).awaitTermination()
+    rows = {r["occurrence_id"]: r for r in feeds.read_state(spark, state).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5, 6, 9]
+    assert rows[3]["opened_at"] == ts(9) and rows[3]["closed_at"] == ts(10) and not rows[3]["is_open"]
+    assert rows[4]["opened_at"] == ts(1) and rows[4]["conjunto"] == "DELTA"
+    assert rows[6]["ci"] is None and rows[6]["is_open"]
+    assert rows[5]["conjunto"] is None
+
+
 def test_sessions_split_on_thirty_minute_gaps(spark):
     rows = [(i, i, "ALFA", 1, 1, ts(8) + dt.timedelta(minutes=10 * i), ts(12)) for i in range(6)]
     rows += [(10 + i, 10 + i, "ALFA", -1, 1, ts(11) + dt.timedelta(minutes=29 * i), ts(12)) for i in range(5)]
