@@ -88,6 +88,16 @@ def test_missing_column_fails_early(spark, root):
         cycle.run_cycle(spark, load, lambda: fixture.matrix(spark), root, fixture.t("10:00:00"))
 
 
+def test_mistyped_column_fails_before_staging(spark, root):
+    from gridwatch.sources.tables import SchemaMismatch
+
+    load = lambda: fixture.occurrences(spark).withColumn("ci", F.col("ci").cast("string"))
+    with pytest.raises(SchemaMismatch, match="ci"):
+        cycle.run_cycle(spark, load, lambda: fixture.matrix(spark), root, fixture.t("10:00:00"))
+    assert not store.path_exists(spark, store.table_dir(root, store.STAGING))
+    assert not store.path_exists(spark, store.table_dir(root, store.RUNS))
+
+
 class Crash(RuntimeError):
     pass
 
