@@ -33,22 +33,27 @@ STALE_AS_OF = as_instant("2024-06-30 00:00:00")
 
 
 def occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw extract of the folder, checked against its declared schema."""
     return read_occurrences(spark, table_path(folder, "occurrences"))
 
 
 def matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The criticality workbook rows of the folder."""
     return read_criticality(spark, table_path(folder, "criticality"))
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the folder, read as a batch."""
     return read_changes(spark, table_path(folder, "occurrence_changes"))
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean occurrences of the folder."""
     return cleaning.clean_occurrences(occurrences(spark, folder))
 
 
 def critical(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical sets of the folder's workbook."""
     return criticality.critical_sets(matrix(spark, folder))
 
 
@@ -66,6 +71,7 @@ def state_root(spark: SparkSession, name: str) -> str:
 
 
 def clean_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract normalised and cleaned: one usable row per occurrence."""
     return clean(spark, folder)
 
 
@@ -78,14 +84,17 @@ def rejected_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def critical_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct set names that the workbook flags as critical."""
     return critical(spark, folder)
 
 
 def matrix_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook keys listed more than once, and whether their rows disagree."""
     return criticality.matrix_conflicts(matrix(spark, folder))
 
 
 def unmatched_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets named by occurrences but missing from the workbook, and idle critical sets."""
     return criticality.unmatched_sets(clean(spark, folder), matrix(spark, folder))
 
 
@@ -93,16 +102,19 @@ def unmatched_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean occurrences open at the reporting instant."""
     return status.open_at(clean(spark, folder), AS_OF)
 
 
 def service_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole minutes of service of every clean occurrence at the reporting instant."""
     return status.with_service_time(clean(spark, folder), AS_OF).select(
         "occurrence_id", "conjunto", "opened_at", "closed_at", "sla_minutes", "service_minutes"
     )
 
 
 def sla_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean occurrence judged against its own SLA limit at the reporting instant."""
     occ = status.with_sla(status.with_service_time(clean(spark, folder), AS_OF))
     return occ.select(
         "occurrence_id", "conjunto", "service_minutes", "sla_minutes", "sla_remaining", "sla_status"
@@ -110,14 +122,17 @@ def sla_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_critical(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean occurrences of critical sets."""
     return status.join_critical(clean(spark, folder), critical(spark, folder))
 
 
 def sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Open critical occurrences past their SLA limit at the reporting instant."""
     return status.sla_breaches(clean(spark, folder), critical(spark, folder), AS_OF)
 
 
 def stale_open_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences open for more than seven days at the stale-check instant."""
     return status.stale_open_occurrences(clean(spark, folder), critical(spark, folder), STALE_AS_OF)
 
 
@@ -125,34 +140,41 @@ def stale_open_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def panorama_at(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Per critical set: open count, impact, breaches and longest service time."""
     return panorama.panorama(clean(spark, folder), critical(spark, folder), as_of)
 
 
 def impact_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Open critical occurrences by set, regional and scope."""
     return panorama.impact_breakdown(clean(spark, folder), critical(spark, folder), AS_OF)
 
 
 def panorama_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Each critical set's change in open count between the two reporting instants."""
     return panorama.panorama_delta_between(
         clean(spark, folder), critical(spark, folder), PREV_AS_OF, AS_OF
     )
 
 
 def format_alerts_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The Markdown alerts for the delta between the two reporting instants."""
     occ, crit = clean(spark, folder), critical(spark, folder)
     delta = panorama.panorama_delta_between(occ, crit, PREV_AS_OF, AS_OF)
     return format_alerts(delta, panorama.impact_breakdown(occ, crit, AS_OF), as_of=AS_OF)
 
 
 def top_sets_by_ci(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical sets ranked by interrupted customers, the top ten ranks."""
     return panorama.top_sets_by_ci(panorama_at(spark, folder))
 
 
 def regional_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Open count, impact and sets by regional and scope, with subtotals and a total."""
     return panorama.regional_rollup(clean(spark, folder), critical(spark, folder), AS_OF)
 
 
 def critical_share_by_regional(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of open occurrences and customers in critical sets, per regional."""
     return panorama.critical_share_by_regional(clean(spark, folder), critical(spark, folder), AS_OF)
 
 
@@ -164,53 +186,65 @@ HISTORY_STEP = dt.timedelta(hours=12)
 
 
 def critical_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean occurrences of critical sets (the input of the whole-period views)."""
     return status.join_critical(clean(spark, folder), critical(spark, folder))
 
 
 def panorama_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each critical set's open count and change every 12 hours of the period."""
     return history.panorama_history(
         clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP
     )
 
 
 def trend_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of at least three ticks in which a critical set's open count kept rising."""
     ticks = history.history_ticks(clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP)
     return history.trend_streaks(ticks)
 
 
 def concurrent_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Each critical set's largest number of simultaneously open occurrences."""
     return history.concurrent_peak(critical_occurrences(spark, folder))
 
 
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping or touching occurrences of each critical set merged into episodes."""
     return history.outage_episodes(critical_occurrences(spark, folder))
 
 
 def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical sets with 20 or more openings within some seven-day window."""
     return history.repeat_offenders(critical_occurrences(spark, folder))
 
 
 def daily_set_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily openings, closings and opened impact per set."""
     return indicators.daily_set_activity(clean(spark, folder), critical(spark, folder))
 
 
 def customer_minutes_interrupted(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-minutes of interruption per critical set and month."""
     return indicators.customer_minutes_interrupted(critical_occurrences(spark, folder), CUT_OFF)
 
 
 def sla_compliance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of closed critical occurrences restored within their SLA, per month."""
     return indicators.sla_compliance_monthly(critical_occurrences(spark, folder))
 
 
 def restore_time_by_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, impact-weighted mean and longest restoration time per critical set."""
     return indicators.restore_time_by_set(critical_occurrences(spark, folder))
 
 
 def approx_service_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate restoration-time percentiles per regional."""
     return indicators.approx_service_percentiles(clean(spark, folder))
 
 
 def approx_daily_affected_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings per day and the approximate number of sets affected."""
     return indicators.approx_daily_affected_sets(clean(spark, folder))
 
 
@@ -225,6 +259,7 @@ def derive_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents on which the change feed and the extract disagree."""
     return feed.reconcile_feed(clean(spark, folder), changes(spark, folder))
 
 
@@ -239,10 +274,12 @@ def ingest_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_loader(spark: SparkSession, folder: str):
+    """A loader that reads the folder's extract afresh when called."""
     return lambda: spark.read.parquet(table_path(folder, "occurrences"))
 
 
 def matrix_loader(spark: SparkSession, folder: str):
+    """A loader that reads the folder's workbook afresh when called."""
     return lambda: matrix(spark, folder)
 
 
@@ -298,6 +335,8 @@ def merge_set_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_critical_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical occurrences with service time and SLA status at the cut-off,
+    written as a table partitioned by opening day."""
     path = f"{state_root(spark, 'export')}/critical_occurrences"
     return export.export_critical_occurrences(spark, clean(spark, folder), critical(spark, folder), CUT_OFF, path)
 
@@ -324,6 +363,7 @@ def alert_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the folder as a file stream."""
     return monitor.read_change_stream(spark, folder, pattern="occurrence_changes.parquet")
 
 
@@ -347,18 +387,21 @@ def stream_batch_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed landed exactly once, set names normalised."""
     root = state_root(spark, "stream-ingest")
     feeds.ingest_changes(change_stream(spark, folder), f"{root}/changes", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.CHANGES).parquet(f"{root}/changes")
 
 
 def stream_late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes received more than six hours after they happened."""
     root = state_root(spark, "stream-late")
     feeds.late_changes(change_stream(spark, folder), f"{root}/late", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/late")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Openings, closings and opened impact per hour of event time."""
     root = state_root(spark, "stream-hourly")
     feeds.hourly_counts(change_stream(spark, folder), f"{root}/hourly", f"{root}/checkpoint").awaitTermination()
     return feeds.read_latest(
@@ -373,10 +416,12 @@ def _occurrence_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_occurrence_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every incident's current state, upserted from the change feed."""
     return _occurrence_state(spark, folder)
 
 
 def stream_sla_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents whose closing did not come within their SLA, by event time."""
     return feeds.sla_timeouts(_occurrence_state(spark, folder), clean(spark, folder))
 
 

@@ -42,6 +42,8 @@ CASES = {
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_reference_sql(spark, data_dir, folder, name):
+    if not (data_dir / folder).exists():
+        pytest.skip(f"no {folder} tables in the test data folder")
     path = str(data_dir / folder)
     got = spark_rows(CASES[name](spark, path))
     want = duck_rows(path, getattr(report_sql, f"{name.upper()}_SQL"))
