@@ -176,40 +176,30 @@ def repeat_offenders(crit_occ: DataFrame, threshold: int = 20, days: int = 7) ->
     """Sets with at least `threshold` openings within some `days`-day window
     (t - days, t] ending at one of their openings.
 
-    The count for an opening at t is C(t) - C(t - days), with C(x) the number
-    of the set's openings at or before x.  C at the openings is a running sum;
-    C(t - days) is looked up by merging the shifted instants into the same
-    order and carrying the last running value forward (a running max, since C
-    never decreases).
-    """
-    per_instant = crit_occ.groupBy("conjunto", F.col("opened_at").alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    cum = running(per_instant, ["conjunto"], "t", "n", "c_at")
-    points = cum.select("conjunto", "t", F.col("c_at").alias("c"), F.lit(0).alias("probe"), F.col("t").alias("origin"))
-    probes = cum.select(
-        "conjunto",
-        F.timestamp_add("DAY", F.lit(-days), F.col("t")).alias("t"),
-        F.lit(None).cast("bigint").alias("c"),
-        F.lit(1).alias("probe"),
-        F.col("t").alias("origin"),
-    )
-    looked = running(
-        points.unionByName(probes), ["conjunto"], "t", "c", "c_before", how="max", tiebreak=["probe", "origin"]
-    ).filter(F.col("probe") == 1)
-    counts = looked.join(
-        cum.select("conjunto", F.col("t").alias("origin"), "c_at"), ["conjunto", "origin"]
-    ).select(
-        "conjunto",
-        "origin",
-        (F.col("c_at") - F.coalesce(F.col("c_before"), F.lit(0))).alias("in_window"),
-    )
+    Openings are cut into `days`-long periods per set.  Each opening also
+    gets a shadow copy in the following period, so a range window over
+    (set, period) sees every opening of the preceding `days` days: the
+    window holds at most two periods of one set, never the whole set."""
+    span = days * 86_400_000_000
+    t_us = epoch_micros(F.col("opened_at"))
+    own = crit_occ.select("conjunto", t_us.alias("t"), F.floor(t_us / span).alias("period"), F.lit(True).alias("own"))
+    shadow = own.select("conjunto", "t", (F.col("period") + 1).alias("period"), F.lit(False).alias("own"))
+    window = Window.partitionBy("conjunto", "period").orderBy("t").rangeBetween(-(span - 1), 0)
+    counted = own.unionByName(shadow).withColumn("in_window", F.count(F.lit(1)).over(window)).filter("own")
     return (
-        counts.groupBy("conjunto")
+        counted.groupBy("conjunto")
         .agg(
             F.max("in_window").alias("max_in_7_days"),
-            F.min(F.when(F.col("in_window") >= threshold, F.col("origin"))).alias("first_reached_at"),
+            F.min(F.when(F.col("in_window") >= threshold, F.col("t"))).alias("first_us"),
         )
         .filter(F.col("max_in_7_days") >= threshold)
-        .select("conjunto", F.col("max_in_7_days").cast("bigint"), "first_reached_at")
+        .select(
+            "conjunto",
+            F.col("max_in_7_days").cast("bigint"),
+            F.timestamp_add("MICROSECOND", F.col("first_us"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).alias(
+                "first_reached_at"
+            ),
+        )
     )
 
 
