@@ -45,12 +45,13 @@ class SourceUnavailable(RuntimeError):
     """The extract could not be loaded or staged."""
 
 
-def write_counted(df: DataFrame, path: str) -> int:
-    """Write a frame as Parquet and return its row count, observed during
-    the write instead of by a second job."""
+def write_counted(df: DataFrame, path: str, total: str | None = None) -> int:
+    """Write a frame as Parquet and return its row count (or the sum of the
+    column `total`), observed during the write instead of by a second job."""
     seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(seen.get["rows"])
+    metric = F.count(F.lit(1)) if total is None else F.coalesce(F.sum(total), F.lit(0))
+    df.observe(seen, metric.alias("value")).write.mode("overwrite").parquet(path)
+    return int(seen.get["value"])
 
 
 def stage(spark: SparkSession, load_extract: Loader, root: str, run_id: str) -> tuple[DataFrame, int]:
@@ -119,15 +120,17 @@ def run_cycle(
         store.write_delta(panorama_delta(previous, current, critical), root, run_id)
         delta = store.read_delta(spark, root, run_id)
         alerts = format_alerts(delta, breakdown_of(open_occ), run_id=run_id)
-        store.write_alerts(alerts, root, run_id)
-        store.write_panorama(current, root, run_id)
+        n_alerts = write_counted(
+            alerts.select(*schemas.ALERTS.fieldNames()).drop("run_id"), store.run_dir(root, store.OUTBOX, run_id)
+        )
+        n_open = write_counted(
+            current.select(*schemas.PANORAMA.fieldNames()), store.run_dir(root, store.PANORAMA, run_id), total="n_open"
+        )
     finally:
         if open_occ is not None:
             open_occ.unpersist()
         rows.unpersist()
 
-    stored = store.read_panorama(spark, root, run_id)
-    n_open = stored.agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0]
     outbox = store.read_outbox(spark, root, run_id)
     if before_commit is not None:
         before_commit(run_id)
@@ -139,8 +142,8 @@ def run_cycle(
         store.OK,
         n_extracted=n_extracted,
         n_rejected=n_rejected,
-        n_open=int(n_open),
-        n_alerts=outbox.count(),
+        n_open=n_open,
+        n_alerts=n_alerts,
     )
     return outbox
 
