@@ -2,8 +2,9 @@
 concurrency peaks, outage episodes and repeat offenders.
 
 All of them avoid windows that span a whole set: per-set work is either
-pre-aggregated to one row per (set, tick) or computed with the two-level
-running totals of `gridwatch.functions.scan`.
+pre-aggregated to one row per (set, tick), computed with the two-level
+running totals of `gridwatch.functions.scan`, or (for fixed-length windows)
+counted within periods that carry a shadow copy of the period before.
 """
 
 from __future__ import annotations
