@@ -115,8 +115,16 @@ def incident_state(changes: DataFrame) -> DataFrame:
     return merged.withColumn("is_open", F.col("opened_at").isNotNull() & F.col("closed_at").isNull())
 
 
+COMPACTED = "-compacted"
+
+
 def occurrence_state(
-    spark: SparkSession, changes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    changes: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep one row per incident, upserted by occurrence_id.
 
@@ -125,10 +133,14 @@ def occurrence_state(
     incidents it changed, and the batch writes them as `batch=<id>` of the
     table, so the work per batch follows the batch, not the table.  A replayed
     batch overwrites its own directory with the same rows.  The current table
-    is the latest row of each incident (see `read_state`)."""
+    is the latest row of each incident (see `read_state`).  Every
+    `compact_every` batches the current table is also written as a compacted
+    base, so readers never merge more than that many batches on top of it."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{path}/batch={batch_id:014d}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_state(spark, path, batch_id)
 
     writer = (
         incident_state(distinct_change_stream(changes))
@@ -139,19 +151,49 @@ def occurrence_state(
     return _trigger(writer, trigger).start()
 
 
-def read_state(spark: SparkSession, path: str) -> DataFrame:
+def _latest_base(spark: SparkSession, path: str) -> str | None:
+    """The batch label of the newest committed compacted base, if any."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    labels = [
+        st.getPath().getName()[len("batch="):]
+        for st in fs.listStatus(hpath)
+        if st.getPath().getName().endswith(COMPACTED)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(labels) if labels else None
+
+
+def read_state(spark: SparkSession, path: str, upto: str | None = None) -> DataFrame:
     """The incident-state table: the row of each incident from the latest
-    batch that changed it."""
+    batch that changed it.  Batches before the newest compacted base are
+    pruned by partition; `upto` keeps only batches up to that label."""
     schema = STATE_SCHEMA + ", batch string"
     if not store.path_exists(spark, path):
         return spark.createDataFrame([], STATE_SCHEMA)
     rows = spark.read.schema(schema).parquet(path)
+    if upto is not None:
+        rows = rows.filter(F.col("batch") <= upto)
+    base = _latest_base(spark, path)
+    if base is not None and (upto is None or base <= upto):
+        rows = rows.filter(F.col("batch") >= base)
     latest = rows.groupBy("occurrence_id").agg(
         F.max_by(F.struct(*STATE_COLUMNS[1:]), F.col("batch")).alias("row")
     )
     return latest.select("occurrence_id", *[F.col(f"row.{c}").alias(c) for c in STATE_COLUMNS[1:]])
 
 
+def compact_state(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Write the table as of batch `batch_id` as a compacted base.  The base
+    sorts after that batch and before the next, and is read back from the
+    batches up to `batch_id` only, so a repeated compaction rewrites the
+    same rows."""
+    label = f"{batch_id:014d}"
+    current = read_state(spark, path, upto=label)
+    current.write.mode("overwrite").parquet(f"{path}/batch={label}{COMPACTED}")
+
+
 def sla_timeouts(state: DataFrame, clean: DataFrame) -> DataFrame:
     """Incidents whose closing did not come within their SLA limit, judged by
     event time: deadline is opening + sla_minutes + 1 minute; an incident

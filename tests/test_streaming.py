@@ -98,6 +98,25 @@ def test_incident_state_upserts_across_batches(spark, tmp_path):
     assert rows[5]["conjunto"] is None
 
 
+def test_incident_state_compaction_keeps_the_table(spark, tmp_path):
+    import os
+
+    landing, state, ckpt = str(tmp_path / "in"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    for name, rows in (("one", PART_ONE), ("two", PART_TWO)):
+        write(spark, rows, f"{landing}/{name}")
+        stream = spark.readStream.schema(schemas.CHANGES).option("recursiveFileLookup", "true").parquet(landing)
+        feeds.occurrence_state(spark, stream, state, ckpt, compact_every=1).awaitTermination()
+    assert any(d.endswith(feeds.COMPACTED) for d in os.listdir(state))
+    compacted = sorted(tuple(r) for r in feeds.read_state(spark, state).collect())
+    everything = spark.read.parquet(*[f"{state}/{d}" for d in os.listdir(state) if not d.endswith(feeds.COMPACTED) and d.startswith("batch=")])
+    assert len(compacted) == 7
+    assert {r[0] for r in compacted} == {r["occurrence_id"] for r in everything.collect()}
+    rows = {r["occurrence_id"]: r for r in feeds.read_state(spark, state).collect()}
+    assert rows[3]["opened_at"] == ts(9) and rows[3]["closed_at"] == ts(10) and not rows[3]["is_open"]
+    assert rows[4]["opened_at"] == ts(1) and rows[4]["closed_at"] == ts(2)
+    assert rows[2]["conjunto"] == "ALFA" and rows[2]["is_open"]
+
+
 def test_sessions_split_on_thirty_minute_gaps(spark):
     rows = [(i, i, "ALFA", 1, 1, ts(8) + dt.timedelta(minutes=10 * i), ts(12)) for i in range(6)]
     rows += [(10 + i, 10 + i, "ALFA", -1, 1, ts(11) + dt.timedelta(minutes=29 * i), ts(12)) for i in range(5)]
