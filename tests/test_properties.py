@@ -117,3 +117,31 @@ def test_history_equals_delta_tick_by_tick(spark, rows):
             rows_at = rows_at.withColumn("delta", F.col("n_open")).withColumn("trend", F.lit("NEW"))
         want += [(at, r["conjunto"], r["prev_open"], r["n_open"], r["delta"], r["trend"]) for r in rows_at.collect()]
     assert got == sorted(want)
+
+
+@st.composite
+def timed_rows(draw):
+    n = draw(st.integers(1, 60))
+    keys = draw(st.lists(st.sampled_from(["HOT", "HOT", "HOT", "A", "B"]), min_size=n, max_size=n))
+    minutes = draw(st.lists(st.integers(0, 3 * 24 * 60), min_size=n, max_size=n))
+    values = draw(st.lists(st.one_of(st.none(), st.integers(-5, 5)), min_size=n, max_size=n))
+    return [(k, BASE + dt.timedelta(minutes=m), i, v) for i, (k, m, v) in enumerate(zip(keys, minutes, values))]
+
+
+@SETTINGS
+@given(rows=timed_rows(), how=st.sampled_from(["sum", "max"]), inclusive=st.booleans())
+def test_two_level_running_total_equals_one_window(spark, rows, how, inclusive):
+    from pyspark.sql import Window
+
+    from gridwatch.functions.scan import running
+
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id int, v int")
+    got = running(df, ["k"], "t", "v", "r", how=how, tiebreak=["id"], inclusive=inclusive, bucket_seconds=3 * 3600)
+    frame = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    agg = F.sum("v") if how == "sum" else F.max("v")
+    plain = df.withColumn("r", agg.over(frame))
+    if how == "sum":
+        plain = plain.withColumn("r", F.coalesce(F.col("r"), F.lit(0)))
+    assert sorted([tuple(r) for r in got.select("k", "t", "id", "v", "r").collect()], key=lambda x: x[2]) == sorted(
+        [tuple(r) for r in plain.select("k", "t", "id", "v", "r").collect()], key=lambda x: x[2]
+    )
