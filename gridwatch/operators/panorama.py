@@ -130,19 +130,19 @@ def top_sets_by_ci(pano: DataFrame, ranks: int = 10) -> DataFrame:
     """Sets whose rank by ci_total (1 + number of sets with more) is at most
     `ranks`; tied sets share a rank.
 
-    The cut-off is the ci_total of the `ranks`-th row, found with a
-    distributed top-k (each partition keeps its best rows).  Ranks are then
-    computed over the at most `ranks` distinct values above the cut-off, so no
-    window ever spans all sets.
-    """
-    best = pano.select("ci_total").orderBy(F.col("ci_total").desc()).limit(ranks).collect()
-    kept = pano if len(best) < ranks else pano.filter(F.col("ci_total") >= best[-1]["ci_total"])
-    values = kept.groupBy("ci_total").agg(F.count(F.lit(1)).alias("n"))
+    Only the `ranks` largest distinct ci_total values can have such a rank,
+    since each further value has at least `ranks` sets above it.  Those
+    values, with their set counts, come from a distributed top-k over the
+    per-value counts; ranks are computed over these at most `ranks` rows and
+    broadcast back to the panorama, so no window ever spans all sets and
+    nothing passes through the driver."""
+    values = pano.groupBy("ci_total").agg(F.count(F.lit(1)).alias("n"))
+    top = values.orderBy(F.col("ci_total").desc()).limit(ranks)
     ahead = Window.orderBy(F.col("ci_total").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = values.select(
+    ranked = top.select(
         "ci_total", (F.coalesce(F.sum("n").over(ahead), F.lit(0)) + 1).cast("int").alias("rank")
-    )
-    return kept.join(F.broadcast(ranked), "ci_total").select("conjunto", "rank", "ci_total", "n_open")
+    ).filter(F.col("rank") <= ranks)
+    return pano.join(F.broadcast(ranked), "ci_total").select("conjunto", "rank", "ci_total", "n_open")
 
 
 def regional_rollup(clean: DataFrame, critical: DataFrame, as_of: dt.datetime | str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_running_totals_spread_a_hot_set(spark):
     assert "_bucket" in plan
     peak = running(df, ["conjunto"], "t", "d", "m", how="max")
     assert peak.filter(F.col("m") < F.col("d")).count() == 0
+
+
+def test_top_sets_share_ranks_and_keep_boundary_ties(spark):
+    from gridwatch import schemas
+    from gridwatch.operators.panorama import top_sets_by_ci
+
+    ci = [100, 90, 90] + [50] * 6 + [40, 40, 30]
+    pano = spark.createDataFrame([(f"S{i}", 1, v, 0, None) for i, v in enumerate(ci)], schemas.PANORAMA)
+    got = sorted((r["rank"], r["ci_total"]) for r in top_sets_by_ci(pano).collect())
+    assert got == [(1, 100), (2, 90), (2, 90)] + [(4, 50)] * 6 + [(10, 40), (10, 40)]
+    few = spark.createDataFrame([("A", 1, 5, 0, None), ("B", 1, 5, 0, None)], schemas.PANORAMA)
+    assert sorted((r["rank"], r["conjunto"]) for r in top_sets_by_ci(few).collect()) == [(1, "A"), (1, "B")]
