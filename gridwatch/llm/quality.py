@@ -81,8 +81,7 @@ def measured(docs: DataFrame) -> DataFrame:
     worded = F.filter("_lines", lambda x: F.length(_without(x, _BLANKS)) > 0)
     rows = rows.withColumn("_worded", worded).withColumn("_kept", F.filter("_lines", keep_line))
     clean = F.array_join("_kept", "\n")
-    return rows.select(
-        *docs.columns,
+    measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(_without(text, _BLANKS)).cast("long").alias("word_chars"),
         (F.length(text) - F.length(_without(text, _SYMBOLS))).cast("long").alias("n_symbols"),
@@ -91,18 +90,22 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.length(_without(text, _BLANKS)) - F.length(_without(clean, _BLANKS))).cast("long").alias("lost_chars"),
         F.when(F.col("text").isNotNull(), clean).alias("clean_text"),
     )
+    # A generator keeps later filters above it. Pushed below, they would repeat all of this inside each other.
+    return rows.select(*docs.columns, F.inline_outer(F.array(measures)))
 
 
-def quality(docs: DataFrame, most_lost: int = MOST_LOST) -> DataFrame:
+def quality(docs: DataFrame, most_lost: int = MOST_LOST, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: doc_id, the measures, base_failed, kept and clean_text.
 
     base_failed: under 50 words, or over half of the words lie in repeated
     3-word windows. kept: not base_failed, and at most ``most_lost`` percent
     of the word characters lay in removed lines. Null and empty texts fail.
-    Repeated rows are judged alike; other columns are ignored.
+    Repeated rows are judged alike. Columns named in ``carry`` follow
+    unchanged, others are ignored.
     """
-    rows = measured(docs.select("doc_id", F.col("text").cast("string").alias("text"))).drop("text")
+    carried = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in carry)).alias("carried")
+    rows = measured(docs.select("doc_id", F.col("text").cast("string").alias("text"), carried)).drop("text")
     failed = (F.col("n_words") < SHORTEST) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (100 * F.col("lost_chars") <= most_lost * F.col("word_chars"))
-    )
+    kept = ~F.col("base_failed") & (100 * F.col("lost_chars") <= most_lost * F.col("word_chars"))
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", kept)
+    return rows.select(*(c for c in rows.columns if c != "carried"), *(F.col(f"carried.{c}") for c in carry))

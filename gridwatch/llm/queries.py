@@ -6,16 +6,23 @@ vector or piece, made of the operator's result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.llm import neardup, quality, repeats
+from gridwatch.llm import neardup, packing, quality, repeats, tokenfile
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, with the one to keep of each."""
     return neardup.near_duplicates(_table(spark, folder, "documents"))
@@ -28,4 +35,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of earlier ones."""
-    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+    return repeats.remove_repeats(_table(spark, folder, "documents")).drop("text")
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum in token files written in doc_id order."""
+    return tokenfile.checksums(
+        tokenfile.write_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end=2)
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and offset of every piece of every document."""
+    return packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))

@@ -26,6 +26,7 @@ from gridwatch.llm.storage import Scratch
 
 LENGTH = 50
 GRAM = 16
+_RESULT = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
 # Text that one suffix array covers.
 SORTED_BYTES = 4 << 20
 # Grams with more occurrences are split by the passages themselves.
@@ -276,47 +277,55 @@ def _repeats(length: int, most_bytes: int):
     return run
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text, spans) to what is left of each text."""
+def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, carried, text, spans) to what is left of each text."""
     for batch in batches:
-        out: dict[str, list] = {k: [] for k in ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
-        for doc, text, spans in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
+        sizes, removed, runs, digests, texts = [], [], [], [], []
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
             data = (text or "").encode()
-            kept, at, n_spans = [], 0, 0
+            kept, at, n = [], 0, 0
             if spans.is_valid:
                 start, end = (spans.values.field(i).to_numpy() for i in range(2))
                 order = np.argsort(start, kind="stable")
                 start, reach = start[order], np.maximum.accumulate(end[order])
-                new = np.append(True, start[1:] > reach[:-1])
-                heads = np.flatnonzero(new)
+                heads = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+                n = len(heads)
                 for a, b in zip(start[heads], reach[np.append(heads[1:], len(start)) - 1]):
                     kept.append(data[at:a])
-                    at, n_spans = b, n_spans + 1
+                    at = b
             kept.append(data[at:])
             left = b"".join(kept)
-            for k, v in zip(out, (doc, len(data), len(data) - len(left), n_spans, hashlib.sha256(left).hexdigest(), left)):
-                out[k].append(v)
-        out["kept"] = pa.array(out["kept"], pa.binary())
-        yield pa.RecordBatch.from_pydict(out, schema=_LEFT)
-
-
-_LEFT = pa.schema(
-    [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())]
-)
+            sizes.append(len(data))
+            removed.append(len(data) - len(left))
+            runs.append(n)
+            digests.append(hashlib.sha256(left).hexdigest())
+            # Characters that a cut has split are dropped.
+            texts.append(None if text is None else b"".join(x.decode(errors="ignore").encode() for x in kept).decode())
+        columns = [pa.array(x, pa.int64()) for x in (sizes, removed, runs)]
+        columns += [pa.array(digests, pa.string()), pa.array(texts, pa.string())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *columns, batch.column("carried")],
+            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "carried"],
+        )
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = LENGTH, sorted_bytes: int = SORTED_BYTES, frequent: int = FREQUENT
+    docs: DataFrame,
+    length: int = LENGTH,
+    sorted_bytes: int = SORTED_BYTES,
+    frequent: int = FREQUENT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept.
+    """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, text.
 
     Every byte covered by a passage of ``length`` bytes that also starts in a
     document with a smaller doc_id is removed; passages are judged on the input
     texts as UTF-8 and never cross documents. n_spans counts the maximal
-    removed runs, kept holds the bytes that are left (a cut can split a
-    character) and kept_sha256 their digest. A null text is an empty one. Rows
-    without a doc_id lose nothing and take nothing from others; rows that
-    repeat a doc_id take nothing from each other. Other columns are ignored.
+    removed runs and kept_sha256 is the digest of the bytes that are left; text
+    holds these without characters that a cut has split. A null text counts as
+    an empty one and stays null. Rows without a doc_id lose nothing and take
+    nothing from others; rows that repeat a doc_id take nothing from each
+    other. Columns named in ``carry`` follow unchanged, others are ignored.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
@@ -353,9 +362,15 @@ def remove_repeats(
     )
     spans = found.union(segments.where("segment is null").select("who", "start", "end"))
     spans = scratch.keep(spans.groupBy("who").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
-    return (
-        texts.withColumn("who", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    carried = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in carry))
+    left = (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), carried.alias("carried"))
+        .withColumn("who", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
         .join(spans, "who", "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(_digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        .select("doc_id", "carried", "text", "spans")
+    )
+    schema = (
+        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string, carried "
+        + left.schema["carried"].dataType.simpleString()
     )
+    return left.mapInArrow(_removed, schema).select(*_RESULT, *(F.col(f"carried.{c}") for c in carry))
