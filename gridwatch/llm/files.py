@@ -26,7 +26,7 @@ def create(folder: str, prefix: str, suffix: str) -> tuple[str, pa.NativeFile]:
     path = f"{folder}/{prefix}-{uuid.uuid4().hex}{suffix}"
     system, where = _at(path)
     system.create_dir(where.rsplit("/", 1)[0], recursive=True)
-    return path, system.open_output_stream(where)
+    return path, system.open_output_stream(where, compression=None)
 
 
 def open_file(path: str) -> pa.NativeFile:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.llm import neardup, packing, quality, repeats, tokenfile
+from gridwatch.llm import neardup, packing, quality, repeats, tokenfile, vectors, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,15 @@ def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and offset of every piece of every document."""
     return packing.pack(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate embeddings within each label."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, then find each by its URL in the index and read it back."""
+    captures = webarchive.write_archive(_table(spark, folder, "pages"))
+    index = webarchive.build_index(captures)
+    return webarchive.read_records(webarchive.lookup(captures.select("key"), index)).drop("payload")
