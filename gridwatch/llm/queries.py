@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.llm import neardup, packing, quality, repeats, tokenfile, vectors, webarchive
+from gridwatch.llm import language_model, neardup, packing, pieces, quality, repeats, tokenfile, vectors, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,15 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     captures = webarchive.write_archive(_table(spark, folder, "pages"))
     index = webarchive.build_index(captures)
     return webarchive.read_records(webarchive.lookup(captures.select("key"), index)).drop("payload")
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and the digest of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(_table(spark, folder, "documents"), model), model)
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability by word counts and by the trained model."""
+    return language_model.score_texts(_table(spark, folder, "documents"))

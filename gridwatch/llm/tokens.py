@@ -80,13 +80,16 @@ class Encoder:
         self._bounds = np.append(self._bounds, np.cumsum(np.concatenate(sizes)) + self._bounds[-1])
         self._ids = np.concatenate((self._ids, *found))
 
-    def encode(self, column: pa.Array, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _split(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _units(offsets, data)
+
+    def encode(self, column: pa.Array, end: int | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yields (first row, bounds, ids) by slice: row i's ids, with ``end``
-        appended, are ``ids[bounds[i]:bounds[i + 1]]``."""
+        appended if there is one, are ``ids[bounds[i]:bounds[i + 1]]``."""
         for row, offsets, data in byte_slices(column, 4 << 20):
             rows = len(offsets) - 1
             if len(data):
-                starts, ends = _units(offsets, data)
+                starts, ends = self._split(offsets, data)
                 distinct, at, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
                 codes = [self._known.get(h, -1) for h in distinct.tolist()]
                 fresh = [i for i, c in enumerate(codes) if c < 0]
@@ -101,6 +104,9 @@ class Encoder:
                 ids = self._ids[gather(low, high)]
             else:
                 counts, ids = np.zeros(rows + 1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
+            if end is None:
+                yield row, counts, ids
+                continue
             # Make room for the end id after each row.
             bounds = counts + np.arange(rows + 1)
             out = np.full(bounds[-1], end, dtype=np.uint32)
