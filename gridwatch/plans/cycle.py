@@ -36,7 +36,7 @@ from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import breakdown_of, panorama_delta, panorama_of
 from gridwatch.operators.status import open_critical
 from gridwatch.plans import store
-from gridwatch.sources.tables import conform
+from gridwatch.sources.tables import SchemaMismatch, conform
 
 Loader = Callable[[], DataFrame]
 
@@ -63,14 +63,16 @@ def stage(spark: SparkSession, load_extract: Loader, root: str, run_id: str) ->
     """
     try:
         extract = load_extract()
+    except SchemaMismatch:
+        raise
     except Exception as exc:
-        raise SourceUnavailable(store.redact(f"{type(exc).__name__}: {exc}")) from exc
+        raise SourceUnavailable(store.failure(exc)) from None
     extract = conform(extract, schemas.RAW_OCCURRENCES, "extract")
     path = store.run_dir(root, store.STAGING, run_id)
     try:
         n_rows = write_counted(extract, path)
     except Exception as exc:
-        raise SourceUnavailable(store.redact(f"{type(exc).__name__}: {exc}")) from exc
+        raise SourceUnavailable(store.failure(exc)) from None
     return spark.read.schema(schemas.RAW_OCCURRENCES).parquet(path), n_rows
 
 

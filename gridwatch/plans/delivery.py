@@ -47,7 +47,7 @@ def _sending(sender: Sender) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
                     sender(alert)
                     out.append((alert["alert_id"], True, None))
                 except Exception as exc:
-                    out.append((alert["alert_id"], False, store.redact(f"{type(exc).__name__}: {exc}")))
+                    out.append((alert["alert_id"], False, store.failure(exc)))
             yield pd.DataFrame(out, columns=["alert_id", "delivered", "error"])
 
     return send

@@ -11,6 +11,10 @@ rows.  Runs are then committed one at a time, in order, by writing their run
 records; until its record exists a run does not exist, so a crash part-way
 leaves a consistent state and the replay can simply be repeated.
 
+All runs' rows are first computed into a folder of their own.  Each run then
+gets its tables, replacing whatever a broken attempt left, and its run record
+before the next run begins.
+
 The result equals running `run_cycle` at each instant in turn with the
 same extract and workbook.
 """
@@ -18,6 +22,7 @@ same extract and workbook.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -122,8 +127,9 @@ def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extr
         F.count_if(F.coalesce(F.col("breached"), F.lit(False))).alias("n_breached"),
         F.max("service_minutes").alias("max_service_minutes"),
     )
-    _write_runs(panoramas.drop("k"), root, store.PANORAMA, schemas.PANORAMA)
-    stored = store.read_table(spark, root, store.PANORAMA, store.with_run_id(schemas.PANORAMA)).filter(
+    work = f"{store.run_dir(root, store.STAGING, run_ids[0])}-replay-{uuid.uuid4().hex}"
+    _write_runs(panoramas.drop("k"), work, store.PANORAMA, schemas.PANORAMA)
+    stored = store.read_table(spark, work, store.PANORAMA, store.with_run_id(schemas.PANORAMA)).filter(
         F.col("run_id").isin(run_ids)
     )
     k_of = F.create_map(*[x for i, r in enumerate(run_ids) for x in (F.lit(r), F.lit(i))])
@@ -164,21 +170,24 @@ def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extr
         "n_breached",
         "max_service_minutes",
     )
-    _write_runs(deltas, root, store.DELTA, schemas.DELTA)
-    stored_delta = store.read_table(spark, root, store.DELTA, store.with_run_id(schemas.DELTA)).filter(
+    _write_runs(deltas, work, store.DELTA, schemas.DELTA)
+    stored_delta = store.read_table(spark, work, store.DELTA, store.with_run_id(schemas.DELTA)).filter(
         F.col("run_id").isin(run_ids)
     )
     breakdown = rows.groupBy("run_id", "conjunto", "regional", "abrangencia").agg(
         F.count(F.lit(1)).alias("n_open"), F.sum(ci).alias("ci_total")
     )
-    _write_runs(format_alerts(stored_delta, breakdown), root, store.OUTBOX, schemas.ALERTS)
+    _write_runs(format_alerts(stored_delta, breakdown), work, store.OUTBOX, schemas.ALERTS)
 
-    outbox = store.read_outbox(spark, root)
+    outbox = store.read_outbox(spark, work)
     n_alerts = {r["run_id"]: r["n"] for r in outbox.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_open = {
         r["run_id"]: r["n"] for r in stored.groupBy("run_id").agg(F.sum("n_open").alias("n")).collect()
     }
     for run_id, as_of in zip(run_ids, instants):
+        store.write_panorama(store.read_panorama(spark, work, run_id), root, run_id)
+        store.write_delta(store.read_delta(spark, work, run_id), root, run_id)
+        store.write_alerts(store.read_outbox(spark, work, run_id), root, run_id)
         store.record_run(
             spark,
             root,
@@ -192,4 +201,4 @@ def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extr
         )
         if after_run is not None:
             after_run(run_id, as_of)
-    return outbox.filter(F.col("run_id").isin(run_ids))
+    return store.read_outbox(spark, root).filter(F.col("run_id").isin(run_ids))

@@ -20,7 +20,6 @@ the other runs' files.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +84,11 @@ def read_run_table(
     spark: SparkSession, root: str, table: str, schema: T.StructType, run_id: str
 ) -> DataFrame:
     """One run's rows, with the run_id column dropped when the schema lacks it."""
-    rows = read_table(spark, root, table, with_run_id(schema)).filter(F.col("run_id") == run_id)
-    return rows.select(*schema.fieldNames())
+    path = run_dir(root, table, run_id)
+    if not path_exists(spark, path):
+        return empty(spark, schema)
+    stored = T.StructType([f for f in schema.fields if f.name != "run_id"])
+    return spark.read.schema(stored).parquet(path).withColumn("run_id", F.lit(run_id)).select(*schema.fieldNames())
 
 
 # Panorama ------------------------------------------------------------------
@@ -123,14 +125,11 @@ def read_outbox(spark: SparkSession, root: str, run_id: str | None = None) -> Da
 
 # Run records ---------------------------------------------------------------
 
-_SECRET = re.compile(r"(?i)\b(password|passwd|pwd|user(name)?|secret|token|key)\s*[=:]\s*[^;&\s,'\"]+")
-_USERINFO = re.compile(r"://[^/@\s]+@")
-
-
-def redact(text: str, limit: int = 2000) -> str:
-    """Error text with credentials removed, for the run table."""
-    text = _USERINFO.sub("://***@", _SECRET.sub(lambda m: f"{m.group(1)}=***", text))
-    return text[:limit] or "error"
+def failure(exc: Exception) -> str:
+    """What is kept of an error: its class and, if there is one, its SQL state.
+    Messages can hold connection strings, so they are never stored."""
+    state = getattr(exc, "getSqlState", lambda: None)()
+    return f"{type(exc).__name__} (SQLSTATE {state})" if state else type(exc).__name__
 
 
 def record_run(

@@ -5,11 +5,9 @@ net impact (sum of sign times ci) over every distinct change.  State is one
 row per set, and signed sums do not depend on arrival order, so late or
 out-of-order changes need no watermark for the counts.
 
-Copies of a change are identical in every column, including ingested_at, so
-they are dropped by streaming de-duplication on (change_id, ingested_at)
-with a watermark on ingested_at.  The watermark only bounds the
-de-duplication state: a copy older than the watermark has already been
-counted and is dropped as late.
+Copies of a change are dropped by streaming de-duplication on change_id.  It
+has no watermark: a change counts whenever it arrives, so the state holds one
+id per change, in the RocksDB store on disk (see gridwatch.session).
 
 Each micro-batch sees the complete per-set state (complete output mode) and
 runs the same alerting as a monitoring cycle inside foreachBatch: it reads
@@ -37,8 +35,6 @@ from gridwatch.plans import store
 
 Loader = Callable[[], DataFrame]
 
-DEDUP_HORIZON = "1 day"
-
 
 def read_change_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
@@ -53,17 +49,9 @@ def read_change_stream(
     return reader.parquet(folder)
 
 
-def distinct_change_stream(changes: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Each change once, however often it is delivered.
-
-    Watermarks need a TIMESTAMP column, so the wall-clock receive time is
-    read as one (in the session time zone) only to bound the state."""
-    received = changes.withColumn("_received", F.col("ingested_at").cast("timestamp"))
-    return (
-        received.withWatermark("_received", horizon)
-        .dropDuplicates(["change_id", "_received"])
-        .drop("_received")
-    )
+def distinct_change_stream(changes: DataFrame) -> DataFrame:
+    """Each change once, however often, late or out of order it is delivered."""
+    return changes.dropDuplicates(["change_id"])
 
 
 def net_counts(changes: DataFrame) -> DataFrame:
@@ -105,6 +93,9 @@ def alert_batch(spark: SparkSession, counts: DataFrame, batch_id: int, load_matr
 
 
 def _alert_counts(spark: SparkSession, counts: DataFrame, run_id: str, load_matrix: Loader, root: str) -> None:
+    as_of = counts.agg(F.max("last_event")).first()[0]
+    if as_of is None:  # no change has named a set yet, so there is nothing to report
+        return
     critical = critical_sets(load_matrix())
     current = (
         counts.join(critical, "conjunto", "left_semi")
@@ -123,7 +114,6 @@ def _alert_counts(spark: SparkSession, counts: DataFrame, run_id: str, load_matr
     alerts = format_alerts(delta, store.empty(spark, schemas.BREAKDOWN), run_id=run_id)
     store.write_alerts(alerts, root, run_id)
     store.write_panorama(current, root, run_id)
-    as_of = counts.agg(F.max("last_event")).first()[0]
     stored = store.read_panorama(spark, root, run_id)
     n_open = stored.agg(F.coalesce(F.sum("n_open"), F.lit(0))).first()[0]
     store.record_run(
