@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 _BLANKS = " \t\n\v\f\r"
 # Characters that count as symbols.
 _SYMBOLS = "#*$%&|<>"
-# A sentence ends with one of these, perhaps inside quotes or brackets.
-_SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*$"""
+# The end of a sentence, perhaps inside quotes or brackets.
+_SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*(\s|$)"""
 # Separators between the entries of a menu or a breadcrumb trail.
 _MENU = r"(\s[|›»·•>]\s.*){2}|^\s*[|›»·•>]\s|\s[|›»·•>]\s*$"
-# Phrases of page furniture, in lower case.
+_SEPARATORS = r"[|›»·•>]"
+# Phrases of page furniture, in lower case. A longer line is prose that mentions them.
+_FURNITURE = 200
 _BOILERPLATE = (
     r"cookie|javascript|privacy policy|terms of (use|service)|all rights reserved|subscribe to|sign up|log ?in\b"
     r"|click here|share (this|on)|read more|lorem ipsum|licensed under|released under the|©"
@@ -41,17 +43,16 @@ def keep_line(line: Column) -> Column:
     """Whether a line passes every line rule. Blank lines pass.
 
     Punctuation: at most a tenth of its characters are symbols or exclamation
-    and question marks, and a line of over 20 words ends like a sentence or
-    holds a sentence end. Navigation: no menu separators. Boilerplate: none of
-    the usual phrases.
+    and question marks, and a line of over 120 characters holds a sentence
+    end. Navigation: no menu separators. Boilerplate: a line of up to 200
+    characters has none of the usual phrases.
     """
     marks = F.length(line) - F.length(_without(line, _SYMBOLS + "!?"))
-    long_without_end = (F.length(line) > 120) & ~line.rlike(r"[.!?…。！？](\s|$)") & ~line.rlike(_SENTENCE_END)
     return (
         (marks * 10 <= F.length(line))
-        & ~long_without_end
-        & ~line.rlike(_MENU)
-        & ~F.lower(line).rlike(_BOILERPLATE)
+        & ((F.length(line) <= 120) | line.rlike(_SENTENCE_END))
+        & ~(line.rlike(_SEPARATORS) & line.rlike(_MENU))
+        & ~((F.length(line) <= _FURNITURE) & F.lower(line).rlike(_BOILERPLATE))
     )
 
 
@@ -79,15 +80,15 @@ def measured(docs: DataFrame) -> DataFrame:
     # Each repeated window adds the words up to the next one, at most three.
     covered = F.transform("_places", lambda p, i: F.least(F.coalesce(F.get("_places", i + 1) - p, F.lit(3)), F.lit(3)))
     worded = F.filter("_lines", lambda x: F.length(_without(x, _BLANKS)) > 0)
-    rows = rows.withColumn("_worded", worded).withColumn("_kept", F.filter("_lines", keep_line))
+    rows = rows.withColumn("_solid", F.length(_without(text, _BLANKS))).withColumn("_worded", worded).withColumn("_kept", F.filter("_lines", keep_line))
     clean = F.array_join("_kept", "\n")
     measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
-        F.length(_without(text, _BLANKS)).cast("long").alias("word_chars"),
+        F.col("_solid").cast("long").alias("word_chars"),
         (F.length(text) - F.length(_without(text, _SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"),
-        (F.length(_without(text, _BLANKS)) - F.length(_without(clean, _BLANKS))).cast("long").alias("lost_chars"),
+        (F.col("_solid") - F.length(_without(clean, _BLANKS))).cast("long").alias("lost_chars"),
         F.when(F.col("text").isNotNull(), clean).alias("clean_text"),
     )
     # A generator keeps later filters above it. Pushed below, they would repeat all of this inside each other.
