@@ -183,3 +183,57 @@ def test_panorama_roundtrip_keeps_nulls_and_bytes(spark, root):
     assert back.schema == schemas.PANORAMA and back.collect() == pano.collect()
     store.write_panorama(pano.limit(0), root, "20240301120000")
     assert store.read_panorama(spark, root, "20240301120000").count() == 0
+
+
+def test_loader_with_a_missing_column_is_no_source_failure(spark, root, tmp_path):
+    from gridwatch.sources.tables import SchemaMismatch, read_occurrences
+
+    fixture.occurrences(spark).drop("ci").write.parquet(str(tmp_path / "extract"))
+    load = lambda: read_occurrences(spark, str(tmp_path / "extract"))
+    with pytest.raises(SchemaMismatch, match="ci"):
+        cycle.run_cycle(spark, load, lambda: fixture.matrix(spark), root, fixture.t("10:00:00"))
+    assert store.read_runs(spark, root).count() == 0
+
+
+# Made-up credentials in the forms that drivers and HTTP clients put into messages.
+@pytest.mark.parametrize(
+    "secret",
+    [
+        "jdbc:oracle:thin:scott/tiger@//db",
+        "password='s3cret'",
+        '{"password": "s3cret"}',
+        "PWD={s3;cret}",
+        "https://api.example.org/bot123456:ABC-def/sendMessage",
+    ],
+)
+def test_no_part_of_a_message_is_stored_or_shown(spark, root, secret):
+    import traceback
+
+    def broken():
+        raise ConnectionError(secret)
+
+    with pytest.raises(cycle.SourceUnavailable) as raised:
+        cycle.stage(spark, broken, root, "20240301100000")
+    assert str(raised.value) == "ConnectionError"
+    assert secret not in "".join(traceback.format_exception(raised.value))
+
+
+def test_retried_replay_replaces_a_broken_attempt(spark, root):
+    load, mat = loaders(spark)
+    instants = cycle.hourly(fixture.t("10:00:00"), fixture.t("12:00:00"))
+
+    def stop(run_id, as_of):
+        # When a run commits, the next one has no output yet.
+        assert store.read_outbox(spark, root).filter(F.col("run_id") > run_id).count() == 0
+        store.write_alerts(store.read_outbox(spark, root, run_id), root, "20240301110000")
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        replay.bulk_replay(spark, load, mat, root, instants, after_run=stop)
+    empty = lambda: fixture.occurrences(spark).limit(0)
+    replay.bulk_replay(spark, empty, mat, root, instants[1:])
+    runs = {r["run_id"]: r for r in store.read_runs(spark, root).collect()}
+    alerts = store.read_outbox(spark, root, "20240301110000").collect()
+    assert len(runs) == 3 and runs["20240301110000"]["n_open"] == 0
+    assert len(alerts) == runs["20240301110000"]["n_alerts"] and {a["kind"] for a in alerts} == {"PANORAMA"}
+    assert all("*CLEARED*" in a["message"] for a in alerts)

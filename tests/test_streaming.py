@@ -124,3 +124,22 @@ def test_sessions_split_on_thirty_minute_gaps(spark):
     df = spark.createDataFrame(rows, schemas.CHANGES)
     got = sorted((r["session_start"], r["n_changes"], r["n_openings"]) for r in feed.set_sessions(df).collect())
     assert got == [(ts(8), 6, 6), (ts(11), 6, 1)]
+
+
+def test_later_file_first_loses_nothing(spark, tmp_path):
+    """Changes that arrive days after newer ones still count."""
+    old = [(c, o, s, sign, ci, e - dt.timedelta(days=9), i - dt.timedelta(days=9)) for c, o, s, sign, ci, e, i in PART_ONE]
+    source = str(tmp_path / "feed")
+    for i, rows in enumerate((PART_TWO, old)):
+        spark.createDataFrame(rows, schemas.CHANGES).coalesce(1).write.mode("append").parquet(source)
+        stream = monitor.read_change_stream(spark, source)
+        feeds.ingest_changes(stream, str(tmp_path / "landed"), str(tmp_path / "checkpoint")).awaitTermination()
+    landed = spark.read.parquet(str(tmp_path / "landed")).select("change_id").collect()
+    assert sorted(r["change_id"] for r in landed) == list(range(1, 10))
+
+
+def test_batch_without_set_names_records_nothing(spark, root):
+    rows = [(1, 1, None, 1, 5, ts(9), ts(9))]
+    counts = monitor.net_counts(spark.createDataFrame(rows, schemas.CHANGES))
+    monitor.alert_batch(spark, counts, 0, lambda: fixture.matrix(spark), root)
+    assert monitor.latest_panorama(spark, root).count() == 0
