@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.storage import Scratch
 
+# Edges that one task joins at once; 16 MB.
+TOGETHER = 1_000_000
+
 
 def roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(nodes, the smallest node connected to each) for the edges a[i] - b[i]."""
@@ -44,7 +47,7 @@ def connected(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     Each partition first shrinks to a spanning forest. Then nodes hang their
     larger neighbours, and next their smaller ones, on the smallest neighbour
     they see, until every component is a star; the number of rounds grows with
-    the logarithm of the graph. Minima are aggregated before their shuffle and
+    the logarithm of the graph. Once few enough edges are left, one task ends it. Minima are aggregated before their shuffle and
     a node with very many edges is a skewed join key, which Spark splits.
     """
     a, b = edges.columns
@@ -67,6 +70,8 @@ def connected(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         )
         if uneven.isEmpty():
             return table
+        if table.count() <= TOGETHER:  # what the partitions left fits in one
+            return scratch.keep(table.coalesce(1).mapInArrow(_forest, "id long, component long"), f"{name}-joined")
         both = table.union(table.select("component", "id"))
         least = both.groupBy("id").agg(F.least("id", F.min("component")).alias("low"))
         larger = both.where("component > id").join(least, "id").select(F.col("component").alias("id"), F.col("low").alias("component"))
