@@ -20,6 +20,7 @@ from gridwatch.functions import as_instant, markdown_escape, run_id_of
 
 PANORAMA_KIND = "PANORAMA"
 CONTINGENCY_KIND = "CONTINGENCY"
+DIGEST_KIND = "DIGEST"
 
 # Emoji that leads each alert, by trend.
 TREND_EMOJI = {
@@ -30,6 +31,7 @@ TREND_EMOJI = {
     "CLEARED": "✅",
 }
 CONTINGENCY_EMOJI = "🚨"
+DIGEST_EMOJI = "📋"
 
 
 def alert_id(run_id, kind, conjunto):
@@ -49,6 +51,26 @@ def _shown(col):
     return markdown_escape(F.coalesce(col, F.lit("?")))
 
 
+def _breakdown_line():
+    return F.format_string(
+        "- %s / %s: %d open, CI %d",
+        _shown(F.col("regional")),
+        _shown(F.col("abrangencia")),
+        F.col("n_open"),
+        F.col("ci_total"),
+    )
+
+
+def _breakdown_lines():
+    """Aggregate: the breakdown lines of a group, in order of regional and scope."""
+    line = F.struct(
+        F.coalesce(F.col("regional"), F.lit("?")).alias("r"),
+        F.coalesce(F.col("abrangencia"), F.lit("?")).alias("a"),
+        _breakdown_line().alias("text"),
+    )
+    return F.array_join(F.transform(F.array_sort(F.collect_list(line)), lambda x: x["text"]), "\n")
+
+
 def format_alerts(
     delta: DataFrame,
     breakdown: DataFrame,
@@ -65,31 +87,8 @@ def format_alerts(
         run_id = run_id_of(as_of)
     if only_changed:
         delta = delta.filter(F.col("trend") != "SAME")
-    line = F.format_string(
-        "- %s / %s: %d open, CI %d",
-        _shown(F.col("regional")),
-        _shown(F.col("abrangencia")),
-        F.col("n_open"),
-        F.col("ci_total"),
-    )
     keys = ["run_id", "conjunto"] if per_run else ["conjunto"]
-    lines = breakdown.groupBy(*keys).agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(
-                    F.collect_list(
-                        F.struct(
-                            F.coalesce(F.col("regional"), F.lit("?")).alias("r"),
-                            F.coalesce(F.col("abrangencia"), F.lit("?")).alias("a"),
-                            line.alias("text"),
-                        )
-                    )
-                ),
-                lambda x: x["text"],
-            ),
-            "\n",
-        ).alias("lines")
-    )
+    lines = breakdown.groupBy(*keys).agg(_breakdown_lines().alias("lines"))
     header = F.format_string(
         "%s *%s* %s: %d open (%+d), CI %d",
         _emoji(F.col("trend")),
@@ -111,6 +110,53 @@ def format_alerts(
     )
 
 
+def format_digests(runs: DataFrame, deltas: DataFrame, breakdowns: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One message per run that sums up all of its alerts.
+
+    The first line holds the totals, then comes one line per trend with its
+    sets, then the breakdown by regional and scope over all sets.  A run whose
+    source was unavailable repeats its contingency alert.  All frames carry
+    run_id."""
+    figures = "%d open (%+d), CI %d"
+    sets = F.array_join(F.transform(F.array_sort(F.collect_list("conjunto")), markdown_escape), ", ")
+    per_trend = deltas.groupBy("run_id", "trend").agg(
+        *[F.sum(c).alias(c) for c in ("n_open", "delta", "ci_total")], F.count(F.lit(1)).alias("n"), sets.alias("sets")
+    )
+    order = F.array_position(F.array(*[F.lit(t) for t in TREND_EMOJI]), F.col("trend"))
+    line = F.format_string(f"%s *%s* {figures}: %s", _emoji(F.col("trend")), "trend", "n_open", "delta", "ci_total", "sets")
+    trends = per_trend.groupBy("run_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_open", "delta", "ci_total")],
+        F.array_join(
+            F.transform(F.array_sort(F.collect_list(F.struct(order.alias("at"), line.alias("text")))), lambda x: x["text"]), "\n"
+        ).alias("trend_lines"),
+    )
+    lines = (
+        breakdowns.groupBy("run_id", "regional", "abrangencia")
+        .agg(F.sum("n_open").alias("n_open"), F.sum("ci_total").alias("ci_total"))
+        .groupBy("run_id")
+        .agg(_breakdown_lines().alias("lines"))
+    )
+    failed = alerts.filter(F.col("kind") == CONTINGENCY_KIND).select("run_id", F.col("message").alias("contingency"))
+    totals = [F.coalesce(F.col(c), F.lit(0)) for c in ("n", "n_open", "delta", "ci_total")]
+    header = F.format_string(
+        f"{DIGEST_EMOJI} *{DIGEST_KIND}* %s: %d alerts, {figures}", F.date_format("as_of", "yyyy-MM-dd HH:mm:ss"), *totals
+    )
+    kind = F.lit(DIGEST_KIND)
+    return (
+        runs.select("run_id", "as_of")
+        .join(trends, "run_id", "left")
+        .join(lines, "run_id", "left")
+        .join(failed, "run_id", "left")
+        .select(
+            alert_id(F.col("run_id"), kind, F.lit(None).cast("string")).alias("alert_id"),
+            "run_id",
+            kind.alias("kind"),
+            F.lit(None).cast("string").alias("conjunto"),
+            F.coalesce("contingency", F.concat_ws("\n", header, "trend_lines", "lines")).alias("message"),
+        )
+    )
+
+
 def contingency_message(as_of: dt.datetime | str) -> str:
     when = as_instant(as_of).strftime("%Y-%m-%d %H:%M:%S")
     return f"{CONTINGENCY_EMOJI} *{CONTINGENCY_KIND}* source unavailable at {when}"

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridwatch.functions import close_text, parse_wall_time, set_name
+from gridwatch.operators.feed import distinct_changes
 
 # Reasons, in the order they are checked.
 NO_ID = "NO_ID"
@@ -27,6 +28,9 @@ NO_OPEN_TIME = "NO_OPEN_TIME"
 BAD_CLOSE_TIME = "BAD_CLOSE_TIME"
 DUP_ID = "DUP_ID"
 
+# Tasks that share the rows of one repeated id.
+SALTS = 16
+
 _ROW = [
     "occurrence_id",
     "conjunto",
@@ -111,12 +115,78 @@ def rejected_occurrences(raw: DataFrame) -> DataFrame:
 
 
 def rejected_from_rows(rows: DataFrame) -> DataFrame:
-    """rejected_occurrences over the output of normalised_rows."""
+    """rejected_occurrences over the output of normalised_rows.
+
+    One id can stand on a large share of the rows, so rows are joined with the
+    repeated ids by (id, salt): the id's rows go to SALTS tasks."""
     failed = rows.filter(F.col("reason").isNotNull()).select(*_ROW, "reason")
-    repeated_ids = _id_counts(rows).filter(F.col("n_rows") > 1).select("occurrence_id")
+    usable = rows.filter(F.col("reason").isNull())
+    repeated_ids = (
+        usable.groupBy("occurrence_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .filter(F.col("n_rows") > 1)
+        .select("occurrence_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    )
     duplicates = (
-        rows.filter(F.col("reason").isNull())
-        .join(repeated_ids, "occurrence_id", "left_semi")
+        usable.withColumn("salt", F.pmod(F.hash(*_ROW), F.lit(SALTS)))
+        .join(repeated_ids, ["occurrence_id", "salt"], "left_semi")
         .select(*_ROW, F.lit(DUP_ID).alias("reason"))
     )
     return failed.unionByName(duplicates)
+
+
+def recover_rejected(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rejected rows repaired from the change feed, in the columns of the clean
+    rows, with the sorted names of the replaced columns in `repaired`.
+
+    A row can be repaired when its id stands on no other row and the feed has
+    exactly one opening and at most one closing for it.  A missing set takes
+    the only name on its changes, a missing opening time that of the opening,
+    and a close time that can't be read or lies before the opening that of the
+    closing, or null without one.  Rows that still fail a check are left out."""
+    rows = normalised_rows(raw).filter(F.col("occurrence_id").isNotNull())
+    columns = [c for c in rows.columns if c != "occurrence_id"]
+    alone = (
+        rows.groupBy("occurrence_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min(F.struct(*columns)).alias("row"))
+        .filter((F.col("n_rows") == 1) & F.col("row.reason").isNotNull())
+        .select("occurrence_id", "row.*")
+    )
+    opening, closing = F.col("sign") == 1, F.col("sign") == -1
+    known = (
+        distinct_changes(changes)
+        .groupBy("occurrence_id")
+        .agg(
+            F.count_if(opening).alias("n_open"),
+            F.count_if(closing).alias("n_close"),
+            F.max(F.when(opening, F.col("event_ts"))).alias("opened"),
+            F.max(F.when(closing, F.col("event_ts"))).alias("closed"),
+            F.min("conjunto").alias("name"),
+            F.max("conjunto").alias("last_name"),
+        )
+        .filter((F.col("n_open") == 1) & (F.col("n_close") <= 1))
+    )
+    only_name = F.when(F.col("name") == F.col("last_name"), F.col("name"))
+    both = alone.join(known, "occurrence_id").withColumn("start", F.coalesce("opened_at", "opened"))
+    bad_close = F.col("closed_at_text").isNotNull() & (F.col("closed_at").isNull() | (F.col("closed_at") < F.col("start")))
+    replaced = F.array(
+        F.when(bad_close, F.lit("closed_at")),
+        F.when(F.col("conjunto").isNull(), F.lit("conjunto")),
+        F.when(F.col("opened_at").isNull(), F.lit("opened_at")),
+    )
+    repaired = both.select(
+        "occurrence_id",
+        F.coalesce("conjunto", only_name).alias("conjunto"),
+        "regional",
+        "abrangencia",
+        "ci",
+        F.col("start").alias("opened_at"),
+        F.when(bad_close, F.col("closed")).otherwise(F.col("closed_at")).alias("closed_at"),
+        "sla_minutes",
+        F.array_compact(replaced).alias("repaired"),
+    )
+    return repaired.filter(
+        F.col("conjunto").isNotNull()
+        & F.col("opened_at").isNotNull()
+        & (F.col("closed_at").isNull() | (F.col("closed_at") >= F.col("opened_at")))
+    )

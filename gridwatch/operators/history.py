@@ -145,48 +145,57 @@ def concurrent_peak(crit_occ: DataFrame) -> DataFrame:
 
 def outage_episodes(crit_occ: DataFrame) -> DataFrame:
     """Merge each set's occurrences whose spans [opened_at, closed_at] overlap
-    or touch, transitively, into episodes."""
-    occ = crit_occ.select(
-        "conjunto",
-        "occurrence_id",
-        "opened_at",
-        "closed_at",
-        "ci",
-        F.coalesce(F.col("closed_at"), _open_end()).alias("end"),
+    or touch, transitively, into episodes.
+
+    Occurrences that open at the same instant touch, so they are aggregated to
+    one row per set and instant first; a storm hour of a busy set then costs
+    its windows at most one row per instant."""
+    ci = F.coalesce(F.col("ci"), F.lit(0))
+    opened = crit_occ.groupBy("conjunto", "opened_at").agg(
+        F.max(F.coalesce(F.col("closed_at"), _open_end())).alias("end"),
+        F.max("closed_at").alias("closed_at"),
+        F.count_if(F.col("closed_at").isNull()).alias("n_unclosed"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(ci).alias("ci_total"),
+        F.max(ci).alias("ci_peak"),
     )
-    order = ["occurrence_id"]
-    # Latest end among the occurrences before this one in opening order.
-    reach = running(occ, ["conjunto"], "opened_at", "end", "reach", how="max", tiebreak=order, inclusive=False)
+    # Latest end among the occurrences that opened before this instant.
+    reach = running(opened, ["conjunto"], "opened_at", "end", "reach", how="max", inclusive=False)
     starts = reach.withColumn(
         "start_mark",
         F.when(F.col("reach").isNull() | (F.col("opened_at") > F.col("reach")), F.col("opened_at")),
     )
     # Each occurrence belongs to the latest episode start at or before it.
-    member = running(starts, ["conjunto"], "opened_at", "start_mark", "episode_start", how="max", tiebreak=order)
+    member = running(starts, ["conjunto"], "opened_at", "start_mark", "episode_start", how="max")
     return member.groupBy("conjunto", "episode_start").agg(
-        F.when(F.count_if(F.col("closed_at").isNull()) > 0, F.lit(None)).otherwise(F.max("closed_at")).alias(
-            "episode_end"
-        ),
-        F.count(F.lit(1)).alias("n_occurrences"),
-        F.sum(F.coalesce(F.col("ci"), F.lit(0))).alias("ci_total"),
-        F.coalesce(F.max("ci"), F.lit(0)).cast("bigint").alias("ci_peak"),
-    ).select("conjunto", "episode_start", "episode_end", "n_occurrences", "ci_total", "ci_peak")
+        F.when(F.sum("n_unclosed") == 0, F.max("closed_at")).alias("episode_end"),
+        F.sum("n").alias("n_occurrences"),
+        F.sum("ci_total").alias("ci_total"),
+        F.max("ci_peak").cast("bigint").alias("ci_peak"),
+    )
 
 
 def repeat_offenders(crit_occ: DataFrame, threshold: int = 20, days: int = 7) -> DataFrame:
     """Sets with at least `threshold` openings within some `days`-day window
     (t - days, t] ending at one of their openings.
 
-    Openings are cut into `days`-long periods per set.  Each opening also
-    gets a shadow copy in the following period, so a range window over
-    (set, period) sees every opening of the preceding `days` days: the
-    window holds at most two periods of one set, never the whole set."""
+    Openings are counted per set and instant, and the instants cut into
+    `days`-long periods.  Each instant also gets a shadow copy in the following
+    period, so a range window over (set, period) sees every opening of the
+    preceding `days` days: the window holds the distinct instants of at most
+    two periods of one set, never the set's rows."""
     span = days * 86_400_000_000
     t_us = epoch_micros(F.col("opened_at"))
-    own = crit_occ.select("conjunto", t_us.alias("t"), F.floor(t_us / span).alias("period"), F.lit(True).alias("own"))
-    shadow = own.select("conjunto", "t", (F.col("period") + 1).alias("period"), F.lit(False).alias("own"))
+    opened = crit_occ.groupBy("conjunto", t_us.alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    period = F.floor(F.col("t") / span)
+    copies = F.array(
+        F.struct(period.alias("period"), F.lit(True).alias("own")),
+        F.struct((period + 1).alias("period"), F.lit(False).alias("own")),
+    )
     window = Window.partitionBy("conjunto", "period").orderBy("t").rangeBetween(-(span - 1), 0)
-    counted = own.unionByName(shadow).withColumn("in_window", F.count(F.lit(1)).over(window)).filter("own")
+    counted = (
+        opened.select("conjunto", "t", "n", F.inline(copies)).withColumn("in_window", F.sum("n").over(window)).filter("own")
+    )
     return (
         counted.groupBy("conjunto")
         .agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridwatch.functions import instant_lit, whole_minutes
@@ -89,3 +89,50 @@ def stale_open_occurrences(
             F.coalesce(F.col("is_critical"), F.lit(False)).alias("is_critical"),
         )
     )
+
+
+def breach_risk(clean: DataFrame, critical: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """How likely each open critical occurrence within its SLA limit is to miss
+    it: of the occurrences of the same scope closed by as_of that took at least
+    as long as this one has so far, the share that took longer than its limit.
+
+    Durations are counted per scope and whole minute.  The minutes that open
+    occurrences ask about join them as rows of count 0, so one running total
+    from the longest duration down answers all of them."""
+    at_risk = open_critical(clean, critical, as_of).filter(F.col("sla_status") == WITHIN)
+    past = clean.filter(F.col("closed_at") <= instant_lit(as_of)).select(
+        "abrangencia", whole_minutes(F.col("opened_at"), F.col("closed_at")).alias("minutes"), F.lit(1).alias("n")
+    )
+    asked = at_risk.select(
+        "abrangencia", F.explode(F.array(F.col("service_minutes"), F.col("sla_minutes") + 1)).alias("minutes"), F.lit(0).alias("n")
+    )
+    per_minute = past.unionByName(asked).groupBy("abrangencia", "minutes").agg(F.sum("n").alias("n"))
+    longest_first = Window.partitionBy("abrangencia").orderBy(F.col("minutes").desc())
+    lasted = per_minute.select(
+        F.col("abrangencia").alias("scope"),
+        "minutes",
+        F.sum("n").over(longest_first.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+    )
+
+    def at_least(minutes, name):
+        found = lasted.select("scope", F.col("minutes").alias(f"{name}_minutes"), F.col("n").alias(name))
+        return found, F.col("abrangencia").eqNullSafe(F.col("scope")) & (minutes == F.col(f"{name}_minutes"))
+
+    similar, same_time = at_least(F.col("service_minutes"), "n_similar")
+    longer, past_limit = at_least(F.col("sla_minutes") + 1, "n_longer")
+    return (
+        at_risk.join(similar, same_time)
+        .drop("scope")
+        .join(longer, past_limit)
+        .select(
+            "occurrence_id",
+            "conjunto",
+            "regional",
+            "abrangencia",
+            "ci",
+            "service_minutes",
+            "sla_remaining",
+            "n_similar",
+            F.when(F.col("n_similar") > 0, F.col("n_longer") / F.col("n_similar")).alias("breach_risk"),
+        )
+    )

@@ -121,7 +121,8 @@ def run_cycle(
         previous = store.previous_panorama(spark, root, as_of)
         store.write_delta(panorama_delta(previous, current, critical), root, run_id)
         delta = store.read_delta(spark, root, run_id)
-        alerts = format_alerts(delta, breakdown_of(open_occ), run_id=run_id)
+        store.write_breakdown(breakdown_of(open_occ), root, run_id)
+        alerts = format_alerts(delta, store.read_breakdown(spark, root, run_id), run_id=run_id)
         n_alerts = write_counted(
             alerts.select(*schemas.ALERTS.fieldNames()).drop("run_id"), store.run_dir(root, store.OUTBOX, run_id)
         )

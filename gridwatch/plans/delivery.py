@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 import gridwatch
 from gridwatch import schemas
+from gridwatch.operators.alerts import format_digests
 from gridwatch.plans import store
 from gridwatch.session import ship_by_value
 
@@ -80,3 +81,12 @@ def delivery_status_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("ok") == 0).alias("n_failed"),
         F.count_if(F.col("n").isNull()).alias("n_pending"),
     )
+
+
+def alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One message per committed run that sums up its alerts, for channels
+    with rate limits.  The outbox stays as it is."""
+    runs = store.read_runs(spark, root)
+    deltas = store.read_table(spark, root, store.DELTA, store.with_run_id(schemas.DELTA))
+    breakdowns = store.read_table(spark, root, store.BREAKDOWN, store.with_run_id(schemas.BREAKDOWN))
+    return format_digests(runs, deltas, breakdowns, store.read_outbox(spark, root))

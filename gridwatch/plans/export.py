@@ -36,18 +36,15 @@ def export_critical_occurrences(
     critical: DataFrame,
     as_of: dt.datetime | str,
     path: str,
-    writers_per_day: int = 8,
 ) -> DataFrame:
     """Write the export partitioned by opened_day, replacing only the
     partitions written (dynamic partition overwrite), and return the table.
 
-    Rows are spread over `writers_per_day` tasks per day by a hash of the
-    occurrence id, so a storm day is written by several tasks and each day
-    gets at most that many files."""
+    Spark gathers each day's rows and splits a day that outgrows the advisory
+    partition size, so a storm day is written by as many tasks as it needs."""
     rows = critical_export(clean, critical, as_of)
-    spread = F.pmod(F.xxhash64("occurrence_id"), F.lit(writers_per_day))
     (
-        rows.repartition("opened_day", spread)
+        rows.hint("rebalance", F.col("opened_day"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("opened_day")

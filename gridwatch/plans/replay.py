@@ -177,7 +177,9 @@ def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extr
     breakdown = rows.groupBy("run_id", "conjunto", "regional", "abrangencia").agg(
         F.count(F.lit(1)).alias("n_open"), F.sum(ci).alias("ci_total")
     )
-    _write_runs(format_alerts(stored_delta, breakdown), work, store.OUTBOX, schemas.ALERTS)
+    _write_runs(breakdown, work, store.BREAKDOWN, schemas.BREAKDOWN)
+    stored_breakdown = store.read_table(spark, work, store.BREAKDOWN, store.with_run_id(schemas.BREAKDOWN))
+    _write_runs(format_alerts(stored_delta, stored_breakdown), work, store.OUTBOX, schemas.ALERTS)
 
     outbox = store.read_outbox(spark, work)
     n_alerts = {r["run_id"]: r["n"] for r in outbox.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -187,6 +189,7 @@ def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extr
     for run_id, as_of in zip(run_ids, instants):
         store.write_panorama(store.read_panorama(spark, work, run_id), root, run_id)
         store.write_delta(store.read_delta(spark, work, run_id), root, run_id)
+        store.write_breakdown(store.read_breakdown(spark, work, run_id), root, run_id)
         store.write_alerts(store.read_outbox(spark, work, run_id), root, run_id)
         store.record_run(
             spark,

@@ -263,6 +263,55 @@ issues AS (
 )
 SELECT occurrence_id, issues FROM issues WHERE len(issues) > 0"""
 
+RESTATE_PANORAMAS_SQL = with_ctes(CRITICAL_CTE) + f""",
+feed AS (
+  SELECT DISTINCT change_id, {set_name('conjunto')} AS conjunto, sign, coalesce(ci, 0) AS ci, event_ts, ingested_at
+  FROM occurrence_changes
+),
+placed AS (
+  SELECT t AS as_of, f.conjunto, f.sign, f.sign * f.ci AS ci, f.ingested_at <= t AS known
+  FROM range({ts('2024-01-01 00:00:00')}, {ts('2024-07-01 00:00:01')}, INTERVAL 1 HOUR) ticks(t)
+  JOIN feed f ON f.event_ts <= t
+  WHERE f.conjunto IN (SELECT conjunto FROM critical)
+)
+SELECT as_of, conjunto, coalesce(sum(sign) FILTER (known), 0)::BIGINT AS known_open, sum(sign)::BIGINT AS actual_open,
+       coalesce(sum(ci) FILTER (known), 0)::BIGINT AS known_ci, sum(ci)::BIGINT AS actual_ci
+FROM placed GROUP BY as_of, conjunto HAVING known_open <> actual_open OR known_ci <> actual_ci"""
+
+RECOVER_REJECTED_SQL = with_ctes(CLEAN_CTE) + f""",
+alone AS (
+  SELECT * FROM checked
+  WHERE reason IS NOT NULL AND occurrence_id IN (SELECT occurrence_id FROM norm GROUP BY occurrence_id HAVING count(*) = 1)
+),
+feed AS (
+  SELECT DISTINCT change_id, occurrence_id, {set_name('conjunto')} AS name, sign, event_ts FROM occurrence_changes
+),
+known AS (
+  SELECT occurrence_id, max(event_ts) FILTER (sign = 1) AS opened, max(event_ts) FILTER (sign = -1) AS closed,
+         CASE WHEN count(DISTINCT name) = 1 THEN max(name) END AS name
+  FROM feed GROUP BY occurrence_id HAVING count_if(sign = 1) = 1 AND count_if(sign = -1) <= 1
+),
+fixed AS (
+  SELECT a.*, k.closed, coalesce(a.conjunto, k.name) AS new_set, coalesce(a.opened_at, k.opened) AS new_open,
+         a.closed_at_text IS NOT NULL AND (a.closed_at IS NULL OR a.closed_at < coalesce(a.opened_at, k.opened)) AS bad_close
+  FROM alone a JOIN known k ON a.occurrence_id = k.occurrence_id
+)
+SELECT occurrence_id, new_set AS conjunto, regional, abrangencia, ci, new_open AS opened_at,
+       (CASE WHEN bad_close THEN closed ELSE closed_at END)::TIMESTAMP AS new_close, sla_minutes,
+       list_filter([CASE WHEN bad_close THEN 'closed_at' END, CASE WHEN conjunto IS NULL THEN 'conjunto' END,
+                    CASE WHEN opened_at IS NULL THEN 'opened_at' END], lambda x: x IS NOT NULL) AS repaired
+FROM fixed WHERE new_set IS NOT NULL AND new_open IS NOT NULL AND (new_close IS NULL OR new_close >= new_open)"""
+
+BREACH_RISK_SQL = with_ctes(*_BASE, open_critical_cte(AT)) + f""",
+past AS (
+  SELECT abrangencia, {minutes('opened_at', 'closed_at')} AS took FROM clean WHERE closed_at <= {ts(AT)}
+)
+SELECT o.occurrence_id, o.conjunto, o.regional, o.abrangencia, o.ci, o.service_minutes, o.sla_remaining,
+       count(p.took)::BIGINT AS n_similar,
+       CASE WHEN count(p.took) > 0 THEN count_if(p.took > o.sla_minutes) / count(p.took) END AS breach_risk
+FROM open_crit o LEFT JOIN past p ON o.abrangencia IS NOT DISTINCT FROM p.abrangencia AND p.took >= o.service_minutes
+WHERE o.sla_remaining >= 0 GROUP BY o.occurrence_id, o.conjunto, o.regional, o.abrangencia, o.ci, o.service_minutes, o.sla_remaining, o.sla_minutes"""
+
 # Cycles and state: a committed run's alerts are those of format_alerts for
 # the delta with the previous good run.
 

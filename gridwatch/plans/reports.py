@@ -263,6 +263,23 @@ def reconcile_feed(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reconcile_feed(clean(spark, folder), changes(spark, folder))
 
 
+def restate_panoramas(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours at which late changes left a critical set's figures wrong at the time."""
+    return feed.restate_panoramas(
+        changes(spark, folder), critical(spark, folder), "2024-01-01 00:00:00", CUT_OFF, dt.timedelta(hours=1)
+    )
+
+
+def recover_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected occurrences that the change feed can repair."""
+    return cleaning.recover_rejected(occurrences(spark, folder), changes(spark, folder))
+
+
+def breach_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each open critical occurrence is to miss its SLA limit."""
+    return status.breach_risk(clean(spark, folder), critical(spark, folder), AS_OF)
+
+
 def ingest_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """The occurrence files checked against the declared schema and staged
     as one unchanging copy; returns the staged rows."""

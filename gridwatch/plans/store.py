@@ -8,6 +8,7 @@ Parquet tables under one root:
     root/outbox      the run's alerts
     root/panorama    the run's panorama
     root/delta       the run's per-set change against the previous good run
+    root/breakdown   the run's open occurrences by set, regional and scope
     root/runs        one run record per committed run
     root/receipts    delivery receipts, one `call_id=` partition per delivery call
 
@@ -34,6 +35,7 @@ OUTBOX = "outbox"
 PANORAMA = "panorama"
 RUNS = "runs"
 DELTA = "delta"
+BREAKDOWN = "breakdown"
 RECEIPTS = "receipts"
 
 OK = "OK"
@@ -110,6 +112,14 @@ def read_delta(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return read_run_table(spark, root, DELTA, schemas.DELTA, run_id)
 
 
+def write_breakdown(breakdown: DataFrame, root: str, run_id: str) -> None:
+    write_run_table(breakdown.select(*schemas.BREAKDOWN.fieldNames()), root, BREAKDOWN, run_id)
+
+
+def read_breakdown(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    return read_run_table(spark, root, BREAKDOWN, schemas.BREAKDOWN, run_id)
+
+
 # Outbox --------------------------------------------------------------------
 
 

@@ -35,6 +35,11 @@ CASES = {
     "restore_time_by_set": reports.restore_time_by_set,
     "derive_change_feed": reports.derive_change_feed,
     "reconcile_feed": reports.reconcile_feed,
+    "restate_panoramas": reports.restate_panoramas,
+    "recover_rejected": reports.recover_rejected,
+    "breach_risk": reports.breach_risk,
+    "export_critical_occurrences": reports.export_critical_occurrences,
+    "stream_set_sessions": reports.stream_set_sessions,
     "regional_open_timeline": reports.regional_open_timeline,
 }
 
