@@ -109,7 +109,7 @@ class PieceEncoder(Encoder):
 
     def __init__(self, path: str):
         self._pieces = Pieces(path)
-        self._known, self._bounds, self._ids = {}, np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.uint32)
+        self._forget()
 
     def _split(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         space = data == 0x20
@@ -118,12 +118,13 @@ class PieceEncoder(Encoder):
         starts = np.flatnonzero(cut)
         return starts, np.append(starts[1:], len(data))
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        marked = [x.replace(" ", MARK) for x in texts]
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        raw = data.tobytes()
+        marked = [raw[a:b].decode().replace(" ", MARK) for a, b in zip(starts.tolist(), ends.tolist())]
         order = sorted(range(len(marked)), key=marked.__getitem__)
-        found = segment([marked[i] for i in order], self._pieces)
-        for i in order:
-            self._known[hashes[i]] = len(self._known)
+        found: list[list[int]] = [[]] * len(marked)
+        for i, ids in zip(order, segment([marked[i] for i in order], self._pieces)):
+            found[i] = ids
         self._bounds = np.append(self._bounds, np.cumsum([len(x) for x in found]) + self._bounds[-1])
         self._ids = np.append(self._ids, np.fromiter((i for x in found for i in x), dtype=np.uint32))
 

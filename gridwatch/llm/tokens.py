@@ -50,36 +50,61 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         # A special token between words keeps them apart, so that one call can encode many.
-        self._joiner = Tokenizer.from_file(path)
-        special = [(i, x.content) for i, x in self._joiner.get_added_tokens_decoder().items() if x.special and not (x.lstrip or x.rstrip)]
+        special = [(i, x.content) for i, x in self._tokenizer.get_added_tokens_decoder().items() if x.special and not (x.lstrip or x.rstrip)]
         self._mark, self._between = special[0] if special else (-1, "")
         self._specials = tuple(x for _, x in special)
-        self._known: dict[int, int] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = np.zeros(0, dtype=np.uint64)  # hashes of the words seen so far, ascending
+        self._codes = np.zeros(0, dtype=np.int64)  # the place of each in _bounds
         self._bounds = np.zeros(1, dtype=np.int64)
         self._ids = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        """Encode these words and remember their ids."""
+    def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode these words of ``data`` and append their ids."""
+        mark = np.frombuffer(self._between.encode(), dtype=np.uint8)
+        source = np.concatenate((data, mark))
         found, sizes = [], []
-        for at in range(0, len(texts), _TOGETHER):
-            some = texts[at : at + _TOGETHER]
-            joined = self._between.join(some)
-            if self._specials and sum(map(joined.count, self._specials)) == len(some) - 1:
-                ids = np.array(self._joiner.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        for at in range(0, len(starts), _TOGETHER):
+            low, high = starts[at : at + _TOGETHER], ends[at : at + _TOGETHER]
+            # Each word and then the mark, but for the last.
+            lows, highs = np.full(2 * len(low) - 1, len(data)), np.full(2 * len(low) - 1, len(source))
+            lows[::2], highs[::2] = low, high
+            joined = source[gather(lows, highs)].tobytes().decode()
+            apart = bool(self._specials) and sum(map(joined.count, self._specials)) == len(low) - 1
+            # Without marks, the strings of special tokens are ordinary text.
+            self._tokenizer.encode_special_tokens = not apart
+            if apart:
+                ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
                 marks = np.flatnonzero(ids == self._mark)
                 found.append(np.delete(ids, marks))
                 sizes.append(np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1)
             else:
+                some = [data[a:b].tobytes().decode() for a, b in zip(low.tolist(), high.tolist())]
                 each = [x.ids for x in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
                 found.append(np.array([i for x in each for i in x], dtype=np.uint32))
                 sizes.append(np.array([len(x) for x in each]))
-        for h in hashes:
-            self._known[h] = len(self._known)
         self._bounds = np.append(self._bounds, np.cumsum(np.concatenate(sizes)) + self._bounds[-1])
         self._ids = np.concatenate((self._ids, *found))
 
+    def _code(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The place in _bounds of each of these words; encodes those that are new."""
+        distinct, at, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        place = np.searchsorted(self._known, distinct)
+        fresh = np.ones(len(distinct), dtype=bool)
+        inside = place < len(self._known)
+        fresh[inside] = self._known[place[inside]] != distinct[inside]
+        codes = np.empty(len(distinct), dtype=np.int64)
+        codes[~fresh] = self._codes[place[~fresh]]
+        if fresh.any():
+            codes[fresh] = np.arange(fresh.sum()) + len(self._known)
+            self._learn(data, starts[at[fresh]], ends[at[fresh]])
+            self._known = np.insert(self._known, place[fresh], distinct[fresh])
+            self._codes = np.insert(self._codes, place[fresh], codes[fresh])
+        return codes[which]
+
     def _split(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return _units(offsets, data)
 
@@ -90,15 +115,7 @@ class Encoder:
             rows = len(offsets) - 1
             if len(data):
                 starts, ends = self._split(offsets, data)
-                distinct, at, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-                codes = [self._known.get(h, -1) for h in distinct.tolist()]
-                fresh = [i for i, c in enumerate(codes) if c < 0]
-                if fresh:
-                    raw = data.tobytes()
-                    new = at[fresh]
-                    self._learn(distinct[fresh].tolist(), [raw[a:b].decode() for a, b in zip(starts[new], ends[new])])
-                    codes = [self._known[h] for h in distinct.tolist()]
-                code = np.array(codes)[which]
+                code = self._code(data, starts, ends)
                 low, high = self._bounds[code], self._bounds[code + 1]
                 counts = np.append(0, np.cumsum(high - low))[np.searchsorted(starts, offsets)]
                 ids = self._ids[gather(low, high)]
