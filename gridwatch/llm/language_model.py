@@ -1,37 +1,47 @@
-"""Scoring texts with a log-bilinear language model trained on the corpus.
-
-The model predicts a word's class from the two words before it: a frequent
-word is a class of its own, all others share one. The score of class w after
-u, v is A[u]·T[w] + B[v]·T[w] + b[w]. Its normaliser over all classes is, for
-every context at once, the matrix product exp(A·T + b) exp(B·T)', so each
-token's log-probability is exact and costs a few lookups. Within the shared
-class a word has its share of the class's counts.
+"""Scoring texts with a log-bilinear model trained on the corpus.
+
+A word's probability is that of its class after the two words before it,
+times its own within the class. A frequent word is a class of its own; the
+others are dealt by their hash to classes whose number grows with the square
+root of the distinct words. The score of class w after u, v is
+A[u]·T[w] + B[v]·T[w] + b[w]. Its normaliser over all classes is, for every
+context at once, the matrix product exp(A·T + b) exp(B·T)', so each class's
+log-probability is exact and costs a few lookups. Within a class every word
+has a vector and a bias of its own, scored against the same A[u] + B[v] and
+normalised over the class. One task holds the words of one class at a time,
+never those of the whole corpus. As context, a word stands for its class.
 
 Noise-contrastive estimation trains the parameters in numpy on every training
-document: each partition makes one pass from the same start, and the results
-are averaged by their tokens.
+document. For the classes, each partition makes one pass from the same start,
+and the results are averaged by their tokens. Words are trained class by class
+on all places where the class occurs, starting from their counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.llm.batches import byte_slices, lower, word_hashes, words
+from gridwatch.llm.batches import byte_slices, lower, mix, word_hashes, words
 from gridwatch.llm.grouping import runs
 from gridwatch.llm.storage import Scratch
 
-CLASSES = 2048
-# Words whose counts every task holds; 16 bytes each.
-LISTED = 1 << 17
+# Frequent words that are classes of their own.
+OWN = 2046
 SIZE = 32
 BATCH = 4096
+# A class has far fewer tokens than a partition, so its words learn in smaller steps.
+WORD_BATCH = 256
 NOISE = 128
 RATE = 0.05
+# Words learn against contexts that stay as they are, which allows longer steps.
+WORD_RATE = 0.2
 SLICES = 16
 END = 0x656E64  # stands for the end of a text among the word hashes
 
@@ -59,32 +69,46 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Lexicon:
-    """The most frequent words, sorted by hash, with their counts and classes (0: the shared one)."""
-
-    def __init__(self, words_: np.ndarray, counts: np.ndarray, classes: int):
-        by_count = np.lexsort((words_, -counts))
-        number = np.zeros(len(words_), dtype=np.int64)
-        own = by_count[words_[by_count] != END][: classes - 2]
-        number[own] = np.arange(2, len(own) + 2)
-        number[words_ == END] = 1
+    """Classes of words: 0 is the end, then come the given frequent words, then ``shared`` classes dealt by hash."""
+
+    def __init__(self, words_: np.ndarray, counts: np.ndarray, shared: int):
         order = np.argsort(words_)
-        self.words, self.counts, self.number = words_[order], counts[order], number[order]
+        self.words, self.counts, self.shared = words_[order], counts[order], shared
+        own = self.words != END
+        self.number = np.where(own, np.cumsum(own), 0)
+        self.first = int(own.sum()) + 1
+        self.classes = self.first + shared
+
+    def dealt(self, tokens: np.ndarray) -> np.ndarray:
+        """The classes of words that have none of their own."""
+        return self.first + (mix(tokens.view(np.uint64)) % np.uint64(self.shared)).astype(np.int64)
 
     def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(class, count) of each token; count -1 where the word isn't listed."""
-        distinct, which = np.unique(tokens, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-        known = self.words[at] == distinct if len(self.words) else np.zeros(len(distinct), dtype=bool)
-        return np.where(known, self.number[at], 0)[which], np.where(known, self.counts[at], -1)[which]
+        """(class, count) of each token; count -1 where the word shares its class."""
+        if not len(self.words):
+            return np.where(tokens == END, 0, self.dealt(tokens)), np.where(tokens == END, 0, -1)
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        known = self.words[at] == tokens
+        return np.where(known, self.number[at], self.dealt(tokens)), np.where(known, self.counts[at], -1)
+
+
+def _class_counts(lexicon: Lexicon):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number, _ = lexicon.find(batch.column("word").to_numpy())
+            sums = np.bincount(number, weights=batch.column("count").to_numpy(), minlength=lexicon.classes).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["class", "count"])
+
+    return run
 
 
 def _contexts(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The classes one and two tokens before each; an end stands before the text."""
     one, two = np.roll(number, 1), np.roll(number, 2)
     starts = bounds[:-1]
-    one[starts] = two[starts] = 1
+    one[starts] = two[starts] = 0
     second = starts[np.diff(bounds) > 1] + 1
-    two[second] = 1
+    two[second] = 0
     return one, two
 
 
@@ -98,8 +122,16 @@ def _climb(target: np.ndarray, past: np.ndarray, rows: np.ndarray, values: np.nd
     target[rows[first]] += np.float32(rate) * total / np.sqrt(past[rows[first]] + np.float32(1e-6))[:, None]
 
 
+def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, noise: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the scores of each word and of the noise drawn for all: towards the word, away from the noise."""
+    prior = np.log(len(drawn) * noise).astype(np.float32)
+    own = (context * t[word]).sum(axis=1) + bias[word, 0] - prior[word]
+    other = context @ t[drawn].T + (bias[drawn, 0] - prior[drawn])
+    return 1 / (1 + np.exp(np.clip(own, -30, 30))), -1 / (1 + np.exp(np.clip(-other, -30, 30)))
+
+
 class Model:
-    """Parameters of the log-bilinear model."""
+    """Parameters of the log-bilinear model of classes."""
 
     def __init__(self, unigram: np.ndarray, size: int = SIZE):
         random = np.random.default_rng(7)
@@ -114,11 +146,7 @@ class Model:
         a, b, t, bias = self.parts
         drawn = np.searchsorted(np.cumsum(self.noise)[:-1], random.random(NOISE))
         context = a[one] + b[two]
-        prior = np.log(NOISE * self.noise).astype(np.float32)
-        own = (context * t[word]).sum(axis=1) + bias[word, 0] - prior[word]
-        other = context @ t[drawn].T + (bias[drawn, 0] - prior[drawn])
-        up = 1 / (1 + np.exp(np.clip(own, -30, 30)))  # gradient of each score: towards the word, away from the noise
-        down = -1 / (1 + np.exp(np.clip(-other, -30, 30)))
+        up, down = _contrast(context, t, bias, self.noise, word, drawn)
         to_context = up[:, None] * t[word] + down @ t[drawn]
         to_word = np.concatenate((up[:, None] * context, down.T @ context))
         rows = np.concatenate((word, drawn))
@@ -126,13 +154,16 @@ class Model:
         for target, past, (where, values) in zip(self.parts, self._past, gradients):
             _climb(target, past, where, values, rate)
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(first, second, total): log P(w | u, v) is first[u, w] + second[v, w] - total[u, v]."""
-        a, b, t, bias = (x.astype(np.float64) for x in self.parts)
-        first, second = a @ t.T + bias[:, 0], b @ t.T
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """(first, second): the score of w after u, v is first[u, w] + second[v, w]."""
+        a, b, t, bias = self.parts
+        return a @ t.T + bias[:, 0], b @ t.T
+
+    def totals(self) -> np.ndarray:
+        """The logarithm of each context's normaliser, by u and v."""
+        first, second = self.tables()
         high, top = first.max(axis=1), second.max(axis=1)
-        total = np.log(np.exp(first - high[:, None]) @ np.exp(second - top[:, None]).T) + high[:, None] + top
-        return first.astype(np.float32), second.astype(np.float32), total.astype(np.float32)
+        return np.log(np.exp(first - high[:, None]) @ np.exp(second - top[:, None]).T) + high[:, None] + top
 
 
 def _train(lexicon: Lexicon, unigram: np.ndarray):
@@ -175,41 +206,107 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def _score(lexicon: Lexicon, model: Model):
-    """(who, doc_id, held_out, text) to what listed words give, and the other words."""
+def _score(lexicon: Lexicon, model: Model, totals: np.ndarray):
+    """(doc_id, held_out, text) to what the classes give, and the words that share one with their contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second, total = model.tables()
+        first, second = model.tables()
         for batch in batches:
             for row, bounds, tokens in _tokens(batch.column("text")):
                 number, count = lexicon.find(tokens)
                 one, two = _contexts(number, bounds)
-                score = (first[one, number] + second[two, number] - total[one, two]) / np.log(10)
-                listed, shared = count >= 0, number == 0
-                log = np.log10(np.maximum(count, 0) + 0.1)
-                sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (np.where(listed, log, 0), score, np.where(listed & shared, log, 0), shared, listed)]
-                rare = ~listed
-                before = np.append(0, np.cumsum(rare))[bounds].astype(np.int32)
+                score = (first[one, number] + second[two, number] - totals[one, two]) / np.log(10)
+                shared = count < 0
+                log = np.where(shared, 0, np.log10(np.maximum(count, 0) + 0.1))
+                sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (log, score, count > 0)]
+                before = pa.array(np.append(0, np.cumsum(shared))[bounds].astype(np.int32))
                 part = batch.slice(row, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        *(part.column(c) for c in ("who", "doc_id", "held_out")),
+                        *(part.column(c) for c in ("doc_id", "held_out")),
                         pa.array(np.diff(bounds)),
                         *(pa.array(x) for x in sums),
-                        pa.ListArray.from_arrays(before, pa.array(tokens[rare])),
+                        *(pa.ListArray.from_arrays(before, pa.array(x[shared])) for x in (tokens, one.astype(np.int32), two.astype(np.int32))),
                     ],
-                    ["who", "doc_id", "held_out", "n_tokens", "counts_log", "classes_log", "shared_log", "n_shared", "n_listed", "others"],
+                    ["doc_id", "held_out", "n_tokens", "counts_log", "classes_log", "n_own", "word", "one", "two"],
                 )
 
     return run
 
 
+def _by_class(lexicon: Lexicon):
+    """(who, held_out, word, one, two) of texts to the same lists by class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("word")).to_numpy()
+            word, one, two = (batch.column(c).flatten().to_numpy() for c in ("word", "one", "two"))
+            if not len(word):
+                continue
+            who = np.repeat(batch.column("who").to_numpy(), sizes)
+            held = np.repeat(batch.column("held_out").to_numpy(zero_copy_only=False), sizes)
+            number = lexicon.dealt(word)
+            order = np.argsort(number, kind="stable")
+            classes, starts = np.unique(number[order], return_index=True)
+            bounds = pa.array(np.append(starts, len(order)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x[order])) for x in (who, held, word, one, two)]
+            yield pa.RecordBatch.from_arrays([pa.array(classes), *lists], ["class", "who", "held_out", "word", "one", "two"])
+
+    return run
+
+
+def word_scores(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -> np.ndarray:
+    """Log-probability of each place's word (0 to n - 1) within its class, learned from the places in ``train``."""
+    share = np.bincount(word[train], minlength=n) + 0.1
+    share /= share.sum()
+    t, bias = np.zeros((n, context.shape[1]), dtype=np.float32), np.log(share).astype(np.float32)[:, None]
+    past, random, sums = [np.zeros(n, dtype=np.float32) for _ in range(2)], np.random.default_rng(13), np.cumsum(share)[:-1]
+    order = random.permutation(train)
+    for at in range(0, len(order), WORD_BATCH):
+        some = order[at : at + WORD_BATCH]
+        drawn = np.searchsorted(sums, random.random(NOISE))
+        up, down = _contrast(context[some], t, bias, share, word[some], drawn)
+        rows = np.concatenate((word[some], drawn))
+        _climb(t, past[0], rows, np.concatenate((up[:, None] * context[some], down.T @ context[some])), WORD_RATE)
+        _climb(bias, past[1], rows, np.concatenate((up, down.sum(axis=0)))[:, None], WORD_RATE)
+    out = np.empty(len(word))
+    for at in range(0, len(word), WORD_BATCH):
+        scores = context[at : at + WORD_BATCH] @ t.T + bias[:, 0]
+        own = scores[np.arange(len(scores)), word[at : at + WORD_BATCH]]
+        high = scores.max(axis=1)
+        out[at : at + WORD_BATCH] = own - high - np.log(np.exp(scores - high[:, None]).sum(axis=1))
+    return out
+
+
+def _within(model: Model):
+    """Lists by class, sorted by it, to what their words add to each text."""
+    a, b = model.parts[:2]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, "class"):
+            who, held, word, one, two = (
+                group.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("who", "held_out", "word", "one", "two")
+            )
+            train = np.flatnonzero(~held)
+            known, counts = np.unique(word[train], return_counts=True)
+            # The last number stands for a word that training never saw.
+            at = np.searchsorted(known, word)
+            at[np.append(known, 0)[at] != word] = len(known)
+            score = word_scores(a[one] + b[two], at, len(known) + 1, train) / np.log(10)
+            texts, which = np.unique(who, return_inverse=True)
+            log = np.log10(np.append(counts, 0) + 0.1)[at]
+            sums = [np.bincount(which, weights=x) for x in (log, score, at < len(known))]
+            yield pa.RecordBatch.from_arrays([pa.array(texts), *map(pa.array, sums)], ["who", "others_log", "words_log", "n_others"])
+
+    return run
+
+
 def held_out(doc_id: Column) -> Column:
     """Every tenth document by the checksum of its id; one without an id is held out too."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 10 == 0
 
 
-def score_texts(docs: DataFrame, classes: int = CLASSES, listed: int = LISTED) -> DataFrame:
+def score_texts(docs: DataFrame, own: int = OWN) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
     Tokens are the lower-cased words of a text and one end; a null text has
@@ -226,12 +323,12 @@ def score_texts(docs: DataFrame, classes: int = CLASSES, listed: int = LISTED) -
     counts = train.mapInArrow(_counts, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = scratch.keep(counts, "counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(listed).toPandas()
-    lexicon = Lexicon(top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64), classes)
-    # Counts of the classes; all words without a class of their own share the first.
-    unigram = np.zeros(max(2, lexicon.number.max(initial=0) + 1))
-    np.add.at(unigram, lexicon.number, lexicon.counts)
-    unigram[0] = tokens - unigram[1:].sum()
+    frequent = counts.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(own)
+    top = frequent.union(counts.where(F.col("word") == END)).toPandas()
+    lexicon = Lexicon(top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64), max(1, math.isqrt(distinct - len(top))))
+    sums = counts.mapInArrow(_class_counts(lexicon), "class long, count long").groupBy("class").agg(F.sum("count").alias("count")).toPandas()
+    unigram = np.zeros(lexicon.classes)
+    unigram[sums["class"].to_numpy(np.int64)] = sums["count"]
     model = Model((unigram + 1) / (unigram + 1).sum())
     parameters = (
         train.mapInArrow(_train(lexicon, model.noise), "part long, tokens long, values binary")
@@ -244,35 +341,30 @@ def score_texts(docs: DataFrame, classes: int = CLASSES, listed: int = LISTED) -
         flat = np.concatenate([np.frombuffer(x, np.float32) for _, x in found])
         cuts = np.cumsum([x.size for x in model.parts])[:-1]
         model.parts = [x.reshape(old.shape) for x, old in zip(np.split(flat, cuts), model.parts)]
-    owned = int((lexicon.number > 0).sum())
-    # What all words of the shared class weigh, with one for words never seen.
-    shared_total = max(float(unigram[0] + 0.1 * (distinct - owned + 1)), 0.1)
-    scored = scratch.keep(
-        rows.withColumn("who", F.xxhash64("doc_id", "text")).select("who", "doc_id", "held_out", "text").mapInArrow(
-            _score(lexicon, model),
-            "who long, doc_id long, held_out boolean, n_tokens long, counts_log double, classes_log double, "
-            "shared_log double, n_shared double, n_listed double, others array<long>",
-        ),
-        "scored",
+    scored = rows.mapInArrow(
+        _score(lexicon, model, model.totals()),
+        "doc_id long, held_out boolean, n_tokens long, counts_log double, classes_log double, n_own double, "
+        "word array<long>, one array<int>, two array<int>",
     )
-    others = (
-        scored.where(F.size("others") > 0).dropDuplicates(["who"]).select("who", F.explode("others").alias("word"))
-        .groupBy("who", "word").agg(F.count(F.lit(1)).alias("n"))
-        .join(counts, "word", "left")
+    scored = scratch.keep(scored.withColumn("who", F.monotonically_increasing_id()), "scored")
+    within = (
+        scored.select("who", "held_out", "word", "one", "two")
+        .mapInArrow(_by_class(lexicon), "class long, who array<long>, held_out array<boolean>, word array<long>, one array<int>, two array<int>")
+        .repartition("class")
+        .sortWithinPartitions("class", "who")
+        .mapInArrow(_within(model), "who long, others_log double, words_log double, n_others double")
         .groupBy("who")
-        .agg(
-            F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("others_log"),
-            F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_others"),
-        )
+        .agg(*(F.sum(c).alias(c) for c in ("others_log", "words_log", "n_others")))
     )
-    others_log = F.coalesce("others_log", F.lit(0.0))
+    within = scratch.keep(within, "within")
+    others_log, words_log, n_others = (F.coalesce(c, F.lit(0.0)) for c in ("others_log", "words_log", "n_others"))
     base = F.lit(float(np.log10(tokens + 0.1 * (distinct + 1))))
-    return scored.drop("others").join(others, "who", "left").select(
+    return scored.drop("word", "one", "two").join(within, "who", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_listed").cast("long") + F.coalesce("n_others", F.lit(0))).alias("n_known"),
+        (F.col("n_own") + n_others).cast("long").alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         (F.col("counts_log") + others_log - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("classes_log") + F.col("shared_log") + others_log - F.col("n_shared") * float(np.log10(shared_total))).alias("score"),
+        (F.col("classes_log") + words_log).alias("score"),
     )

@@ -4,7 +4,9 @@ import hashlib
 import itertools
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
 
 from gridwatch.llm import language_model, neardup, packing, pieces, quality, repeats, tokenfile
@@ -181,6 +183,28 @@ def test_language_model_beats_word_counts_on_held_out_text(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_language_model_tells_rare_words_apart(spark):
+    # A made-up language: one of 8 markers, then a word that only follows this marker, mostly one of its 260 frequent ones.
+    rng = random.Random(2)
+    texts, held = [], [i for i in range(3000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    for i in set(range(3000)) - set(held):
+        pairs = [(rng.randrange(8), rng.randrange(260) if rng.random() < 0.7 else rng.randrange(260, 500)) for _ in range(50)]
+        texts.append((i, " ".join(f"m{k} w{k}x{j}" for k, j in pairs)))
+    rare = [(rng.randrange(8), rng.randrange(260, 500)) for _ in range(1000)]
+    for i, step in zip(held, (0, 1)):  # the same rare words after their own marker and after another
+        texts.append((i, " ".join(f"m{(k + step) % 8} w{k}x{j}" for k, j in rare)))
+    rows = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows[held[0]] > rows[held[1]] + 0.1 * len(rare)
+
+
+def test_word_scores_of_a_class_sum_to_one():
+    random_ = np.random.default_rng(3)
+    context, word = random_.normal(size=(2000, 32)).astype(np.float32), random_.integers(0, 40, 2000)
+    context[-50:], word[-50:] = context[0], np.arange(50)
+    scores = language_model.word_scores(context, word, 50, np.arange(1950))
+    assert abs(np.exp(scores[-50:]).sum() - 1) < 1e-4
+
+
 def test_empty_tables_give_empty_results(nothing):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     assert neardup.near_duplicates(nothing).count() == 0
