@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridwatch.llm import language_model, neardup, packing, pieces, quality, repeats, tokenfile, vectors, webarchive
+from gridwatch.llm import codebook, language_model, neardup, packing, pieces, quality, repeats, tokenfile, vectors, webarchive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log-probability by word counts and by the trained model."""
     return language_model.score_texts(_table(spark, folder, "documents"))
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's short code and what is lost by it."""
+    return codebook.vector_codes(_table(spark, folder, "embeddings"))

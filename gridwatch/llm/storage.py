@@ -35,13 +35,15 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
         """Write ``df`` as a table and return a DataFrame that reads it. The
-        shuffle files of the write go as soon as it ends."""
+        shuffle files of the write go as soon as it ends. A table can be split
+        ``by`` a column, so that readers of one value skip the others' files."""
         before = self.spark.conf.get(_CLEAN, "false")
         self.spark.conf.set(_CLEAN, "true")
         try:
-            df.write.option("compression", "zstd").parquet(self.path(name))
+            writer = df.write.option("compression", "zstd")
+            (writer.partitionBy(by) if by else writer).parquet(self.path(name))
         finally:
             self.spark.conf.set(_CLEAN, before)
         self._made.add(name)
