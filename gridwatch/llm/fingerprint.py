@@ -4,8 +4,8 @@ One-permutation MinHash: every five-word shingle is hashed once and falls into
 one of ``BINS`` bins, which keeps the least hash it gets. An empty bin takes
 over the value of another one, visited in an order that is fixed for each bin
 and random otherwise, so that any filled bin is equally likely (optimal
-densification). Only the lowest bits of a value are stored: one hexadecimal
-digit per bin.
+densification). Only the lowest bits of a value's hash are stored: one
+hexadecimal digit per bin.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridwatch.llm.batches import byte_slices, lower, shingles, word_hashes, words
+from gridwatch.llm.batches import byte_slices, lower, mix, shingles, word_hashes, words
 
 SHINGLE = 5
 BINS = 512
@@ -64,7 +64,8 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
         np.minimum.at(least, place, found // np.uint64(BINS))
         least = least.reshape(-1, BINS)
         _fill(least, least == np.iinfo(np.uint64).max)
-        digits = _DIGITS[(least % np.uint64(1 << BITS)).astype(np.int64)]
+        # Mixed with the bin's number, or different texts with few shingles could agree in all bins by chance.
+        digits = _DIGITS[(mix(least + np.arange(BINS, dtype=np.uint64)) % np.uint64(1 << BITS)).astype(np.int64)]
         bounds = np.append(0, np.cumsum(has * BINS)).astype(np.int32)
         out.append(pa.StringArray.from_buffers(rows, pa.py_buffer(bounds), pa.py_buffer(digits.tobytes())))
     return pa.concat_arrays(out) if out else pa.array([], pa.string())

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,11 @@ LONG_TEXT = 4 << 20
 TILE = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_FOUND = "doc_id long, digest long, period long, low long, high long"
+_PIECES = "array<struct<period: bigint, low: bigint, high: bigint>>"
+_RUNS = "array<struct<start: bigint, period: bigint, length: bigint>>"
+
+# What the first search finds in a text: no run, some, or that it is a long one for the tiles.
+NONE, SOME, LONG = range(3)
 
 
 def _line_up(hashes: np.ndarray, first: np.ndarray, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,32 +93,46 @@ def _joined(row: np.ndarray, period: np.ndarray, start: np.ndarray, end: np.ndar
     return row[fresh], period[fresh], start[fresh], end[last]
 
 
-def _search_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search whole texts: each is one tile for all octaves."""
-    for batch in batches:
-        for at, offsets, data in byte_slices(batch.column(2)):
-            starts, ends, first = words(offsets, data)
-            longest = int(np.diff(first).max(initial=0))
-            if longest < SHORTEST:
-                continue
-            line, places = _line_up(word_hashes(data, starts, ends), first, 1 << (longest // TIMES).bit_length())
-            start, end, period = _stretches(line, 1, longest // TIMES)
-            row = np.searchsorted(places, start, side="right") - 1
-            inside = row == np.searchsorted(places, start + period, side="right") - 1
-            row, period, start, end = _joined(row[inside], period[inside], start[inside], end[inside])
-            words_in = end - start + period
-            long = words_in >= np.maximum(SHORTEST, TIMES * period)
-            row, period, start, end = row[long], period[long], start[long], end[long]
-            # Multiples of a period cover the same words.
-            order = np.lexsort((period, end + period, start))
-            row, period, start, end = (c[order] for c in (row, period, start, end))
-            fresh = np.ones(len(row), dtype=bool)
-            fresh[1:] = (start[1:] != start[:-1]) | ((end + period)[1:] != (end + period)[:-1])
-            row, period, start, end = row[fresh], period[fresh], start[fresh], end[fresh]
-            ids = [batch.column(i).take(pa.array(row + at)) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*ids, pa.array(period), pa.array(start - places[row]), pa.array(end - places[row])], ["doc_id", "digest", "period", "low", "high"]
-            )
+def _search(column: pa.Array) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """(first row, (row, period, start, end)) of the runs in slices of texts; each text is one tile for all octaves."""
+    for at, offsets, data in byte_slices(column):
+        starts, ends, first = words(offsets, data)
+        longest = int(np.diff(first).max(initial=0))
+        if longest < SHORTEST:
+            continue
+        line, places = _line_up(word_hashes(data, starts, ends), first, 1 << (longest // TIMES).bit_length())
+        start, end, period = _stretches(line, 1, longest // TIMES)
+        row = np.searchsorted(places, start, side="right") - 1
+        inside = row == np.searchsorted(places, start + period, side="right") - 1
+        row, period, start, end = _joined(row[inside], period[inside], start[inside], end[inside])
+        long = end - start + period >= np.maximum(SHORTEST, TIMES * period)
+        row, period, start, end = row[long], period[long], start[long], end[long]
+        # Multiples of a period cover the same words.
+        order = np.lexsort((period, end + period, start))
+        row, period, start, end = (c[order] for c in (row, period, start, end))
+        fresh = np.ones(len(row), dtype=bool)
+        fresh[1:] = (start[1:] != start[:-1]) | ((end + period)[1:] != (end + period)[:-1])
+        row, period, start, end = row[fresh], period[fresh], start[fresh], end[fresh]
+        yield at, (row, period, start - places[row], end - places[row])
+
+
+def _search_texts(long_text: int):
+    """Add ``kind`` and ``pieces`` to each text. Long ones are left to the tiles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = batch.column("text")
+            long = pc.fill_null(pc.greater(pc.binary_length(text), long_text), False)
+            none = np.zeros(0, dtype=np.int64)
+            found = [(none,) * 4] + [(at + row, *more) for at, (row, *more) in _search(pc.if_else(long, "", text))]
+            row, period, low, high = (np.concatenate(c) for c in zip(*found))
+            counts = np.bincount(row, minlength=batch.num_rows)
+            pieces = pa.StructArray.from_arrays([pa.array(period), pa.array(low), pa.array(high)], ["period", "low", "high"])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pieces)
+            kind = np.where(long.to_numpy(zero_copy_only=False), LONG, np.where(counts > 0, SOME, NONE)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(kind)], [*batch.schema.names, "pieces", "kind"])
+
+    return run
 
 
 def _cut_tiles(tile: int):
@@ -121,7 +140,7 @@ def _cut_tiles(tile: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, offsets, data in byte_slices(batch.column(2), 1):
+            for at, offsets, data in byte_slices(batch.column("text"), 1):
                 starts, ends, _ = words(offsets, data)
                 hashes = word_hashes(data, starts, ends)
                 size = FIRST
@@ -131,13 +150,12 @@ def _cut_tiles(tile: int):
                         low = max(0, start - size)
                         yield pa.RecordBatch.from_arrays(
                             [
-                                batch.column(0).slice(at, 1),
-                                batch.column(1).slice(at, 1),
+                                batch.column("row").slice(at, 1),
                                 pa.array([size]),
                                 pa.array([low]),
                                 pa.array([hashes[low : start + step + 4 * size].tobytes()], pa.binary()),
                             ],
-                            ["doc_id", "digest", "size", "start", "words"],
+                            ["row", "size", "start", "words"],
                         )
                     size *= 2
 
@@ -146,56 +164,34 @@ def _cut_tiles(tile: int):
 
 def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for i in range(batch.num_rows):
-            size, low = batch.column(2)[i].as_py(), batch.column(3)[i].as_py()
-            hashes = np.frombuffer(batch.column(4)[i].as_buffer(), dtype=np.uint64)
+        for row, size, low, tile in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = np.frombuffer(tile, dtype=np.uint64)
             line, places = _line_up(hashes, np.array([0, len(hashes)]), 2 * size)
             start, end, period = _stretches(line, size, size)
             _, period, start, end = _joined(np.zeros(len(start), np.int64), period, start, end)
-            ids = [pa.array([batch.column(c)[i].as_py()] * len(start), pa.int64()) for c in (0, 1)]
+            moved = low - places[0]
             yield pa.RecordBatch.from_arrays(
-                [*ids, pa.array(period), pa.array(start - places[0] + low), pa.array(end - places[0] + low)], ["doc_id", "digest", "period", "low", "high"]
+                [pa.array(np.full(len(start), row)), pa.array(period), pa.array(start + moved), pa.array(end + moved)], ["row", "period", "low", "high"]
             )
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """doc_id, digest and text: the digest tells texts with the same doc_id apart."""
-    text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("digest"), text.alias("text"))
-
-
-def periodic_runs(docs: DataFrame, long_text: int = LONG_TEXT, tile: int = TILE) -> DataFrame:
-    """One row per run: doc_id, digest (of the text), start, length, period.
-
-    A run is a stretch of words with smallest period ``period``, of at least 24
-    words and three periods, that neither neighbouring word continues. ``start``
-    counts words from 0. Texts that are null, empty or too short have none; rows that repeat both
-    doc_id and text count once. Texts of more than ``long_text`` bytes are
-    searched in tiles of ``tile`` words or more, dealt over all tasks.
-    """
-    texts = _texts(docs)
-    size = F.octet_length("text")
-    tiles = (
-        texts.where(size > long_text)
-        .mapInArrow(_cut_tiles(tile), "doc_id long, digest long, size long, start long, words binary")
-        .repartition("doc_id", "digest", "size", "start")
-    )
-    found = texts.where(size <= long_text).mapInArrow(_search_texts, _FOUND).union(tiles.mapInArrow(_search_tiles, _FOUND))
-    # A stretch that spans tiles comes in pieces.
-    by_period = Window.partitionBy("doc_id", "digest", "period").orderBy("low", "high")
+def _stitched(pieces: DataFrame) -> DataFrame:
+    """Each row's runs by start and period, from the pieces that were found of them."""
+    by_period = Window.partitionBy("row", "period").orderBy("low", "high")
     before = F.max("high").over(by_period.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = found.withColumn("fresh", (before.isNull() | (F.col("low") > before)).cast("int"))
     stretches = (
-        pieces.withColumn("stretch", F.sum("fresh").over(by_period.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "digest", "period", "stretch")
+        pieces.withColumn("fresh", (before.isNull() | (F.col("low") > before)).cast("int"))
+        .withColumn("stretch", F.sum("fresh").over(by_period.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "period", "stretch")
         .agg(F.min("low").alias("start"), (F.max("high") - F.min("low") + F.col("period")).alias("length"))
     )
     # A run of a period is one of each multiple too; the smallest counts.
-    return (
+    runs = (
         stretches.where(F.col("length") >= F.greatest(F.lit(SHORTEST), TIMES * F.col("period")))
-        .groupBy("doc_id", "digest", "start", "length")
+        .groupBy("row", "start", "length")
         .agg(F.min("period").alias("period"))
     )
+    return runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,20 +223,32 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def collapse_runs(docs: DataFrame, long_text: int = LONG_TEXT, tile: int = TILE) -> DataFrame:
     """One row per document: doc_id, text, runs.
 
-    ``runs`` lists the document's runs (see ``periodic_runs``) by start and
-    period. ``text`` keeps only the first period of each: a word goes if any
-    run contains it after that run's first period. The words left are joined
-    by one space; a null text becomes an empty one. Other columns are left out.
+    ``runs`` lists (start, period, length) of the document's runs in this
+    order, in words counted from 0. A run is a stretch of words with smallest
+    period ``period``, of at least 24 words and three periods, that neither
+    neighbouring word continues. ``text`` keeps only the first period of each:
+    a word goes if any run contains it after that run's first period. The
+    words left are joined by one space.
+
+    A null text becomes an empty one. Every row counts for itself, also where
+    it repeats a doc_id or has none. Other columns are left out. Texts of more
+    than ``long_text`` bytes are searched in tiles of ``tile`` words or more,
+    dealt over all tasks.
     """
     scratch = Scratch(docs.sparkSession, "periods")
-    runs = scratch.keep(periodic_runs(docs, long_text, tile), "runs")
-    listed = (
-        runs.groupBy(F.col("doc_id").alias("of_doc"), F.col("digest").alias("of_text"))
-        .agg(F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("runs"))
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    searched = scratch.keep(
+        texts.mapInArrow(_search_texts(long_text), f"row long, doc_id long, text string, pieces {_PIECES}, kind int"), "searched", by="kind"
     )
-    texts = _texts(docs)
-    both = texts.join(listed, texts.doc_id.eqNullSafe(listed.of_doc) & (texts.digest == listed.of_text), "left")
-    none = F.array().cast("array<struct<start: bigint, period: bigint, length: bigint>>")
-    return both.select("doc_id", "text", F.coalesce("runs", none).alias("runs")).mapInArrow(
-        _collapse, "doc_id long, text string, runs array<struct<start: bigint, period: bigint, length: bigint>>"
+    tiles = (
+        searched.where(F.col("kind") == LONG)
+        .select("row", "text")
+        .mapInArrow(_cut_tiles(tile), "row long, size long, start long, words binary")
+        .repartition("row", "size", "start")
     )
+    found = searched.where(F.col("kind") == SOME).select("row", F.inline("pieces")).union(tiles.mapInArrow(_search_tiles, "row long, period long, low long, high long"))
+    none = F.array().cast(_RUNS)
+    # Only texts in which something was found meet the runs in a shuffle.
+    with_runs = searched.where(F.col("kind") != NONE).join(_stitched(found), "row", "left").select("doc_id", "text", F.coalesce("runs", none).alias("runs"))
+    without = searched.where(F.col("kind") == NONE).select("doc_id", "text", none.alias("runs"))
+    return without.union(with_runs).mapInArrow(_collapse, f"doc_id long, text string, runs {_RUNS}")
