@@ -69,3 +69,23 @@ def running(
     else:
         result = F.greatest(F.col("_offset"), F.col("_local"))
     return joined.withColumn(out, result).drop("_bucket", "_value", "_local", "_offset")
+
+
+def rank_descending(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add `out`: 1 plus the number of rows with a larger `value` (a whole
+    number from 0 on, without nulls); rows with equal values share a rank.
+
+    Values are counted once each and dealt to ranges that widen with the
+    value.  Every range ranks its own values, and the totals of the ranges
+    above it, one row per range, give the offset: no task sees all rows."""
+    span = F.floor(F.log2(F.col(value) + 1.0) * 16)
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")).withColumn("_span", span)
+    larger = Window.partitionBy("_span").orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.orderBy(F.col("_span").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("_span").agg(F.sum("_n").alias("_total")).select("_span", F.sum("_total").over(above).alias("_offset"))
+    ranks = (
+        counts.withColumn("_before", F.sum("_n").over(larger))
+        .join(offsets, "_span")
+        .select(value, (1 + F.coalesce("_before", F.lit(0)) + F.coalesce("_offset", F.lit(0))).alias(out))
+    )
+    return df.join(ranks, value)

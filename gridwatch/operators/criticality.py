@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.functions import flag_text, is_critical_flag, set_name
+from gridwatch.functions import flag_text, is_critical_flag, set_name, whole_minutes
+from gridwatch.functions.scan import rank_descending
 
 
 def normalised_matrix(matrix: DataFrame) -> DataFrame:
@@ -73,3 +74,29 @@ def unmatched_sets(clean: DataFrame, matrix: DataFrame) -> DataFrame:
         .select("conjunto", F.lit("NO_OCCURRENCES").alias("kind"), F.lit(0).cast("bigint").alias("n_occurrences"))
     )
     return not_listed.unionByName(idle)
+
+
+def matrix_review(clean: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The workbook's flags against history: every set ranked by the customer
+    minutes lost in its closed occurrences.
+
+    With k critical sets, a set among the k hardest hit that isn't flagged is
+    proposed for the workbook (ADD), and a flagged one outside of them for
+    removal (DROP)."""
+    critical = critical_sets(matrix)
+    lost = F.coalesce(F.col("ci"), F.lit(0)) * whole_minutes(F.col("opened_at"), F.col("closed_at"))
+    sets = (
+        clean.groupBy("conjunto")
+        .agg(F.sum(lost).alias("lost"))
+        .join(critical.withColumn("flagged", F.lit(True)), "conjunto", "full")
+        .select(
+            "conjunto",
+            F.coalesce("flagged", F.lit(False)).alias("is_critical"),
+            F.coalesce("lost", F.lit(0)).cast("bigint").alias("customer_minutes"),
+        )
+    )
+    inside = F.col("rank") <= critical.count()
+    proposal = F.when(~F.col("is_critical") & inside, "ADD").when(F.col("is_critical") & ~inside, "DROP")
+    return rank_descending(sets, "customer_minutes", "rank").select(
+        "conjunto", "is_critical", "customer_minutes", F.col("rank").cast("int").alias("rank"), proposal.alias("proposal")
+    )

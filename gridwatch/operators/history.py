@@ -264,3 +264,44 @@ def regional_open_timeline(
         F.col("n_open").cast("bigint").alias("n_open"),
         F.col("ci_open").cast("bigint").alias("ci_open"),
     )
+
+
+def unusual_load(
+    clean: DataFrame, critical: DataFrame, start: dt.datetime | str, end: dt.datetime | str, times: int = 3
+) -> DataFrame:
+    """Hours at which a critical set had far more open occurrences than is
+    normal for it at that hour of the week.
+
+    normal is the median of the set's open count at the same hour of every
+    week from start to end, and spread the median distance from it; an hour
+    stands out if it lies more than `times` spreads (of at least 1) above.
+    Hours with nothing open have no row in the history.  They are added as
+    zeros to the short list of counts per set and hour of the week."""
+    start, end = as_instant(start), as_instant(end)
+    n_hours = int((end - start).total_seconds() // 3600) + 1
+    hour = F.col("k") % 168
+    weekly = (
+        history_ticks(clean, critical, start, end, dt.timedelta(hours=1))
+        .where("n_open > 0")
+        .groupBy("conjunto", hour.alias("hour"))
+        .agg(F.collect_list(F.struct("as_of", "n_open")).alias("hours"))
+        .withColumn("n_weeks", F.ceil((F.lit(n_hours) - F.col("hour")) / 168).cast("int"))
+    )
+
+    def every_week(values, other):
+        # In order, with `other` for each week in which nothing was open.
+        return F.array_sort(F.concat(values, F.array_repeat(other, F.col("n_weeks") - F.size("hours"))))
+
+    def middle(name):
+        low, high = F.floor((F.col("n_weeks") - 1) / 2).cast("int"), F.floor(F.col("n_weeks") / 2).cast("int")
+        return (F.get(name, low) + F.get(name, high)) / 2.0
+
+    counts = F.transform("hours", lambda h: h.n_open.cast("double"))
+    normal = weekly.withColumn("sorted", every_week(counts, F.lit(0.0))).withColumn("normal", middle("sorted"))
+    away = F.transform("hours", lambda h: F.abs(h.n_open - F.col("normal")))
+    known = normal.withColumn("sorted", every_week(away, F.col("normal"))).withColumn("spread", middle("sorted"))
+    return (
+        known.select("conjunto", "normal", "spread", F.inline("hours"))
+        .where(F.col("n_open") - F.col("normal") > times * F.greatest("spread", F.lit(1.0)))
+        .select("conjunto", "as_of", "n_open", "normal", "spread")
+    )

@@ -407,3 +407,76 @@ ticks AS (
 SELECT t AS as_of, regional, count(*)::BIGINT AS n_open, sum(coalesce(ci, 0))::BIGINT AS ci_open
 FROM ticks JOIN crit_occ ON opened_at <= t AND (closed_at IS NULL OR closed_at > t)
 GROUP BY t, regional"""
+
+
+MATRIX_REVIEW_SQL = with_ctes(*_BASE) + f""",
+lost AS (
+  SELECT conjunto, sum(CASE WHEN closed_at IS NULL THEN 0 ELSE coalesce(ci, 0) * {minutes('opened_at', 'closed_at')} END) AS lost
+  FROM clean GROUP BY conjunto
+),
+sets AS (
+  SELECT coalesce(l.conjunto, c.conjunto) AS conjunto, c.conjunto IS NOT NULL AS is_critical,
+         coalesce(lost, 0)::BIGINT AS customer_minutes
+  FROM lost l FULL JOIN critical c ON l.conjunto = c.conjunto
+),
+ranked AS (SELECT *, rank() OVER (ORDER BY customer_minutes DESC)::INT AS rank FROM sets)
+SELECT *, CASE WHEN NOT is_critical AND rank <= (SELECT count(*) FROM critical) THEN 'ADD'
+               WHEN is_critical AND rank > (SELECT count(*) FROM critical) THEN 'DROP' END AS proposal
+FROM ranked"""
+
+RESTORATION_CURVE_SQL = with_ctes(CLEAN_CTE) + f""",
+timed AS (
+  SELECT abrangencia, {service('2024-07-01 00:00:00')} AS minutes,
+         coalesce(closed_at <= {ts('2024-07-01 00:00:00')}, false) AS restored
+  FROM clean WHERE opened_at <= {ts('2024-07-01 00:00:00')}
+),
+points AS (
+  SELECT abrangencia, minutes, count(*) AS n_restored FROM timed WHERE restored GROUP BY abrangencia, minutes
+),
+at_risk AS (
+  SELECT p.abrangencia, p.minutes, any_value(p.n_restored) AS n_restored, count(*) AS n_at_risk
+  FROM points p JOIN timed t ON t.abrangencia IS NOT DISTINCT FROM p.abrangencia AND t.minutes >= p.minutes
+  GROUP BY p.abrangencia, p.minutes
+)
+SELECT abrangencia, minutes::BIGINT AS minutes, n_at_risk::BIGINT AS n_at_risk, n_restored::BIGINT AS n_restored,
+       1 - product(1 - n_restored / n_at_risk) OVER (PARTITION BY abrangencia ORDER BY minutes) AS share_restored
+FROM at_risk"""
+
+# Sorts the starts and ends of each set's outages and looks at every stretch between two of them.
+SETS_FAILING_TOGETHER_SQL = with_ctes(*_BASE, _CRIT_OCC) + """,
+spans AS (
+  SELECT regional, conjunto, opened_at AS low, closed_at AS high FROM crit_occ
+  WHERE regional IS NOT NULL AND closed_at > opened_at
+),
+marked AS (
+  SELECT *, CASE WHEN low <= max(high) OVER (PARTITION BY regional, conjunto ORDER BY low, high
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS fresh
+  FROM spans
+),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY regional, conjunto ORDER BY low, high ROWS UNBOUNDED PRECEDING) AS n FROM marked),
+outages AS (
+  SELECT regional, conjunto, min(epoch_us(low)) AS low, max(epoch_us(high)) AS high FROM numbered GROUP BY regional, conjunto, n
+),
+total AS (SELECT regional, conjunto, sum(high - low) AS total FROM outages GROUP BY regional, conjunto),
+both_out AS (
+  SELECT a.regional, a.conjunto AS set_a, b.conjunto AS set_b, count(*)::BIGINT AS n_overlaps,
+         sum(least(a.high, b.high) - greatest(a.low, b.low)) AS us
+  FROM outages a JOIN outages b ON a.regional = b.regional AND a.conjunto < b.conjunto AND a.low < b.high AND b.low < a.high
+  GROUP BY a.regional, a.conjunto, b.conjunto
+)
+SELECT o.regional, set_a, set_b, n_overlaps, us / 60000000 AS minutes_together, us / (a.total + b.total - us) AS overlap_share
+FROM both_out o JOIN total a ON a.regional = o.regional AND a.conjunto = set_a
+JOIN total b ON b.regional = o.regional AND b.conjunto = set_b"""
+
+UNUSUAL_LOAD_SQL = with_ctes(*_BASE, _CRIT_OCC) + f""",
+hours AS (SELECT unnest(generate_series({ts('2024-01-01 00:00:00')}, {ts('2024-06-30 23:00:00')}, INTERVAL 1 HOUR)) AS as_of),
+counts AS (
+  SELECT s.conjunto, as_of, count(c.conjunto)::BIGINT AS n_open
+  FROM (SELECT DISTINCT conjunto FROM crit_occ) s CROSS JOIN hours
+  LEFT JOIN crit_occ c ON c.conjunto = s.conjunto AND opened_at <= as_of AND (closed_at IS NULL OR closed_at > as_of)
+  GROUP BY s.conjunto, as_of
+),
+slots AS (SELECT *, isodow(as_of) * 24 + hour(as_of) AS slot FROM counts),
+normals AS (SELECT *, median(n_open) OVER (PARTITION BY conjunto, slot) AS normal FROM slots),
+spreads AS (SELECT *, median(abs(n_open - normal)) OVER (PARTITION BY conjunto, slot) AS spread FROM normals)
+SELECT conjunto, as_of, n_open, normal, spread FROM spreads WHERE n_open - normal > 3 * greatest(spread, 1)"""

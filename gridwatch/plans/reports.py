@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from gridwatch.functions import as_instant, run_id_of
-from gridwatch.operators import cleaning, criticality, feed, history, indicators, panorama, status
+from gridwatch.operators import cleaning, criticality, feed, history, indicators, panorama, restoration, status, together
 from gridwatch.operators.alerts import format_alerts
 from gridwatch import schemas
 from gridwatch.plans import cycle, export, replay, set_status, store
@@ -98,6 +98,11 @@ def unmatched_sets(spark: SparkSession, folder: str) -> DataFrame:
     return criticality.unmatched_sets(clean(spark, folder), matrix(spark, folder))
 
 
+def matrix_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The workbook's flags against the customer minutes that each set has lost."""
+    return criticality.matrix_review(clean(spark, folder), matrix(spark, folder))
+
+
 # Status at an instant ---------------------------------------------------------
 
 
@@ -248,6 +253,28 @@ def approx_daily_affected_sets(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.approx_daily_affected_sets(clean(spark, folder))
 
 
+def restoration_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scope, the chance that an outage is over after a number of minutes."""
+    return restoration.restoration_curve(clean(spark, folder), CUT_OFF)
+
+
+def rolling_restoration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Restoration percentiles per regional over the 28 days up to each day, from stored daily summaries."""
+    path = f"{state_root(spark, 'restoration')}/daily"
+    restoration.daily_restoration(clean(spark, folder)).write.parquet(path)
+    return restoration.rolling_percentiles(spark.read.parquet(path), "2024-01-28", "2024-06-30")
+
+
+def sets_failing_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of critical sets of one regional that were out at the same time."""
+    return together.sets_failing_together(critical_occurrences(spark, folder))
+
+
+def unusual_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours at which a critical set had far more open occurrences than is normal at that hour of the week."""
+    return history.unusual_load(clean(spark, folder), critical(spark, folder), "2024-01-01 00:00:00", "2024-06-30 23:00:00")
+
+
 # Change feed -----------------------------------------------------------------------
 
 

@@ -41,6 +41,10 @@ CASES = {
     "export_critical_occurrences": reports.export_critical_occurrences,
     "stream_set_sessions": reports.stream_set_sessions,
     "regional_open_timeline": reports.regional_open_timeline,
+    "matrix_review": reports.matrix_review,
+    "restoration_curve": reports.restoration_curve,
+    "sets_failing_together": reports.sets_failing_together,
+    "unusual_load": reports.unusual_load,
 }
 
 
