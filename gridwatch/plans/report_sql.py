@@ -480,3 +480,24 @@ slots AS (SELECT *, isodow(as_of) * 24 + hour(as_of) AS slot FROM counts),
 normals AS (SELECT *, median(n_open) OVER (PARTITION BY conjunto, slot) AS normal FROM slots),
 spreads AS (SELECT *, median(abs(n_open - normal)) OVER (PARTITION BY conjunto, slot) AS spread FROM normals)
 SELECT conjunto, as_of, n_open, normal, spread FROM spreads WHERE n_open - normal > 3 * greatest(spread, 1)"""
+
+STREAM_RESTORATION_TIMES_SQL = with_ctes(_FEED, _STATE) + """,
+timed AS (
+  SELECT conjunto, opened_at::DATE AS day, closed_at, (epoch_us(closed_at) - epoch_us(opened_at)) / 60000000 AS minutes
+  FROM state WHERE opened_at IS NOT NULL
+)
+SELECT conjunto, day, count(*)::BIGINT AS n_opened, count_if(closed_at IS NULL)::BIGINT AS n_open,
+       avg(minutes) AS mean_minutes, max(minutes) AS max_minutes
+FROM timed GROUP BY conjunto, day"""
+
+STREAM_SLA_ALARMS_SQL = with_ctes(CLEAN_CTE, _FEED) + """,
+openings AS (SELECT DISTINCT occurrence_id, event_ts, ingested_at FROM feed WHERE sign = 1),
+closings AS (SELECT DISTINCT occurrence_id, event_ts, ingested_at FROM feed WHERE sign = -1),
+timed AS (
+  SELECT o.occurrence_id, c.conjunto, o.event_ts + to_minutes(c.sla_minutes + 1) AS deadline,
+         greatest(o.event_ts + to_minutes(c.sla_minutes + 1), o.ingested_at) AS alarm_at
+  FROM openings o JOIN clean c ON c.occurrence_id = o.occurrence_id WHERE c.sla_minutes IS NOT NULL
+)
+SELECT t.occurrence_id, t.conjunto, deadline, alarm_at, k.ingested_at AS withdrawn_at
+FROM timed t LEFT JOIN closings k ON k.occurrence_id = t.occurrence_id AND k.event_ts < deadline
+WHERE alarm_at <= (SELECT max(ingested_at) FROM feed) AND (k.ingested_at IS NULL OR k.ingested_at > alarm_at)"""

@@ -22,7 +22,7 @@ from gridwatch.operators import cleaning, criticality, feed, history, indicators
 from gridwatch.operators.alerts import format_alerts
 from gridwatch import schemas
 from gridwatch.plans import cycle, export, replay, set_status, store
-from gridwatch.streaming import feeds, monitor
+from gridwatch.streaming import feeds, incidents, monitor
 from gridwatch.sources.tables import read_changes, read_criticality, read_occurrences, table_path
 
 # Reporting instants.
@@ -479,3 +479,19 @@ def regional_open_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return history.regional_open_timeline(
         clean(spark, folder), critical(spark, folder), HISTORY_START, HISTORY_END, HISTORY_STEP
     )
+
+
+def stream_restoration_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast outages were restored, per set and day of opening, followed from the feed."""
+    root = state_root(spark, "stream-restoration")
+    incidents.restoration_times(spark, change_stream(spark, folder), f"{root}/times", f"{root}/checkpoint").awaitTermination()
+    return incidents.read_restoration_times(spark, f"{root}/times")
+
+
+def stream_sla_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Alarms of incidents past their SLA limit, raised and withdrawn as the feed arrives."""
+    root = state_root(spark, "stream-alarms")
+    clean(spark, folder).select("occurrence_id", "conjunto", "sla_minutes").write.parquet(f"{root}/limits")
+    limits = spark.read.parquet(f"{root}/limits")
+    incidents.sla_alarms(spark, change_stream(spark, folder), limits, f"{root}/alarms", f"{root}/checkpoint").awaitTermination()
+    return incidents.read_alarms(spark, f"{root}/alarms")

@@ -45,6 +45,8 @@ CASES = {
     "restoration_curve": reports.restoration_curve,
     "sets_failing_together": reports.sets_failing_together,
     "unusual_load": reports.unusual_load,
+    "stream_restoration_times": reports.stream_restoration_times,
+    "stream_sla_alarms": reports.stream_sla_alarms,
 }
 
 

@@ -1,13 +1,14 @@
 """Monitoring cycles, state and delivery on the hand-written fixture."""
 
 import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import fixture
 from gridwatch import schemas
-from gridwatch.plans import cycle, delivery, replay, store
+from gridwatch.plans import cycle, delivery, replay, retention, store
 from gridwatch.session import ship_by_value
 
 # The senders below run inside Spark tasks.
@@ -23,6 +24,11 @@ def fail():
     raise ConnectionError("connect failed: password=s3cret user=bot")
 
 
+def accept_but_beta(alert):
+    if alert["conjunto"] == "BETA":
+        raise ConnectionError("made-up refusal")
+
+
 def messages(df):
     return {r["conjunto"]: r["message"] for r in df.collect()}
 
@@ -237,3 +243,47 @@ def test_retried_replay_replaces_a_broken_attempt(spark, root):
     assert len(runs) == 3 and runs["20240301110000"]["n_open"] == 0
     assert len(alerts) == runs["20240301110000"]["n_alerts"] and {a["kind"] for a in alerts} == {"PANORAMA"}
     assert all("*CLEARED*" in a["message"] for a in alerts)
+
+
+def test_expired_state_changes_nothing_later(spark, root):
+    """Two equal state folders, one of which expires, stopped once on the way."""
+    load, mat = loaders(spark)
+    kept = f"{root}-kept"
+    for folder in (root, kept):
+        cycle.run_cycle(spark, load, mat, folder, fixture.t("09:00:00"))
+        delivery.deliver_alerts(spark, folder, accept_but_beta)
+        cycle.run_cycle(spark, load, mat, folder, fixture.t("10:00:00"))
+        cycle.run_cycle(spark, fail, mat, folder, fixture.t("10:30:00"))
+    pending = sorted(delivery.pending_alerts(spark, root).collect())
+
+    class Stopped(Exception):
+        pass
+
+    def stop(run_id):
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        retention.expire_state(spark, root, fixture.t("10:45:00"), after_run=stop)
+    first = sorted(map(tuple, retention.expire_state(spark, root, fixture.t("10:45:00")).collect()))
+    assert first == [("20240301090000", "OK", False, 1), ("20240301100000", "OK", True, 4), ("20240301103000", "SOURCE_UNAVAILABLE", False, 1)]
+    assert sorted(map(tuple, retention.expire_state(spark, root, fixture.t("10:45:00")).collect())) == first
+    assert sorted(delivery.pending_alerts(spark, root).collect()) == pending
+    # The expired run stays committed, and the next one compares with the latest good run.
+    assert cycle.run_cycle(spark, fail, mat, root, fixture.t("09:00:00")).count() == 1
+    assert store.read_runs(spark, root).count() == 3
+    assert sorted(cycle.run_cycle(spark, load, mat, root, fixture.t("11:00:00")).collect()) == sorted(
+        cycle.run_cycle(spark, load, mat, kept, fixture.t("11:00:00")).collect()
+    )
+
+
+def test_interrupted_expiry_keeps_undelivered_alerts(spark, root):
+    """The old outbox partition is gone and the new one not yet in its place."""
+    load, mat = loaders(spark)
+    cycle.run_cycle(spark, load, mat, root, fixture.t("09:00:00"))
+    delivery.deliver_alerts(spark, root, accept_but_beta)
+    pending = sorted(delivery.pending_alerts(spark, root).collect())
+    run_id = "20240301090000"
+    store.write_alerts(delivery.pending_alerts(spark, root), f"{root}/{retention.EXPIRED}", run_id)
+    Path(f"{root}/outbox/run_id={run_id}").rename(f"{root}/lost")
+    retention.expire_state(spark, root, fixture.t("10:00:00"))
+    assert sorted(delivery.pending_alerts(spark, root).collect()) == pending and len(pending) == 1
