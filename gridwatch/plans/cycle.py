@@ -14,9 +14,9 @@ A cycle at instant `as_of`:
    panorama, then the run record, which commits the run.
 
 The staged extract is the only large input.  Its distinct normalised rows
-are persisted for the run, feeding both the quarantine and the clean rows;
-everything after the open-set filter is small (open critical occurrences)
-and is persisted too, feeding the panorama, the breakdown and the counts.
+are written once to the run's folder and feed both the quarantine and the
+clean rows.  So are the open critical occurrences, which feed the panorama, the
+breakdown and the counts; everything after them is small.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,30 +108,23 @@ def run_cycle(
     except SourceUnavailable as exc:
         return _contingency(spark, root, run_id, as_of, str(exc))
 
-    # Both the quarantine and the clean rows derive from the distinct
-    # normalised rows, which are kept for the length of the run.
-    rows = normalised_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    open_occ = None
-    try:
-        n_rejected = write_counted(rejected_from_rows(rows), store.run_dir(root, store.QUARANTINE, run_id))
-        critical = critical_sets(load_matrix())
-        open_occ = open_critical(clean_from_rows(rows), critical, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-        current = panorama_of(open_occ)
-        previous = store.previous_panorama(spark, root, as_of)
-        store.write_delta(panorama_delta(previous, current, critical), root, run_id)
-        delta = store.read_delta(spark, root, run_id)
-        store.write_breakdown(breakdown_of(open_occ), root, run_id)
-        alerts = format_alerts(delta, store.read_breakdown(spark, root, run_id), run_id=run_id)
-        n_alerts = write_counted(
-            alerts.select(*schemas.ALERTS.fieldNames()).drop("run_id"), store.run_dir(root, store.OUTBOX, run_id)
-        )
-        n_open = write_counted(
-            current.select(*schemas.PANORAMA.fieldNames()), store.run_dir(root, store.PANORAMA, run_id), total="n_open"
-        )
-    finally:
-        if open_occ is not None:
-            open_occ.unpersist()
-        rows.unpersist()
+    # Both the quarantine and the clean rows derive from the distinct normalised rows.
+    rows = store.keep_run_table(normalised_rows(staged), root, store.NORMALISED, run_id)
+    n_rejected = write_counted(rejected_from_rows(rows), store.run_dir(root, store.QUARANTINE, run_id))
+    critical = critical_sets(load_matrix())
+    open_occ = store.keep_run_table(open_critical(clean_from_rows(rows), critical, as_of), root, store.OPEN, run_id)
+    current = panorama_of(open_occ)
+    previous = store.previous_panorama(spark, root, as_of)
+    store.write_delta(panorama_delta(previous, current, critical), root, run_id)
+    delta = store.read_delta(spark, root, run_id)
+    store.write_breakdown(breakdown_of(open_occ), root, run_id)
+    alerts = format_alerts(delta, store.read_breakdown(spark, root, run_id), run_id=run_id)
+    n_alerts = write_counted(
+        alerts.select(*schemas.ALERTS.fieldNames()).drop("run_id"), store.run_dir(root, store.OUTBOX, run_id)
+    )
+    n_open = write_counted(
+        current.select(*schemas.PANORAMA.fieldNames()), store.run_dir(root, store.PANORAMA, run_id), total="n_open"
+    )
 
     outbox = store.read_outbox(spark, root, run_id)
     if before_commit is not None:

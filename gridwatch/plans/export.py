@@ -50,4 +50,5 @@ def export_critical_occurrences(
         .partitionBy("opened_day")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*EXPORT_COLUMNS)
+    # The schema is given, as a table without rows has no file to take it from.
+    return spark.read.schema(rows.schema).parquet(path)

@@ -25,7 +25,6 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,14 +107,7 @@ def bulk_replay(
     except SourceUnavailable:
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
 
-    normalised = normalised_rows(staged).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extracted, after_run)
-    finally:
-        normalised.unpersist()
-
-
-def _replay_rows(spark, normalised, load_matrix, root, instants, run_ids, n_extracted, after_run) -> DataFrame:
+    normalised = store.keep_run_table(normalised_rows(staged), root, store.NORMALISED, run_ids[0])
     n_rejected = write_counted(rejected_from_rows(normalised), store.run_dir(root, store.QUARANTINE, run_ids[0]))
     critical = critical_sets(load_matrix())
     rows = open_by_instant(clean_from_rows(normalised), critical, instants)

@@ -4,6 +4,8 @@ Every run writes into its own partition, `run_id=<yyyyMMddHHmmss>`, of a few
 Parquet tables under one root:
 
     root/staging     the run's extract, staged once so every step reads the same rows
+    root/normalised  its distinct normalised rows, which cleaning and quarantine share
+    root/open        the critical occurrences open at the run's instant
     root/quarantine  rejected extract rows with their reason
     root/outbox      the run's alerts
     root/panorama    the run's panorama
@@ -30,6 +32,8 @@ from gridwatch import schemas
 from gridwatch.functions import as_instant, instant_lit
 
 STAGING = "staging"
+NORMALISED = "normalised"
+OPEN = "open"
 QUARANTINE = "quarantine"
 OUTBOX = "outbox"
 PANORAMA = "panorama"
@@ -73,6 +77,13 @@ def write_run_table(df: DataFrame, root: str, table: str, run_id: str) -> None:
     df.drop("run_id").write.mode("overwrite").parquet(run_dir(root, table, run_id))
 
 
+def keep_run_table(df: DataFrame, root: str, table: str, run_id: str) -> DataFrame:
+    """Write one run's rows and return a frame that reads them back, so that
+    several steps share them and a lost executor costs none of them."""
+    write_run_table(df, root, table, run_id)
+    return df.sparkSession.read.schema(df.schema).parquet(run_dir(root, table, run_id))
+
+
 def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """All runs of a table, run_id as a string partition column, in schema order."""
     full = with_run_id(schema)

@@ -103,8 +103,8 @@ STATE_SCHEMA = (
 def incident_state(changes: DataFrame) -> DataFrame:
     """Per incident: its set name (from any change that names one), ci, the
     time of its opening and of its closing (null until that change has
-    arrived) and whether it is open.  Maxima do not depend on arrival order,
-    so a closing that arrives first is completed when its opening arrives."""
+    arrived) and whether it is open.  Maxima do not depend on arrival order or
+    on copies, so a closing that arrives first is completed when its opening arrives."""
     named = changes.withColumn("conjunto", set_name(F.col("conjunto")))
     merged = named.groupBy("occurrence_id").agg(
         F.max("conjunto").alias("conjunto"),
@@ -143,7 +143,7 @@ def occurrence_state(
             compact_state(spark, path, batch_id)
 
     writer = (
-        incident_state(distinct_change_stream(changes))
+        incident_state(changes)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)

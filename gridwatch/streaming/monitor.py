@@ -35,6 +35,9 @@ from gridwatch.plans import store
 
 Loader = Callable[[], DataFrame]
 
+# Each batch's counts of all sets, beside the tables of gridwatch.plans.store.
+COUNTS = "counts"
+
 
 def read_change_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
@@ -68,16 +71,14 @@ def batch_run_id(batch_id: int) -> str:
     return f"{batch_id:014d}"
 
 
-def previous_run_before(spark: SparkSession, root: str, run_id: str) -> str | None:
-    rows = (
-        store.read_runs(spark, root)
-        .filter((F.col("status") == store.OK) & (F.col("run_id") < run_id))
-        .orderBy(F.col("run_id").desc())
-        .select("run_id")
-        .limit(1)
-        .collect()
-    )
-    return rows[0]["run_id"] if rows else None
+def previous_run(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """The latest committed run before a batch.  Batches are numbered without
+    gaps, so this is nearly always the one before; only batches that came
+    before any named set have no run."""
+    for earlier in range(batch_id - 1, -1, -1):
+        if store.committed_run(spark, root, batch_run_id(earlier)):
+            return batch_run_id(earlier)
+    return None
 
 
 def alert_batch(spark: SparkSession, counts: DataFrame, batch_id: int, load_matrix: Loader, root: str) -> None:
@@ -85,14 +86,7 @@ def alert_batch(spark: SparkSession, counts: DataFrame, batch_id: int, load_matr
     run_id = batch_run_id(batch_id)
     if store.committed_run(spark, root, run_id):
         return
-    counts = counts.persist()
-    try:
-        _alert_counts(spark, counts, run_id, load_matrix, root)
-    finally:
-        counts.unpersist()
-
-
-def _alert_counts(spark: SparkSession, counts: DataFrame, run_id: str, load_matrix: Loader, root: str) -> None:
+    counts = store.keep_run_table(counts, root, COUNTS, run_id)
     as_of = counts.agg(F.max("last_event")).first()[0]
     if as_of is None:  # no change has named a set yet, so there is nothing to report
         return
@@ -108,7 +102,7 @@ def _alert_counts(spark: SparkSession, counts: DataFrame, run_id: str, load_matr
             F.lit(None).cast("bigint").alias("max_service_minutes"),
         )
     )
-    previous_id = previous_run_before(spark, root, run_id)
+    previous_id = previous_run(spark, root, batch_id)
     previous = store.read_panorama(spark, root, previous_id) if previous_id else store.empty(spark, schemas.PANORAMA)
     delta = panorama_delta(previous, current, critical)
     alerts = format_alerts(delta, store.empty(spark, schemas.BREAKDOWN), run_id=run_id)
@@ -148,7 +142,7 @@ def monitor_stream(
 
 def latest_panorama(spark: SparkSession, root: str) -> DataFrame:
     """The panorama of the latest committed batch: conjunto, n_open, ci_total."""
-    run_id = previous_run_before(spark, root, "~")
+    run_id = store.read_runs(spark, root).agg(F.max("run_id")).first()[0]
     if run_id is None:
         return store.empty(spark, schemas.PANORAMA).select("conjunto", "n_open", "ci_total")
     return store.read_panorama(spark, root, run_id).select("conjunto", "n_open", "ci_total")

@@ -8,7 +8,7 @@ import pytest
 from gridwatch import schemas
 from gridwatch.functions.scan import rank_descending
 from gridwatch.operators import criticality, history, matching, restoration, together
-from gridwatch.plans import workbooks
+from gridwatch.plans import export, workbooks
 
 
 def at(text):
@@ -156,3 +156,10 @@ def test_workbook_versions_hold_from_their_instant_on(spark, root):
         ("B", at("03-01 00:00"), at("03-01 00:00"), True),
     }
     assert [r.valid_to for r in workbooks.read_versions(spark, root).orderBy("valid_from").collect()] == [at("03-01 00:00"), None]
+
+
+def test_export_without_critical_occurrences_is_empty(spark, root):
+    clean = occurrences(spark, [("A", "03-01 10:00", None)])
+    none = spark.createDataFrame([], "conjunto string")
+    exported = export.export_critical_occurrences(spark, clean, none, "2024-03-01 12:00:00", f"{root}/export")
+    assert exported.columns == export.EXPORT_COLUMNS and exported.count() == 0

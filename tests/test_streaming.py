@@ -1,13 +1,17 @@
 """Streaming jobs on a small made-up change feed delivered in two parts."""
 
 import datetime as dt
+import random
+import shutil
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import fixture
 from gridwatch import schemas
 from gridwatch.operators import feed
-from gridwatch.streaming import feeds, monitor
+from gridwatch.plans import store
+from gridwatch.streaming import feeds, incidents, monitor
 
 
 def ts(h, m=0):
@@ -143,3 +147,83 @@ def test_batch_without_set_names_records_nothing(spark, root):
     counts = monitor.net_counts(spark.createDataFrame(rows, schemas.CHANGES))
     monitor.alert_batch(spark, counts, 0, lambda: fixture.matrix(spark), root)
     assert monitor.latest_panorama(spark, root).count() == 0
+
+
+def _random_feed():
+    """Made-up incidents whose changes arrive late, twice and in any order."""
+    rng, rows = random.Random(6), []
+    for i in range(80):
+        opened = ts(0) + dt.timedelta(minutes=rng.randrange(2000))
+        closed = opened + dt.timedelta(minutes=rng.randrange(200))
+        changes = [(1, opened)] * (i % 9 > 0) + [(-1, closed)] * (i % 7 > 0)
+        for sign, event in changes:
+            seen = event + dt.timedelta(minutes=rng.choice([0, 1, 30, 600]))
+            rows += [(len(rows), i, rng.choice([f"S{i % 5}", f" s{i % 5} ", None]) if i % 5 else None, sign, 1, event, seen)] * rng.choice([1, 1, 2])
+    rng.shuffle(rows)
+    return rows
+
+
+def _in_parts(spark, folder, rows, start):
+    """Deliver the feed in four files, with a restart after the second; one file makes a batch."""
+    Path(folder).mkdir(parents=True)
+    changes = monitor.read_change_stream(spark, folder, files_per_trigger=1)
+    for part in range(4):
+        write(spark, rows[part::4], f"{folder}-part")
+        for file in Path(f"{folder}-part").glob("*.parquet"):
+            shutil.copy(file, f"{folder}/{part}-{file.name}")
+        if part % 2:
+            start(changes).awaitTermination()
+
+
+def test_restoration_times_follow_late_changes(spark, root):
+    rows = _random_feed()
+    _in_parts(spark, f"{root}-feed", rows, lambda c: incidents.restoration_times(spark, c, f"{root}/times", f"{root}/checkpoint"))
+    opened, closed, names = {}, {}, {}
+    for _, i, name, sign, _, event, _ in rows:
+        (opened if sign == 1 else closed)[i] = event
+        names[i] = names.get(i) or (name and name.strip().upper())
+    groups = {}
+    for i, start in opened.items():
+        minutes = (closed[i] - start).total_seconds() / 60 if i in closed else None
+        groups.setdefault((names[i], start.date()), []).append(minutes)
+    want = set()
+    for key, found in groups.items():
+        over = [m for m in found if m is not None]
+        want.add((*key, len(found), len(found) - len(over), round(sum(over) / len(over), 6) if over else None, max(over, default=None)))
+    got = incidents.read_restoration_times(spark, f"{root}/times").collect()
+    assert {(*r[:4], r[4] and round(r[4], 6), r[5]) for r in got} == {(*w[:4], w[4], w[5]) for w in want} and len(got) == len(want)
+
+
+def test_alarms_are_raised_once_and_withdrawn(spark, root):
+    rows = _random_feed()
+    limits = {i: 30 * (i % 4) or None for i in range(75)}
+    table = spark.createDataFrame([(i, f"S{i % 5}", m) for i, m in limits.items()], "occurrence_id long, conjunto string, sla_minutes long")
+    _in_parts(spark, f"{root}-feed", rows, lambda c: incidents.sla_alarms(spark, c, table, f"{root}/alarms", f"{root}/checkpoint"))
+    now, opened, closed = max(r[6] for r in rows), {}, {}
+    for _, i, _, sign, _, event, seen in rows:
+        (opened if sign == 1 else closed)[i] = (event, seen)
+    want = []
+    for i, (start, seen) in opened.items():
+        if limits.get(i):
+            deadline = start + dt.timedelta(minutes=limits[i] + 1)
+            alarm_at = max(deadline, seen)
+            met = closed[i][1] if i in closed and closed[i][0] < deadline else None
+            if alarm_at <= now and (met is None or met > alarm_at):
+                want.append((i, f"S{i % 5}", deadline, alarm_at, met))
+    assert sorted(map(tuple, incidents.read_alarms(spark, f"{root}/alarms").collect())) == sorted(want)
+    assert any(w[4] for w in want) and len(want) > 10
+
+
+def test_a_batch_reads_only_the_run_before_it(spark, root, monkeypatch):
+    counts = spark.createDataFrame([("ALFA", 2, 20, ts(8))], "conjunto string, n_open long, ci_total long, last_event timestamp_ntz")
+    matrix = lambda: fixture.matrix(spark)
+    monitor.alert_batch(spark, counts, 3, matrix, root)
+
+    def refuse(*args):
+        raise AssertionError("the run table was read")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read_runs", refuse)
+        monitor.alert_batch(spark, counts.withColumn("n_open", F.lit(5).cast("long")), 5, matrix, root)
+    assert monitor.latest_panorama(spark, root).collect() == [("ALFA", 5, 20)]
+    assert "(+3)" in store.read_outbox(spark, root, monitor.batch_run_id(5)).first().message
