@@ -7,12 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridwatch.functions import instant_lit, whole_minutes
+from gridwatch.functions import epoch_seconds, exact_minutes, instant_lit, whole_minutes
 from gridwatch.operators.status import with_service_time
 
 # Size parameter of the daily quantile sketches: ranks are off by about 0.25 %.
 SKETCH_SIZE = 2000
 
+# Hours before an opening that tell how busy the crews are.
+BUSY_HOURS = 3
+
+# Learned occurrences that a group needs for an estimate of its own.
+ENOUGH = 200
+
 
 def restoration_curve(clean: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Per scope, the chance that an outage is over after a number of minutes.
@@ -59,3 +65,49 @@ def rolling_percentiles(daily: DataFrame, first: str, last: str, days: int = 28)
     )
     quantile = lambda q: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))
     return merged.select("period_end", "regional", "n_closed", *[quantile(q / 100).alias(f"p{q}") for q in (50, 90, 99)])
+
+
+def _with_load(clean: DataFrame, known_until) -> DataFrame:
+    """Add `load`: how many outages opened in the hours before each one,
+    against what was usual at that hour of the day up to known_until, in powers of two."""
+    hour = F.floor(epoch_seconds(F.col("opened_at")) / 3600)
+    per_hour = clean.groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    recent = per_hour.select(F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + BUSY_HOURS)).alias("hour"), "n").groupBy("hour").agg(F.sum("n").alias("recent"))
+    last = F.floor(epoch_seconds(known_until) / 3600)
+    usual = (
+        recent.where(F.col("hour") <= last)
+        .groupBy((F.col("hour") % 24).alias("of_day"))
+        .agg((F.sum("recent") / (F.floor((F.max("hour") - F.min("hour")) / 24) + 1)).alias("usual"))
+    )
+    known = recent.withColumn("of_day", F.col("hour") % 24).join(usual, "of_day", "left")
+    load = F.round(F.log2((F.col("recent") + 1) / (F.coalesce("usual", F.lit(0)) + 1))).cast("int")
+    return clean.withColumn("hour", hour).join(known.select("hour", load.alias("load")), "hour", "left").drop("hour").fillna(0, ["load"])
+
+
+def estimate_restoration(clean: DataFrame, learn_until: dt.datetime | str) -> DataFrame:
+    """How long each occurrence opened after learn_until will probably take,
+    from what was known when it opened.
+
+    The estimate is the median of the occurrences closed by learn_until with
+    the same scope that opened under a similar load: a storm makes every
+    outage longer.  Where fewer than 200 were alike, the median of the same load
+    counts, then that of all."""
+    until = instant_lit(learn_until)
+    rows = _with_load(clean, until).withColumn("actual_minutes", exact_minutes(F.col("opened_at"), F.col("closed_at")))
+    learned = rows.where(F.col("closed_at") <= until)
+    median = F.percentile_approx("actual_minutes", 0.5, 10_000)
+    # One row for each scope and load, each load, and everything.
+    groups = (
+        learned.rollup("load", "abrangencia")
+        .agg(F.grouping_id().alias("level"), F.count(F.lit(1)).alias("n"), median.alias("median"))
+        .where((F.col("n") >= ENOUGH) | (F.col("level") == 3))
+    )
+    alike = groups.where("level = 0").select(F.col("load").alias("load_a"), F.col("abrangencia").alias("scope"), F.col("median").alias("alike"))
+    loaded = groups.where("level = 1").select("load", F.col("median").alias("loaded"))
+    overall = groups.where("level = 3").select("median").first()
+    return (
+        rows.where(F.col("opened_at") > until)
+        .join(alike, (F.col("load") == F.col("load_a")) & F.col("abrangencia").eqNullSafe(F.col("scope")), "left")
+        .join(loaded, "load", "left")
+        .select("occurrence_id", "actual_minutes", F.coalesce("alike", "loaded", F.lit(overall[0] if overall and overall[0] is not None else 0.0)).alias("estimated_minutes"))
+    )

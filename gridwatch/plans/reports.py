@@ -258,6 +258,11 @@ def restoration_curve(spark: SparkSession, folder: str) -> DataFrame:
     return restoration.restoration_curve(clean(spark, folder), CUT_OFF)
 
 
+def estimate_restoration(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each occurrence since April will probably take, by what was known when it opened."""
+    return restoration.estimate_restoration(clean(spark, folder), "2024-04-01 00:00:00")
+
+
 def rolling_restoration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Restoration percentiles per regional over the 28 days up to each day, from stored daily summaries."""
     path = f"{state_root(spark, 'restoration')}/daily"

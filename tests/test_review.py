@@ -8,7 +8,7 @@ import pytest
 from gridwatch import schemas
 from gridwatch.functions.scan import rank_descending
 from gridwatch.operators import criticality, history, matching, restoration, together
-from gridwatch.plans import export, workbooks
+from gridwatch.plans import export, incremental, workbooks
 
 
 def at(text):
@@ -163,3 +163,47 @@ def test_export_without_critical_occurrences_is_empty(spark, root):
     none = spark.createDataFrame([], "conjunto string")
     exported = export.export_critical_occurrences(spark, clean, none, "2024-03-01 12:00:00", f"{root}/export")
     assert exported.columns == export.EXPORT_COLUMNS and exported.count() == 0
+
+
+def test_estimates_use_only_what_was_known(spark):
+    rng, rows = random.Random(9), []
+    for hour in range(24 * 90):
+        storm = hour // 24 % 10 == 3
+        for _ in range(rng.randint(8, 10) if storm else rng.randint(1, 3)):
+            opened = at("01-01 00:00") + dt.timedelta(hours=hour, minutes=rng.randrange(60))
+            minutes = rng.randint(280, 320) if storm else rng.randint(90, 110)
+            rows.append((len(rows), "A", "NORTE", rng.choice(["TRAFO", None]), 1, opened, opened + dt.timedelta(minutes=minutes), 60))
+    clean = spark.createDataFrame(rows, schemas.OCCURRENCES)
+    got = {r.occurrence_id: r for r in restoration.estimate_restoration(clean, "2024-02-20 00:00:00").collect()}
+    assert set(got) == {r[0] for r in rows if r[5] > at("02-20 00:00")}
+    assert sum(abs(r.actual_minutes - r.estimated_minutes) for r in got.values()) / len(got) < 40
+    # What happens after an instant changes no estimate made by then.
+    moment = at("03-10 12:30")
+    other = [(*r[:6], None, r[7]) if r[6] > moment else r for r in rows if r[5] <= moment]
+    other += [(10**6 + i, "B", "SUL", "TRAFO", 1, moment + dt.timedelta(minutes=i), None, 60) for i in range(1, 300)]
+    again = {r.occurrence_id: r.estimated_minutes for r in restoration.estimate_restoration(spark.createDataFrame(other, schemas.OCCURRENCES), "2024-02-20 00:00:00").collect()}
+    assert all(again[r[0]] == got[r[0]].estimated_minutes for r in rows if at("02-20 00:00") < r[5] <= moment)
+    assert restoration.estimate_restoration(clean, "2023-01-01 00:00:00").where("estimated_minutes = 0").count() == len(rows)
+
+
+def test_a_broken_load_is_repeated_and_a_finished_one_is_not(spark, root):
+    asked = []
+
+    def source(*rows, fails=False):
+        def read(since, until):
+            asked.append((since, until))
+            if fails:
+                raise ConnectionError("made-up failure")
+            return occurrences(spark, rows)
+
+        return read
+
+    march, april = at("03-01 00:00"), at("04-01 00:00")
+    incremental.load_changes(spark, source(("A", "02-01 00:00", None), ("B", "02-02 00:00", None)), root, march)
+    with pytest.raises(ConnectionError):
+        incremental.load_changes(spark, source(fails=True), root, april)
+    incremental.load_changes(spark, source(("A", "02-01 00:00", "03-05 00:00")), root, april)
+    incremental.load_changes(spark, source(fails=True), root, april)
+    assert asked == [(None, march), (march, april), (march, april)]
+    got = {(r.conjunto, r.closed_at, r.first_load, r.last_load) for r in incremental.read_copy(spark, root).collect()}
+    assert got == {("A", at("03-05 00:00"), march, april), ("B", None, march, march)}
