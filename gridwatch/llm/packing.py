@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm.grouping import runs
 from gridwatch.llm.storage import Scratch
-from gridwatch.llm.tokens import Encoder
+from gridwatch.llm.tokens import worker_encoder
 
 CAPACITY = 2048
 SHARD = 4096
@@ -34,7 +34,7 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def _pieces(tokenizer: str, end: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             for row, bounds, ids in encoder.encode(batch.column(1), end):
                 size = np.diff(bounds)

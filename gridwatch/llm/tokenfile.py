@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gridwatch.llm import files
 from gridwatch.llm.storage import Scratch
-from gridwatch.llm.tokens import Encoder
+from gridwatch.llm.tokens import worker_encoder
 
 BLOCK = 1024
 FITTING = 90
@@ -143,7 +143,7 @@ class Reader:
 
 def _write(folder: str, tokenizer: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         path, stream = files.create(folder, "part", ".tokens")
         writer = Writer(stream)
         for batch in batches:

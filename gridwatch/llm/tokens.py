@@ -2,12 +2,14 @@
 
 A tokenizer never merges across the white space before a word, so a text's ids
 are those of its words (each with the white space in front of it), one after
-the other. Words repeat a lot: each distinct one of a partition is encoded
-once, and texts are put together from these ids.
+the other. Words repeat a lot: a Python worker encodes each distinct one once,
+however many partitions it handles, and texts are put together from these ids.
 """
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,9 @@ from gridwatch.llm.grouping import gather
 # Words that one call of the tokenizer encodes.
 _TOGETHER = 8192
 
+# Distinct words that a worker remembers, about 40 bytes each; beyond that it starts anew.
+REMEMBERED = 1 << 21
+
 
 def _units(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the parts of each row that can be encoded apart."""
@@ -74,8 +79,6 @@ class Encoder:
             lows[::2], highs[::2] = low, high
             joined = source[gather(lows, highs)].tobytes().decode()
             apart = bool(self._specials) and sum(map(joined.count, self._specials)) == len(low) - 1
-            # Without marks, the strings of special tokens are ordinary text.
-            self._tokenizer.encode_special_tokens = not apart
             if apart:
                 ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint32)
                 marks = np.flatnonzero(ids == self._mark)
@@ -112,6 +115,8 @@ class Encoder:
         """Yields (first row, bounds, ids) by slice: row i's ids, with ``end``
         appended if there is one, are ``ids[bounds[i]:bounds[i + 1]]``."""
         for row, offsets, data in byte_slices(column, 4 << 20):
+            if len(self._known) > REMEMBERED:
+                self._forget()
             rows = len(offsets) - 1
             if len(data):
                 starts, ends = self._split(offsets, data)
@@ -131,3 +136,15 @@ class Encoder:
             place[bounds[1:] - 1] = False
             out[place] = ids
             yield row, bounds, out
+
+
+def worker_encoder(path: str) -> Encoder:
+    """This Python worker's encoder for a tokenizers file, with the words it knows
+    from earlier tasks.
+
+    Spark sends this module to every task anew, so the encoders are kept in a
+    module of their own, which stays for as long as the worker does."""
+    kept = sys.modules.setdefault("gridwatch_encoders", types.ModuleType("gridwatch_encoders"))
+    if not hasattr(kept, path):
+        setattr(kept, path, Encoder(path))
+    return getattr(kept, path)

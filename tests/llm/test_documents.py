@@ -128,7 +128,6 @@ def _library_ids(name, end):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [end] for r in ROWS]
 
 
@@ -142,6 +141,22 @@ def test_token_files_hold_the_library_ids(docs):
     assert ids == sorted(ids)
 
 
+def _crc(ids):
+    return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+
+
+def test_checksums_are_those_of_the_library_ids(docs):
+    found = tokenfile.checksums(tokenfile.write_tokens(docs, tokenizer_file("byte_bpe_50k.json"), end=2)).collect()
+    expected = [(r[0], len(ids), _crc(ids)) for r, ids in zip(ROWS, _library_ids("byte_bpe_50k.json", 2))]
+    assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in found), key=str) == sorted(expected, key=str)
+    pieces = packing.pack(docs, tokenizer_file("word_bpe_49k.json")).collect()
+    ids = [(r[0], ids) for r, ids in zip(ROWS, _library_ids("word_bpe_49k.json", 0))]
+    expected = [(doc, i, _crc(x[i : i + 2048])) for doc, x in ids for i in range(0, len(x), 2048)]
+    assert sorted(((r.doc_id, r.start, r.ids_crc32) for r in pieces), key=str) == sorted(expected, key=str)
+    # At most one sequence more than the tokens fill.
+    assert len({r.sequence_id for r in pieces}) <= -(-sum(len(x) for _, x in ids) // 2048) + 1
+
+
 def test_packing_places_every_piece_once(docs):
     rows = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), capacity=256, shard=16).collect()
     expected = []
