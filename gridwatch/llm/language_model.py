@@ -37,7 +37,7 @@ OWN = 2046
 SIZE = 32
 BATCH = 4096
 # A class has far fewer tokens than a partition, so its words learn in smaller steps.
-WORD_BATCH = 256
+WORD_BATCH = 512
 NOISE = 128
 RATE = 0.05
 # Words learn against contexts that stay as they are, which allows longer steps.
@@ -255,8 +255,8 @@ def _by_class(lexicon: Lexicon):
     return run
 
 
-def word_scores(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -> np.ndarray:
-    """Log-probability of each place's word (0 to n - 1) within its class, learned from the places in ``train``."""
+def _choices(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -> np.ndarray:
+    """Log-probability of each place's word among n, learned from the places in ``train``."""
     share = np.bincount(word[train], minlength=n) + 0.1
     share /= share.sum()
     t, bias = np.zeros((n, context.shape[1]), dtype=np.float32), np.log(share).astype(np.float32)[:, None]
@@ -264,17 +264,36 @@ def word_scores(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray
     order = random.permutation(train)
     for at in range(0, len(order), WORD_BATCH):
         some = order[at : at + WORD_BATCH]
-        drawn = np.searchsorted(sums, random.random(NOISE))
+        drawn = np.searchsorted(sums, random.random(min(n, NOISE)))
         up, down = _contrast(context[some], t, bias, share, word[some], drawn)
         rows = np.concatenate((word[some], drawn))
         _climb(t, past[0], rows, np.concatenate((up[:, None] * context[some], down.T @ context[some])), WORD_RATE)
         _climb(bias, past[1], rows, np.concatenate((up, down.sum(axis=0)))[:, None], WORD_RATE)
     out = np.empty(len(word))
-    for at in range(0, len(word), WORD_BATCH):
-        scores = context[at : at + WORD_BATCH] @ t.T + bias[:, 0]
-        own = scores[np.arange(len(scores)), word[at : at + WORD_BATCH]]
+    for at in range(0, len(word), BATCH):
+        scores = context[at : at + BATCH] @ t.T + bias[:, 0]
+        own = scores[np.arange(len(scores)), word[at : at + BATCH]]
         high = scores.max(axis=1)
-        out[at : at + WORD_BATCH] = own - high - np.log(np.exp(scores - high[:, None]).sum(axis=1))
+        out[at : at + BATCH] = own - high - np.log(np.exp(scores - high[:, None]).sum(axis=1))
+    return out
+
+
+def word_scores(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -> np.ndarray:
+    """Log-probability of each place's word (0 to n - 1) within its class.
+
+    The words of a class form groups, as many as a group has words: first the
+    group is chosen, then the word. Each choice is among few, and the
+    probabilities of all words still add up to one."""
+    width = max(1, math.isqrt(n))
+    group = word // width
+    out = _choices(context, group, -(-n // width), train)
+    learns = np.zeros(len(word), dtype=bool)
+    learns[train] = True
+    order = np.argsort(group, kind="stable")
+    for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        if len(places):
+            first = group[places[0]] * width
+            out[places] += _choices(context[places], word[places] - first, min(width, n - first), np.flatnonzero(learns[places]))
     return out
 
 
