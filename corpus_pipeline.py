@@ -15,18 +15,24 @@ from gridwatch.llm import neardup, packing, quality, queries, repeats
 from gridwatch.llm.storage import Scratch
 
 
-def _others(docs: DataFrame) -> tuple[str, ...]:
-    return tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
+_OTHERS = "other_columns"
+
+
+def _with_others(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns as one, so that none can be taken for a column of an operator."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    return docs.select("doc_id", "text", F.struct(*others, F.lit(True).alias("_")).alias(_OTHERS))
 
 
 def _documents(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` with the length of their new texts, in the order of ``columns``."""
-    return rows.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+    """``rows`` with the length of their new texts and the other columns again, in the order of ``columns``."""
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return rows.select(*[own.get(c, F.col(_OTHERS).getField(c).alias(c)) for c in columns])
 
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove poor lines, and documents that fail the quality rules."""
-    rows = quality.quality(docs, carry=_others(docs)).where("kept")
+    rows = quality.quality(_with_others(docs), carry=(_OTHERS,)).where("kept")
     return _documents(rows.withColumnRenamed("clean_text", "text"), docs.columns)
 
 
@@ -42,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has already."""
-    return _documents(repeats.remove_repeats(docs, carry=_others(docs)), docs.columns)
+    return _documents(repeats.remove_repeats(_with_others(docs), carry=(_OTHERS,)), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
