@@ -43,13 +43,15 @@ def keep_line(line: Column) -> Column:
     """Whether a line passes every line rule. Blank lines pass.
 
     Punctuation: at most a tenth of its characters are symbols or exclamation
-    and question marks, and a line of over 120 characters holds a sentence
+    and question marks, where these count only in a line that has three in a
+    row, so that "Why?" stays; and a line of over 120 characters holds a sentence
     end. Navigation: no menu separators. Boilerplate: a line of up to 200
     characters has none of the usual phrases.
     """
+    symbols = F.length(line) - F.length(_without(line, _SYMBOLS))
     marks = F.length(line) - F.length(_without(line, _SYMBOLS + "!?"))
     return (
-        (marks * 10 <= F.length(line))
+        ((marks * 10 <= F.length(line)) | ((symbols * 10 <= F.length(line)) & ~line.rlike("[!?]{3}")))
         & ((F.length(line) <= 120) | line.rlike(_SENTENCE_END))
         & ~(line.rlike(_SEPARATORS) & line.rlike(_MENU))
         & ~((F.length(line) <= _FURNITURE) & F.lower(line).rlike(_BOILERPLATE))

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridwatch.llm import language_model, neardup, packing, pieces, quality, repeats, tokenfile
 from gridwatch.llm.queries import tokenizer_file
@@ -124,6 +125,12 @@ def test_quality_measures_equal_a_plain_count(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_short_replies_stay(spark):
+    lines = ["Why?", "Yes!", "Really?!", "No!!!", "Wow ???", "# $ %", "A line of plain words."]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert {r.line for r in rows.where(quality.keep_line(F.col("line"))).collect()} == {"Why?", "Yes!", "Really?!", "A line of plain words."}
+
+
 def _library_ids(name, end):
     from tokenizers import Tokenizer
 
