@@ -50,21 +50,26 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _record_id(page_id: int | None, digest: str, *more: str) -> str:
+    """An id that a revisit can work out for its response, as both have the same payload."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, chr(10).join((str(page_id), digest, *more)))}>"
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """A WARC record. With ``refers_to`` it is a revisit, which keeps the HTTP header and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     body = http if revisit else http + payload
-    name = f"{url}\n{page_id}"
+    digest = _digest(payload)
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>",
+        f"WARC-Record-ID: {_record_id(page_id, digest, *(['revisit', url or ''] if revisit else []))}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {' '.join((url or '').split())}",
-        f"WARC-Payload-Digest: sha1:{_digest(payload)}",
+        f"WARC-Payload-Digest: sha1:{digest}",
         *(["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"] if revisit else []),
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>"] if revisit else []),
+        *([f"WARC-Refers-To: {_record_id(refers_to, digest)}", f"WARC-Refers-To-Page-ID: {refers_to}"] if revisit else []),
         *([f"WARC-Page-ID: {page_id}"] if page_id is not None else []),
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(body)}",
@@ -247,7 +252,7 @@ def read_records(captures: DataFrame) -> DataFrame:
                 digest, kind = headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"]
                 if kind == "response" and (digest != _digest(payload) or len(payload) != length):
                     raise ValueError(f"damaged record at {at} of {path}")
-                page, refers = headers.get("WARC-Page-ID"), headers.get("WARC-Refers-To")
+                page, refers = headers.get("WARC-Page-ID"), headers.get("WARC-Refers-To-Page-ID")
                 rows.append(
                     (
                         int(page) if page else None,
@@ -255,7 +260,7 @@ def read_records(captures: DataFrame) -> DataFrame:
                         length,
                         digest,
                         kind,
-                        int(refers.rsplit(":", 1)[1].rstrip(">")) if refers else None,
+                        int(refers) if refers else None,
                         payload if kind == "response" else None,
                     )
                 )

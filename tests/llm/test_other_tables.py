@@ -67,3 +67,12 @@ def test_preferences_share_the_prompt(spark):
     (learn,) = rows[1].chosen_learn
     assert rows[1].chosen[learn.start : learn.end] == "Because.<|im_end|>"
     assert rows[2].prompt == "" and rows[2].chosen == "<|im_start|>user\n<|im_end|>\n"
+
+
+def test_revisits_name_the_record_of_their_response():
+    def headers(*page):
+        return webarchive.parse(webarchive.record(*page, "2024-01-01T00:00:00Z"))[0]
+
+    response, revisit = headers(9, "http://a.example/", b"same", None), headers(2, "http://b.example/", b"same", 9)
+    assert revisit["WARC-Refers-To"] == response["WARC-Record-ID"] != revisit["WARC-Record-ID"]
+    assert response["WARC-Record-ID"] != headers(9, "http://a.example/", b"other", None)["WARC-Record-ID"]
