@@ -6,7 +6,10 @@ coordinates, so most lists never need merging: with a set's pairs ordered from
 rare to frequent, two sets that agree on at least ``agree`` coordinates share
 a pair within the first ``shared - agree + 1`` of each (prefix), and sets with
 fewer than ``agree`` shared pairs are skipped altogether. What remains falls
-into small families, in which links are confirmed on the full sets.
+into families. Within one, shingles are ordered from rare to frequent too, and
+only sets that share one of their first are candidates, so that pages with a
+common template don't meet. Candidates that agree on ``agree`` coordinates are
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -36,10 +39,19 @@ def _digest(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(mix(values), bounds[:-1]) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def signatures(bounds: np.ndarray, values: np.ndarray, coordinates: int) -> np.ndarray:
+    """The least hash of each set under every coordinate's own hash function; no set may be empty."""
+    seeds = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64))
+    flips, factors = seeds[:coordinates], seeds[coordinates:] | np.uint64(1)
+    found = np.zeros((len(bounds) - 1, coordinates), dtype=np.int32)
+    for j in range(coordinates):
+        least = np.minimum.reduceat((values ^ flips[j]) * factors[j], bounds[:-1])
+        found[:, j] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return found
+
+
 def _sketch(words: int, coordinates: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64))
-        flips, factors = seeds[:coordinates], seeds[coordinates:] | np.uint64(1)
         for batch in batches:
             for row, bounds, values in shingle_sets(batch.column(1), words):
                 sizes = np.diff(bounds)
@@ -47,11 +59,9 @@ def _sketch(words: int, coordinates: int):
                 digest = np.zeros(len(sizes), dtype=np.int64)
                 signature = np.zeros((len(sizes), coordinates), dtype=np.int32)
                 if len(full):
-                    starts = bounds[full]
-                    digest[full] = _digest(np.append(starts, len(values)), values)
-                    for j in range(coordinates):
-                        least = np.minimum.reduceat((values ^ flips[j]) * factors[j], starts)
-                        signature[full, j] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                    solid = np.append(bounds[full], len(values))
+                    digest[full] = _digest(solid, values)
+                    signature[full] = signatures(solid, values, coordinates)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(row, len(sizes)),
@@ -68,8 +78,8 @@ def _sketch(words: int, coordinates: int):
     return run
 
 
-def _shingled(words: int):
-    """(doc_id, digest, tasks, text) to (digest, family, task, label, shingles)."""
+def _shingled(words: int, coordinates: int):
+    """(family, digest, text) to (family, digest, signature, shingles)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,62 +90,88 @@ def _shingled(words: int):
                     pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * 8).astype(np.int64).tobytes()), raw]
                 )
                 same = np.zeros(len(bounds) - 1, dtype=bool)
+                signature = np.zeros((len(bounds) - 1, coordinates), dtype=np.int32)
                 full = np.flatnonzero(np.diff(bounds))
                 if len(full):  # a repeated doc_id also brings the texts that aren't meant
-                    found = _digest(np.append(bounds[full], len(values)), values)
-                    same[full] = found == part.column("digest").to_numpy()[full]
+                    solid = np.append(bounds[full], len(values))
+                    same[full] = _digest(solid, values) == part.column("digest").to_numpy()[full]
+                    signature[full] = signatures(solid, values, coordinates)
+                ends = np.arange(len(bounds), dtype=np.int32) * 4 * coordinates
+                packed = pa.Array.from_buffers(pa.binary(), len(same), [None, pa.py_buffer(ends), pa.py_buffer(signature)])
                 out = pa.RecordBatch.from_arrays(
-                    [part.column("family"), part.column("digest"), sets.cast(pa.binary())], ["family", "digest", "shingles"]
+                    [part.column("family"), part.column("digest"), packed, sets.cast(pa.binary())],
+                    ["family", "digest", "signature", "shingles"],
                 )
                 yield out.filter(pa.array(same))
 
     return run
 
 
-class _Group:
-    """Shingle sets of one comparison, with an index of those not reached yet."""
+class Group:
+    """Shingle sets of one comparison, with an index of those not reached yet.
 
-    def __init__(self, sets: list[np.ndarray]):
+    Shingles are numbered from rare to frequent. Similar sets share so many
+    that the rarest shared one is near the front of both: of the smaller set,
+    which shares 2p / (100 + p) of its shingles at least, and of the larger,
+    which shares p percent. Only these front parts are posted and looked up.
+    """
+
+    def __init__(self, sets: list[np.ndarray], signature: np.ndarray, percent: int, agree: int):
+        self.signature, self.percent, self.agree = signature, percent, agree
         self.sizes = np.array([len(x) for x in sets])
-        values, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        several = counts > 1  # a shingle of one set alone never counts as shared
-        number = np.cumsum(several) - 1
-        owner = np.repeat(np.arange(len(sets)), self.sizes)
-        kept = several[at]
-        self.shingle, self.owner = number[at[kept]], owner[kept]
-        self.first = np.searchsorted(self.owner, np.arange(len(sets) + 1))
-        self.n = int(several.sum())
+        self.first = np.concatenate(([0], np.cumsum(self.sizes)))
+        _, at, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), dtype=np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        self.owner = np.repeat(np.arange(len(sets)), self.sizes)
+        self.shingle = rank[at][np.lexsort((rank[at], self.owner))]
+        self.own = np.zeros(len(counts), dtype=bool)
+        place = np.arange(len(self.shingle)) - self.first[self.owner]
+        several = self.shingle >= np.count_nonzero(counts == 1)
+        as_larger = self.sizes + (-percent * self.sizes) // 100
+        as_smaller = self.sizes + (-2 * percent * self.sizes) // (100 + percent)
+        self.larger = several & (place <= as_larger[self.owner])
+        self.smaller = several & (place <= as_smaller[self.owner])
+        self.confirmed = 0
         self.index(np.ones(len(sets), dtype=bool))
 
+    def _post(self, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(self.shingle[use], kind="stable")
+        return self.owner[use][order], np.searchsorted(self.shingle[use][order], np.arange(len(self.own) + 1))
+
     def index(self, wanted: np.ndarray) -> None:
         use = wanted[self.owner]
-        order = np.argsort(self.shingle[use], kind="stable")
-        self.lists = self.owner[use][order]
-        self.starts = np.searchsorted(self.shingle[use][order], np.arange(self.n + 1))
+        self.posted = [(self.larger, *self._post(use & self.smaller)), (self.smaller, *self._post(use & self.larger))]
         self.indexed = int(wanted.sum())
 
-    def similar(self, x: int, percent: int) -> np.ndarray:
-        """The indexed sets whose similarity to set x is at least ``percent``."""
-        own = self.shingle[self.first[x] : self.first[x + 1]]
-        hits = self.lists[gather(self.starts[own], self.starts[own + 1])]
-        shared = np.bincount(hits, minlength=len(self.sizes))
-        return np.flatnonzero((shared > 0) & (100 * shared >= percent * (self.sizes + self.sizes[x] - shared)))
-
-
-def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    def similar(self, x: int, wanted: np.ndarray) -> np.ndarray:
+        """The indexed and ``wanted`` sets that are similar to set x."""
+        span = slice(self.first[x], self.first[x + 1])
+        near = np.zeros(len(self.sizes), dtype=bool)
+        for front, lists, starts in self.posted:
+            looked_up = self.shingle[span][front[span]]
+            near[lists[gather(starts[looked_up], starts[looked_up + 1])]] = True
+        near = np.flatnonzero(near & wanted)
+        near = near[(self.signature[near] == self.signature[x]).sum(axis=1) >= self.agree]
+        if not len(near):
+            return near
+        self.confirmed += len(near)
+        self.own[self.shingle[span]] = True
+        hits = self.own[self.shingle[gather(self.first[near], self.first[near + 1])]]
+        self.own[self.shingle[span]] = False
+        shared = np.add.reduceat(hits, np.cumsum(self.sizes[near]) - self.sizes[near], dtype=np.int64)
+        return near[100 * shared >= self.percent * (self.sizes[near] + self.sizes[x] - shared)]
+
+
+def spanning_links(group: Group, labels: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect all sets that similar pairs connect.
 
     Sets with equal labels are connected already. A set is only compared with
     sets that nothing has reached yet, so a large group of near copies costs
     about one comparison per member, and no pair is listed twice.
     """
-    if len(sets) == 2:
-        a, b = sets
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return [(0, 1)] if labels[0] != labels[1] and 100 * shared >= percent * (len(a) + len(b) - shared) else []
-    group, fresh, links = _Group(sets), np.ones(len(sets), dtype=bool), []
-    left = len(sets)
-    for seed in range(len(sets)):
+    fresh, links, left = np.ones(len(labels), dtype=bool), [], len(labels)
+    for seed in range(len(labels)):
         if not fresh[seed]:
             continue
         stack = list(np.flatnonzero(fresh & (labels == labels[seed])))
@@ -145,8 +181,7 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
             if left < group.indexed // 2:
                 group.index(fresh)
             x = stack.pop()
-            found = group.similar(x, percent)
-            for y in found[fresh[found]]:
+            for y in group.similar(x, fresh):
                 if fresh[y]:
                     links.append((int(x), int(y)))
                     joined = np.flatnonzero(fresh & (labels == labels[y]))
@@ -156,8 +191,8 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
     return links
 
 
-def _link(percent: int):
-    """Rows (task, digest, label, shingles), sorted by task, to links."""
+def _link(percent: int, agree: int):
+    """Rows (task, digest, label, signature, shingles), sorted by task, to links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, "task"):
@@ -165,7 +200,8 @@ def _link(percent: int):
                 continue
             sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in group.column("shingles")]
             digest = group.column("digest").to_numpy()
-            links = spanning_links(sets, group.column("label").to_numpy(), percent)
+            signature = np.stack([np.frombuffer(x.as_buffer(), dtype=np.int32) for x in group.column("signature")])
+            links = spanning_links(Group(sets, signature, percent, agree), group.column("label").to_numpy())
             if links:
                 a, b = np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(digest[a]), pa.array(digest[b])], ["a", "b"])
@@ -173,12 +209,12 @@ def _link(percent: int):
     return run
 
 
-def _compare(rows: DataFrame, percent: int) -> DataFrame:
+def _compare(rows: DataFrame, percent: int, agree: int) -> DataFrame:
     return (
-        rows.select("task", "digest", "label", "shingles")
+        rows.select("task", "digest", "label", "signature", "shingles")
         .repartition("task")
         .sortWithinPartitions("task")
-        .mapInArrow(_link(percent), "a long, b long")
+        .mapInArrow(_link(percent, agree), "a long, b long")
     )
 
 
@@ -204,8 +240,8 @@ def _families(sketches: DataFrame, scratch: Scratch, coordinates: int, agree: in
     return named.select("digest", F.coalesce("component", "digest").alias("family"))
 
 
-def _links(sets: DataFrame, scratch: Scratch, percent: int, block: int) -> DataFrame:
-    """Confirmed links between the sets (family, digest, shingles), enough to connect what is connected.
+def _links(sets: DataFrame, scratch: Scratch, percent: int, agree: int, block: int) -> DataFrame:
+    """Confirmed links between the sets (family, digest, signature, shingles), enough to connect what is connected.
 
     A family of up to ``block`` shingles is one task. A larger one is cut into
     blocks: first each block is compared within itself, together with a few
@@ -218,8 +254,9 @@ def _links(sets: DataFrame, scratch: Scratch, percent: int, block: int) -> DataF
     sizes = scratch.keep(sizes.withColumn("blocks", F.ceil(F.col("total") / block).cast("long")), "sizes")
     sets = sets.join(sizes, "family")
     small = _compare(
-        sets.where("blocks = 1").select(F.col("family").alias("task"), "digest", F.col("digest").alias("label"), "shingles"),
+        sets.where("blocks = 1").select(F.col("family").alias("task"), "digest", F.col("digest").alias("label"), "signature", "shingles"),
         percent,
+        agree,
     )
     if sizes.where("blocks > 1").isEmpty():
         return scratch.keep(small, "links")
@@ -228,9 +265,10 @@ def _links(sets: DataFrame, scratch: Scratch, percent: int, block: int) -> DataF
     homes = F.when(visits, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     within = _compare(
         large.withColumn("home", F.explode(homes)).select(
-            F.xxhash64("family", "home").alias("task"), "digest", F.col("digest").alias("label"), "shingles"
+            F.xxhash64("family", "home").alias("task"), "digest", F.col("digest").alias("label"), "signature", "shingles"
         ),
         percent,
+        agree,
     )
     first = scratch.keep(small.union(within), "links-within")
     groups = connected(first, scratch, "groups").withColumnRenamed("id", "digest")
@@ -238,7 +276,7 @@ def _links(sets: DataFrame, scratch: Scratch, percent: int, block: int) -> DataF
     by_label = large.groupBy("family", "label").agg(F.count(F.lit(1)).alias("n"))
     main = by_label.groupBy("family").agg(F.max_by("label", F.struct("n", "label")).alias("main"))
     rows = scratch.keep(
-        large.join(main, "family").select("family", "digest", "label", "blocks", "block", "shingles", (F.col("label") == F.col("main")).alias("settled")),
+        large.join(main, "family").select("family", "digest", "label", "blocks", "block", "signature", "shingles", (F.col("label") == F.col("main")).alias("settled")),
         "blocks",
     )
     # Sets outside the main group form blocks of their own, each of which meets every block of the family.
@@ -252,7 +290,7 @@ def _links(sets: DataFrame, scratch: Scratch, percent: int, block: int) -> DataF
     between = rows.where("not settled").withColumn("other", F.explode(every)).withColumn(
         "task", F.xxhash64("family", F.lit("loose"), F.least("group", "other"), F.greatest("group", "other"))
     )
-    across = _compare(settled.unionByName(with_main).unionByName(between), percent)
+    across = _compare(settled.unionByName(with_main).unionByName(between), percent, agree)
     return scratch.keep(first.union(across), "links")
 
 
@@ -289,10 +327,10 @@ def near_duplicates(
     sets = (
         texts.join(wanted.hint("shuffle_hash"), "doc_id")
         .select("family", "digest", "text")
-        .mapInArrow(_shingled(words), "family long, digest long, shingles binary")
+        .mapInArrow(_shingled(words, coordinates), "family long, digest long, signature binary, shingles binary")
         .dropDuplicates(["digest"])
     )
-    links = _links(scratch.keep(sets, "sets"), scratch, percent, block)
+    links = _links(scratch.keep(sets, "sets"), scratch, percent, agree, block)
     groups = connected(links, scratch, "components").withColumnRenamed("id", "digest")
     named = sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "digest")).alias("group")

@@ -78,6 +78,34 @@ def test_near_duplicates_equal_all_pairs(docs, block):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def _numbered(sets):
+    """A comparison of sets of numbers, each with its signature."""
+    sets = [np.array(sorted(x), dtype=np.uint64) for x in sets]
+    bounds = np.concatenate(([0], np.cumsum([len(x) for x in sets])))
+    signature = neardup.signatures(bounds, np.concatenate(sets), neardup.COORDINATES)
+    return neardup.Group(sets, signature, 75, neardup.AGREE)
+
+
+@pytest.mark.parametrize("common", [240, 320])
+def test_pages_of_one_template_are_not_compared(common):
+    pages = [{*range(common), *range(1000 * i, 1000 * i + 400 - common)} for i in range(1, 600)]
+    copies = [{*pages[0], 7 * 10**6 + i} for i in range(50)]
+    group = _numbered(pages + copies)
+    links = neardup.spanning_links(group, np.arange(len(pages + copies)))
+    assert len(links) == 50 and group.confirmed < 2000  # of 210,000 pairs
+
+
+def test_candidates_hold_every_similar_set():
+    rng = random.Random(4)
+    for _ in range(60):
+        sets = [set(rng.sample(range(size), rng.randint(max(1, size // 2), size))) for size in [rng.randint(1, 60)] * 12]
+        group = _numbered(sets)
+        group.agree = 0
+        for x in range(12):
+            alike = {y for y in range(12) if 100 * len(sets[x] & sets[y]) >= 75 * len(sets[x] | sets[y])}
+            assert {x, *group.similar(x, np.ones(12, dtype=bool))} == alike
+
+
 @pytest.mark.parametrize("frequent", [repeats.FREQUENT, 3])
 def test_repeats_equal_every_passage(docs, frequent):
     first = {}
