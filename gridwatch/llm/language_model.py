@@ -114,20 +114,29 @@ def _contexts(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _climb(target: np.ndarray, past: np.ndarray, rows: np.ndarray, values: np.ndarray, rate: float) -> None:
     """Move rows of target along their summed gradients; ``past`` holds each row's squared gradients so far (Adagrad)."""
-    order = np.argsort(rows, kind="stable")
+    # Numpy sorts 16-bit numbers by radix, several times as fast.
+    order = np.argsort(rows.astype(np.uint16) if len(target) <= 1 << 16 else rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
     total = np.add.reduceat(values[order], first, axis=0)
-    past[rows[first]] += (total * total).mean(axis=1)
-    target[rows[first]] += np.float32(rate) * total / np.sqrt(past[rows[first]] + np.float32(1e-6))[:, None]
+    rows = rows[first]
+    past[rows] += np.einsum("ij,ij->i", total, total) / np.float32(total.shape[1])
+    total *= (np.float32(rate) / np.sqrt(past[rows] + np.float32(1e-6)))[:, None]
+    target[rows] += total
 
 
 def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, noise: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the scores of each word and of the noise drawn for all: towards the word, away from the noise."""
     prior = np.log(len(drawn) * noise).astype(np.float32)
-    own = (context * t[word]).sum(axis=1) + bias[word, 0] - prior[word]
-    other = context @ t[drawn].T + (bias[drawn, 0] - prior[drawn])
-    return 1 / (1 + np.exp(np.clip(own, -30, 30))), -1 / (1 + np.exp(np.clip(-other, -30, 30)))
+    own = np.einsum("ij,ij->i", context, t[word]) + bias[word, 0] - prior[word]
+    other = context @ -t[drawn].T
+    other -= bias[drawn, 0] - prior[drawn]
+    for scores, sign in ((own, 1), (other, -1)):  # in place: the logistic function of -own and of the noise's scores
+        np.minimum(scores, 30, out=scores)
+        np.exp(scores, out=scores)
+        scores += 1
+        np.divide(sign, scores, out=scores)
+    return own, other
 
 
 class Model:
@@ -147,7 +156,8 @@ class Model:
         drawn = np.searchsorted(np.cumsum(self.noise)[:-1], random.random(NOISE))
         context = a[one] + b[two]
         up, down = _contrast(context, t, bias, self.noise, word, drawn)
-        to_context = up[:, None] * t[word] + down @ t[drawn]
+        to_context = down @ t[drawn]
+        to_context += up[:, None] * t[word]
         to_word = np.concatenate((up[:, None] * context, down.T @ context))
         rows = np.concatenate((word, drawn))
         gradients = ((one, to_context), (two, to_context), (rows, to_word), (rows, np.concatenate((up, down.sum(axis=0)))[:, None]))
@@ -274,7 +284,8 @@ def _choices(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -
         scores = context[at : at + BATCH] @ t.T + bias[:, 0]
         own = scores[np.arange(len(scores)), word[at : at + BATCH]]
         high = scores.max(axis=1)
-        out[at : at + BATCH] = own - high - np.log(np.exp(scores - high[:, None]).sum(axis=1))
+        scores -= high[:, None]
+        out[at : at + BATCH] = own - high - np.log(np.exp(scores, out=scores).sum(axis=1))
     return out
 
 
