@@ -19,11 +19,15 @@ _SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*(\s|$)"""
 # Separators between the entries of a menu or a breadcrumb trail.
 _MENU = r"(\s[|›»·•>]\s.*){2}|^\s*[|›»·•>]\s|\s[|›»·•>]\s*$"
 _SEPARATORS = r"[|›»·•>]"
-# Phrases of page furniture, in lower case. A longer line is prose that mentions them.
+# A longer line is prose that mentions page furniture.
 _FURNITURE = 200
-_BOILERPLATE = (
+# Phrases of page furniture in English, German, French and Spanish, in lower case.
+BOILERPLATE = (
     r"cookie|javascript|privacy policy|terms of (use|service)|all rights reserved|subscribe to|sign up|log ?in\b"
     r"|click here|share (this|on)|read more|lorem ipsum|licensed under|released under the|©"
+    r"|alle rechte vorbehalten|datenschutzerklärung|nutzungsbedingungen|weiterlesen|jetzt anmelden|hier klicken"
+    r"|tous droits réservés|politique de confidentialité|mentions légales|lire la suite|cliquez ici|abonnez-vous"
+    r"|todos los derechos reservados|política de privacidad|aviso legal|leer más|haz clic aquí|suscríbete"
 )
 SHORTEST = 50
 MOST_REPEATED = 50
@@ -39,14 +43,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def keep_line(line: Column) -> Column:
+def keep_line(line: Column, boilerplate: str = BOILERPLATE) -> Column:
     """Whether a line passes every line rule. Blank lines pass.
 
     Punctuation: at most a tenth of its characters are symbols or exclamation
     and question marks, where these count only in a line that has three in a
     row, so that "Why?" stays; and a line of over 120 characters holds a sentence
     end. Navigation: no menu separators. Boilerplate: a line of up to 200
-    characters has none of the usual phrases.
+    characters matches ``boilerplate`` nowhere, a pattern of lower-case phrases.
     """
     symbols = F.length(line) - F.length(_without(line, _SYMBOLS))
     marks = F.length(line) - F.length(_without(line, _SYMBOLS + "!?"))
@@ -54,11 +58,11 @@ def keep_line(line: Column) -> Column:
         ((marks * 10 <= F.length(line)) | ((symbols * 10 <= F.length(line)) & ~line.rlike("[!?]{3}")))
         & ((F.length(line) <= 120) | line.rlike(_SENTENCE_END))
         & ~(line.rlike(_SEPARATORS) & line.rlike(_MENU))
-        & ~((F.length(line) <= _FURNITURE) & F.lower(line).rlike(_BOILERPLATE))
+        & ~((F.length(line) <= _FURNITURE) & F.lower(line).rlike(boilerplate))
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, boilerplate: str = BOILERPLATE) -> DataFrame:
     """``docs`` (columns doc_id and text) with the measures of each text and its cleaned text.
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal
@@ -82,7 +86,7 @@ def measured(docs: DataFrame) -> DataFrame:
     # Each repeated window adds the words up to the next one, at most three.
     covered = F.transform("_places", lambda p, i: F.least(F.coalesce(F.get("_places", i + 1) - p, F.lit(3)), F.lit(3)))
     worded = F.filter("_lines", lambda x: F.length(_without(x, _BLANKS)) > 0)
-    rows = rows.withColumn("_solid", F.length(_without(text, _BLANKS))).withColumn("_worded", worded).withColumn("_kept", F.filter("_lines", keep_line))
+    rows = rows.withColumn("_solid", F.length(_without(text, _BLANKS))).withColumn("_worded", worded).withColumn("_kept", F.filter("_lines", lambda x: keep_line(x, boilerplate)))
     clean = F.array_join("_kept", "\n")
     measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
@@ -97,17 +101,20 @@ def measured(docs: DataFrame) -> DataFrame:
     return rows.select(*docs.columns, F.inline_outer(F.array(measures)))
 
 
-def quality(docs: DataFrame, most_lost: int = MOST_LOST, carry: tuple[str, ...] = ()) -> DataFrame:
+def quality(
+    docs: DataFrame, most_lost: int = MOST_LOST, carry: tuple[str, ...] = (), boilerplate: str = BOILERPLATE
+) -> DataFrame:
     """One row per document: doc_id, the measures, base_failed, kept and clean_text.
 
     base_failed: under 50 words, or over half of the words lie in repeated
     3-word windows. kept: not base_failed, and at most ``most_lost`` percent
     of the word characters lay in removed lines. Null and empty texts fail.
-    Repeated rows are judged alike. Columns named in ``carry`` follow
+    Repeated rows are judged alike, and long texts are judged whole. For pages
+    in other languages, pass their phrases as ``boilerplate``. Columns named in ``carry`` follow
     unchanged, others are ignored.
     """
     carried = F.struct(F.lit(0).alias("_"), *(F.col(c) for c in carry)).alias("carried")
-    rows = measured(docs.select("doc_id", F.col("text").cast("string").alias("text"), carried)).drop("text")
+    rows = measured(docs.select("doc_id", F.col("text").cast("string").alias("text"), carried), boilerplate).drop("text")
     failed = (F.col("n_words") < SHORTEST) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     kept = ~F.col("base_failed") & (100 * F.col("lost_chars") <= most_lost * F.col("word_chars"))
     rows = rows.withColumn("base_failed", failed).withColumn("kept", kept)

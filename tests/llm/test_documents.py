@@ -153,6 +153,14 @@ def test_quality_measures_equal_a_plain_count(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_page_furniture_goes_in_several_languages(spark):
+    furniture = ["Alle Rechte vorbehalten.", "Tous droits réservés", "Todos los derechos reservados.", "Read more"]
+    prose = ["Sie lesen weiter.", "Elle lit bien.", "Leer es bueno.", "Er bestellt. " * 20 + "Alle Rechte vorbehalten."]
+    rows = spark.createDataFrame([(x,) for x in furniture + prose], "line string")
+    assert {r.line for r in rows.where(quality.keep_line(F.col("line"))).collect()} == set(prose)
+    assert rows.where(~quality.keep_line(F.col("line"), "leer es")).count() == 1
+
+
 def test_short_replies_stay(spark):
     lines = ["Why?", "Yes!", "Really?!", "No!!!", "Wow ???", "# $ %", "A line of plain words."]
     rows = spark.createDataFrame([(x,) for x in lines], "line string")
