@@ -357,6 +357,7 @@ def score_texts(docs: DataFrame, own: int = OWN) -> DataFrame:
     top = frequent.union(counts.where(F.col("word") == END)).toPandas()
     lexicon = Lexicon(top["word"].to_numpy(np.int64), top["count"].to_numpy(np.int64), max(1, math.isqrt(distinct - len(top))))
     sums = counts.mapInArrow(_class_counts(lexicon), "class long, count long").groupBy("class").agg(F.sum("count").alias("count")).toPandas()
+    scratch.drop("counts")
     unigram = np.zeros(lexicon.classes)
     unigram[sums["class"].to_numpy(np.int64)] = sums["count"]
     model = Model((unigram + 1) / (unigram + 1).sum())
