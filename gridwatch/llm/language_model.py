@@ -118,25 +118,33 @@ def _climb(target: np.ndarray, past: np.ndarray, rows: np.ndarray, values: np.nd
     order = np.argsort(rows.astype(np.uint16) if len(target) <= 1 << 16 else rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    total = np.add.reduceat(values[order], first, axis=0)
+    total = np.add.reduceat(values.take(order, axis=0), first, axis=0)
     rows = rows[first]
     past[rows] += np.einsum("ij,ij->i", total, total) / np.float32(total.shape[1])
     total *= (np.float32(rate) / np.sqrt(past[rows] + np.float32(1e-6)))[:, None]
     target[rows] += total
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(x)) within 0.0003, in place. Steps of training need no more,
+    and ten squarings of 1 + x / 1024 take a third of the time of the exponential."""
+    x *= np.float32(1 / 1024)
+    x += 1
+    np.maximum(x, np.float32(0), out=x)
+    with np.errstate(over="ignore", under="ignore"):
+        for _ in range(10):
+            x *= x
+    x += 1
+    return np.divide(1, x, out=x)
+
+
 def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, noise: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of the scores of each word and of the noise drawn for all: towards the word, away from the noise."""
     prior = np.log(len(drawn) * noise).astype(np.float32)
-    own = np.einsum("ij,ij->i", context, t[word]) + bias[word, 0] - prior[word]
+    own = np.einsum("ij,ij->i", context, t.take(word, axis=0)) + bias[word, 0] - prior[word]
     other = context @ -t[drawn].T
     other -= bias[drawn, 0] - prior[drawn]
-    for scores, sign in ((own, 1), (other, -1)):  # in place: the logistic function of -own and of the noise's scores
-        np.minimum(scores, 30, out=scores)
-        np.exp(scores, out=scores)
-        scores += 1
-        np.divide(sign, scores, out=scores)
-    return own, other
+    return _logistic(own), -_logistic(other)
 
 
 class Model:
@@ -154,10 +162,11 @@ class Model:
         """One step of noise-contrastive estimation on a batch; the batch shares its noise words."""
         a, b, t, bias = self.parts
         drawn = np.searchsorted(np.cumsum(self.noise)[:-1], random.random(NOISE))
-        context = a[one] + b[two]
+        context = a.take(one, axis=0)
+        context += b.take(two, axis=0)
         up, down = _contrast(context, t, bias, self.noise, word, drawn)
         to_context = down @ t[drawn]
-        to_context += up[:, None] * t[word]
+        to_context += up[:, None] * t.take(word, axis=0)
         to_word = np.concatenate((up[:, None] * context, down.T @ context))
         rows = np.concatenate((word, drawn))
         gradients = ((one, to_context), (two, to_context), (rows, to_word), (rows, np.concatenate((up, down.sum(axis=0)))[:, None]))
@@ -275,9 +284,10 @@ def _choices(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -
     for at in range(0, len(order), WORD_BATCH):
         some = order[at : at + WORD_BATCH]
         drawn = np.searchsorted(sums, random.random(min(n, NOISE)))
-        up, down = _contrast(context[some], t, bias, share, word[some], drawn)
+        near = context.take(some, axis=0)
+        up, down = _contrast(near, t, bias, share, word[some], drawn)
         rows = np.concatenate((word[some], drawn))
-        _climb(t, past[0], rows, np.concatenate((up[:, None] * context[some], down.T @ context[some])), WORD_RATE)
+        _climb(t, past[0], rows, np.concatenate((up[:, None] * near, down.T @ near)), WORD_RATE)
         _climb(bias, past[1], rows, np.concatenate((up, down.sum(axis=0)))[:, None], WORD_RATE)
     out = np.empty(len(word))
     for at in range(0, len(word), BATCH):
@@ -304,7 +314,7 @@ def word_scores(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray
     for places in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
         if len(places):
             first = group[places[0]] * width
-            out[places] += _choices(context[places], word[places] - first, min(width, n - first), np.flatnonzero(learns[places]))
+            out[places] += _choices(context.take(places, axis=0), word[places] - first, min(width, n - first), np.flatnonzero(learns[places]))
     return out
 
 
@@ -322,7 +332,7 @@ def _within(model: Model):
             # The last number stands for a word that training never saw.
             at = np.searchsorted(known, word)
             at[np.append(known, 0)[at] != word] = len(known)
-            score = word_scores(a[one] + b[two], at, len(known) + 1, train) / np.log(10)
+            score = word_scores(a.take(one, axis=0) + b.take(two, axis=0), at, len(known) + 1, train) / np.log(10)
             texts, which = np.unique(who, return_inverse=True)
             log = np.log10(np.append(counts, 0) + 0.1)[at]
             sums = [np.bincount(which, weights=x) for x in (log, score, at < len(known))]

@@ -255,6 +255,12 @@ def test_language_model_tells_rare_words_apart(spark):
     assert rows[held[0]] > rows[held[1]] + 0.1 * len(rare)
 
 
+def test_logistic_is_close_enough_for_training():
+    x = np.linspace(-2000, 2000, 400001, dtype=np.float32)
+    exact = 1 / (1 + np.exp(np.clip(x.astype(np.float64), -700, 700)))
+    assert np.abs(language_model._logistic(x.copy()) - exact).max() < 3e-4
+
+
 def test_word_scores_of_a_class_sum_to_one():
     random_ = np.random.default_rng(3)
     context, word = random_.normal(size=(2000, 32)).astype(np.float32), random_.integers(0, 40, 2000)
