@@ -446,7 +446,7 @@ def stream_late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Changes received more than six hours after they happened."""
     root = state_root(spark, "stream-late")
     feeds.late_changes(change_stream(spark, folder), f"{root}/late", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/late")
+    return spark.read.schema(feeds.LATE_CHANGES).parquet(f"{root}/late")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridwatch import schemas
 from gridwatch.functions import set_name, whole_minutes
 from gridwatch.plans import store
 from gridwatch.streaming.monitor import distinct_change_stream
 
 LATE_AFTER = "6 hours"
 LATE_SECONDS = 6 * 3600
+LATE_CHANGES = f"{schemas.ddl(schemas.CHANGES)}, lateness_minutes bigint"
 
 
 def _trigger(writer, trigger):

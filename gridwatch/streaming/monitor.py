@@ -42,14 +42,13 @@ COUNTS = "counts"
 def read_change_stream(
     spark: SparkSession, folder: str, pattern: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change feed as a stream of the Parquet files in a folder (those
-    matching `pattern`, when given), with the declared schema."""
+    """The change feed as a stream of the Parquet files in a folder, or of those
+    that match the glob `pattern`, when given: files, or folders that hold files."""
     reader = spark.readStream.schema(schemas.CHANGES)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # Braces make any name a pattern: Spark streams a single file only if a pattern finds it.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}" if pattern else folder)
 
 
 def distinct_change_stream(changes: DataFrame) -> DataFrame:

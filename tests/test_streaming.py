@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import fixture
 from gridwatch import schemas
 from gridwatch.operators import feed
-from gridwatch.plans import store
+from gridwatch.plans import reports, store
 from gridwatch.streaming import feeds, incidents, monitor
 
 
@@ -227,3 +227,15 @@ def test_a_batch_reads_only_the_run_before_it(spark, root, monkeypatch):
         monitor.alert_batch(spark, counts.withColumn("n_open", F.lit(5).cast("long")), 5, matrix, root)
     assert monitor.latest_panorama(spark, root).collect() == [("ALFA", 5, 20)]
     assert "(+3)" in store.read_outbox(spark, root, monitor.batch_run_id(5)).first().message
+
+
+def test_reports_stream_a_feed_kept_as_one_file_or_as_a_folder_of_files(spark, tmp_path):
+    rows = spark.createDataFrame(PART_ONE + PART_TWO, schemas.CHANGES)
+    rows.repartition(3).write.parquet(str(tmp_path / "many" / "occurrence_changes.parquet"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "written"))
+    (tmp_path / "one").mkdir()
+    shutil.copy(next((tmp_path / "written").glob("part-*")), tmp_path / "one" / "occurrence_changes.parquet")
+    for folder in ("many", "one"):
+        late = reports.stream_late_changes(spark, str(tmp_path / folder)).collect()
+        assert {(r["change_id"], r["lateness_minutes"]) for r in late} == {(6, 450), (8, 542)}
+        assert reports.stream_ingest_changes(spark, str(tmp_path / folder)).count() == 9
