@@ -2,9 +2,8 @@
 concurrency peaks, outage episodes and repeat offenders.
 
 All of them avoid windows that span a whole set: per-set work is either
-pre-aggregated to one row per (set, tick), computed with the two-level
-running totals of `gridwatch.functions.scan`, or (for fixed-length windows)
-counted within periods that carry a shadow copy of the period before.
+pre-aggregated to one row per (set, tick) or computed with the two-level
+running totals of `gridwatch.functions.scan`.
 """
 
 from __future__ import annotations
@@ -179,37 +178,25 @@ def repeat_offenders(crit_occ: DataFrame, threshold: int = 20, days: int = 7) ->
     """Sets with at least `threshold` openings within some `days`-day window
     (t - days, t] ending at one of their openings.
 
-    Openings are counted per set and instant, and the instants cut into
-    `days`-long periods.  Each instant also gets a shadow copy in the following
-    period, so a range window over (set, period) sees every opening of the
-    preceding `days` days: the window holds the distinct instants of at most
-    two periods of one set, never the set's rows."""
-    span = days * 86_400_000_000
-    t_us = epoch_micros(F.col("opened_at"))
-    opened = crit_occ.groupBy("conjunto", t_us.alias("t")).agg(F.count(F.lit(1)).alias("n"))
-    period = F.floor(F.col("t") / span)
-    copies = F.array(
-        F.struct(period.alias("period"), F.lit(True).alias("own")),
-        F.struct((period + 1).alias("period"), F.lit(False).alias("own")),
+    Openings are counted per set and instant.  They count from that instant on
+    and no longer once `days` days have passed, so a running total gives the
+    openings in the window, at a cost that doesn't depend on how many it holds."""
+    opened = crit_occ.groupBy("conjunto", F.col("opened_at").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+    steps = F.array(
+        F.struct("t", F.col("n").alias("d"), F.lit(True).alias("opening")),
+        F.struct(F.timestamp_add("DAY", F.lit(days), F.col("t")).alias("t"), (-F.col("n")).alias("d"), F.lit(False).alias("opening")),
     )
-    window = Window.partitionBy("conjunto", "period").orderBy("t").rangeBetween(-(span - 1), 0)
-    counted = (
-        opened.select("conjunto", "t", "n", F.inline(copies)).withColumn("in_window", F.sum("n").over(window)).filter("own")
+    per_instant = (
+        opened.select("conjunto", F.inline(steps)).groupBy("conjunto", "t").agg(F.sum("d").alias("d"), F.max("opening").alias("opening"))
     )
+    counted = running(per_instant, ["conjunto"], "t", "d", "in_window").filter("opening")
     return (
         counted.groupBy("conjunto")
         .agg(
-            F.max("in_window").alias("max_in_7_days"),
-            F.min(F.when(F.col("in_window") >= threshold, F.col("t"))).alias("first_us"),
+            F.max("in_window").cast("bigint").alias("max_in_7_days"),
+            F.min(F.when(F.col("in_window") >= threshold, F.col("t"))).alias("first_reached_at"),
         )
         .filter(F.col("max_in_7_days") >= threshold)
-        .select(
-            "conjunto",
-            F.col("max_in_7_days").cast("bigint"),
-            F.timestamp_add("MICROSECOND", F.col("first_us"), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).alias(
-                "first_reached_at"
-            ),
-        )
     )
 
 

@@ -98,3 +98,13 @@ def test_digests_sum_up_each_run(spark):
     ]
     assert got["r2"] == "📋 *DIGEST* 2024-03-01 11:00:00: 0 alerts, 0 open (+0), CI 0"
     assert got["r3"] == alerts.contingency_message(t("12:00"))
+
+
+def test_repeat_offenders_never_add_up_a_window_anew(spark):
+    # Spark adds up a sliding window again for every row, which takes time by the square of a set's openings.
+    crowd = spark.range(5000).select(
+        F.lit("A").alias("conjunto"), F.timestamp_add("SECOND", F.col("id"), F.expr("TIMESTAMP_NTZ '2024-03-01 10:00:00'")).alias("opened_at")
+    )
+    got = history.repeat_offenders(crowd)
+    assert [tuple(r) for r in got.collect()] == [("A", 5000, t("10:00:19"))]
+    assert "RangeFrame" not in got._jdf.queryExecution().toString()
