@@ -15,10 +15,12 @@ reach the id aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridwatch.functions import close_text, parse_wall_time, set_name
+from gridwatch.functions import close_text, instant_lit, parse_wall_time, set_name
 from gridwatch.operators.feed import distinct_changes
 
 # Reasons, in the order they are checked.
@@ -43,10 +45,8 @@ _ROW = [
 ]
 
 
-def normalised_rows(raw: DataFrame) -> DataFrame:
-    """Distinct normalised rows of the extract, each with its parsed close time
-    and the first failed check (null when the row is usable)."""
-    rows = raw.select(
+def _normalised(raw: DataFrame) -> DataFrame:
+    return raw.select(
         "occurrence_id",
         set_name(F.col("conjunto")).alias("conjunto"),
         "regional",
@@ -55,7 +55,12 @@ def normalised_rows(raw: DataFrame) -> DataFrame:
         "opened_at",
         close_text(F.col("closed_at")).alias("closed_at_text"),
         "sla_minutes",
-    ).distinct()
+    )
+
+
+def _checked(rows: DataFrame) -> DataFrame:
+    """Add each normalised row's parsed close time and the first failed check
+    (null when the row is usable)."""
     closed = parse_wall_time(F.col("closed_at_text"))
     bad_close = F.col("closed_at_text").isNotNull() & (
         closed.isNull() | (closed < F.col("opened_at"))
@@ -69,6 +74,45 @@ def normalised_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn("closed_at", closed).withColumn("reason", reason)
 
 
+def normalised_rows(raw: DataFrame) -> DataFrame:
+    """Distinct normalised rows of the extract, each with its parsed close time
+    and the first failed check (null when the row is usable)."""
+    return _checked(_normalised(raw).distinct())
+
+
+def differing_ids(raw: DataFrame) -> DataFrame:
+    """Occurrence ids that stand on raw rows which differ.  Only the ids and a
+    hash of their rows are shuffled."""
+    # Hashing skips nulls, so each column says whether it is null as well.
+    content = F.xxhash64(*[part for c in raw.columns for part in (F.col(c).isNull(), F.col(c))])
+    return (
+        raw.filter(F.col("occurrence_id").isNotNull())
+        .select("occurrence_id", content.alias("content"))
+        .groupBy("occurrence_id")
+        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
+        .filter(F.col("low") != F.col("high"))
+        .select("occurrence_id")
+    )
+
+
+def deciding_rows(
+    raw: DataFrame, differing: DataFrame, critical: DataFrame, first: dt.datetime | str, last: dt.datetime | str
+) -> DataFrame:
+    """The normalised rows that decide which rows are rejected and which
+    critical occurrences are open at some time from first to last.
+
+    These are the rows that fail a check, those of the `differing_ids`, and
+    those of critical sets that are open then.  All others are clean whatever
+    the rest holds, so they are dropped before anything is shuffled."""
+    rows = _checked(_normalised(raw))
+    marked = rows.join(differing.withColumn("differs", F.lit(True)), "occurrence_id", "left").join(
+        critical.withColumn("critical", F.lit(True)), "conjunto", "left"
+    )
+    open_then = (F.col("opened_at") <= instant_lit(last)) & (F.col("closed_at").isNull() | (F.col("closed_at") > instant_lit(first)))
+    needed = F.col("reason").isNotNull() | F.col("differs").isNotNull() | (F.col("critical").isNotNull() & open_then)
+    return marked.filter(needed).select(*rows.columns).distinct()
+
+
 def _id_counts(rows: DataFrame) -> DataFrame:
     """Per usable occurrence id: how many distinct usable rows carry it, and
     one of them (the only one when the count is 1)."""
@@ -95,7 +139,7 @@ def clean_occurrences(raw: DataFrame) -> DataFrame:
 
 
 def clean_from_rows(rows: DataFrame) -> DataFrame:
-    """clean_occurrences over the output of normalised_rows."""
+    """clean_occurrences over the output of normalised_rows or deciding_rows."""
     counted = _id_counts(rows)
     return counted.filter(F.col("n_rows") == 1).select(
         "occurrence_id",
@@ -115,7 +159,7 @@ def rejected_occurrences(raw: DataFrame) -> DataFrame:
 
 
 def rejected_from_rows(rows: DataFrame) -> DataFrame:
-    """rejected_occurrences over the output of normalised_rows.
+    """rejected_occurrences over the output of normalised_rows or deciding_rows.
 
     One id can stand on a large share of the rows, so rows are joined with the
     repeated ids by (id, salt): the id's rows go to SALTS tasks."""

@@ -7,16 +7,17 @@ A cycle at instant `as_of`:
 2. loads the extract, checks its columns and stages it once; if loading or
    staging fails, it writes one contingency alert and a SOURCE_UNAVAILABLE
    run record, leaves the panoramas alone and returns that alert;
-3. cleans the staged rows and quarantines the rejected ones;
-4. reads the criticality workbook afresh and keeps the critical sets;
+3. reads the criticality workbook afresh and keeps the critical sets;
+4. cleans the staged rows and quarantines the rejected ones;
 5. compares the panorama at as_of with the one stored by the latest OK run
    before it, stores that delta, renders the alerts and writes them, then the
    panorama, then the run record, which commits the run.
 
-The staged extract is the only large input.  Its distinct normalised rows
-are written once to the run's folder and feed both the quarantine and the
-clean rows.  So are the open critical occurrences, which feed the panorama, the
-breakdown and the counts; everything after them is small.
+The staged extract is the only large input.  Of its rows, only those that can
+be rejected or open at the instant are normalised into the run's folder, where
+they feed both the quarantine and the clean rows.  The open critical
+occurrences are written once too; they feed the panorama, the breakdown and the
+counts.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from gridwatch import schemas
 from gridwatch.functions import as_instant, run_id_of
 from gridwatch.operators.alerts import contingency_alert, format_alerts
-from gridwatch.operators.cleaning import clean_from_rows, normalised_rows, rejected_from_rows
+from gridwatch.operators.cleaning import clean_from_rows, deciding_rows, differing_ids, rejected_from_rows
 from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import breakdown_of, panorama_delta, panorama_of
 from gridwatch.operators.status import open_critical
@@ -75,6 +76,16 @@ def stage(spark: SparkSession, load_extract: Loader, root: str, run_id: str) ->
     return spark.read.schema(schemas.RAW_OCCURRENCES).parquet(path), n_rows
 
 
+def keep_deciding_rows(
+    staged: DataFrame, critical: DataFrame, root: str, run_id: str, first: dt.datetime, last: dt.datetime
+) -> DataFrame:
+    """Write the staged rows that decide what is rejected and what is open from
+    first to last, and return a frame that reads them back."""
+    # Written first: a join with a small table of known size needs no shuffle of the extract.
+    differing = store.keep_run_table(differing_ids(staged), root, store.DIFFERING, run_id)
+    return store.keep_run_table(deciding_rows(staged, differing, critical, first, last), root, store.NORMALISED, run_id)
+
+
 def stage_extract(spark: SparkSession, load_extract: Loader, root: str, run_id: str) -> DataFrame:
     """The staged extract of `stage`, without its count."""
     return stage(spark, load_extract, root, run_id)[0]
@@ -108,10 +119,9 @@ def run_cycle(
     except SourceUnavailable as exc:
         return _contingency(spark, root, run_id, as_of, str(exc))
 
-    # Both the quarantine and the clean rows derive from the distinct normalised rows.
-    rows = store.keep_run_table(normalised_rows(staged), root, store.NORMALISED, run_id)
-    n_rejected = write_counted(rejected_from_rows(rows), store.run_dir(root, store.QUARANTINE, run_id))
     critical = critical_sets(load_matrix())
+    rows = keep_deciding_rows(staged, critical, root, run_id, as_of, as_of)
+    n_rejected = write_counted(rejected_from_rows(rows), store.run_dir(root, store.QUARANTINE, run_id))
     open_occ = store.keep_run_table(open_critical(clean_from_rows(rows), critical, as_of), root, store.OPEN, run_id)
     current = panorama_of(open_occ)
     previous = store.previous_panorama(spark, root, as_of)

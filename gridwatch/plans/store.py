@@ -4,7 +4,8 @@ Every run writes into its own partition, `run_id=<yyyyMMddHHmmss>`, of a few
 Parquet tables under one root:
 
     root/staging     the run's extract, staged once so every step reads the same rows
-    root/normalised  its distinct normalised rows, which cleaning and quarantine share
+    root/differing   the occurrence ids whose rows in the extract differ
+    root/normalised  the normalised rows that decide what is rejected and what is open
     root/open        the critical occurrences open at the run's instant
     root/quarantine  rejected extract rows with their reason
     root/outbox      the run's alerts
@@ -32,6 +33,7 @@ from gridwatch import schemas
 from gridwatch.functions import as_instant, instant_lit
 
 STAGING = "staging"
+DIFFERING = "differing"
 NORMALISED = "normalised"
 OPEN = "open"
 QUARANTINE = "quarantine"

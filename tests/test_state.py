@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import fixture
 from gridwatch import schemas
+from gridwatch.operators import cleaning
 from gridwatch.plans import cycle, delivery, replay, retention, store
 from gridwatch.session import ship_by_value
 
@@ -287,3 +288,21 @@ def test_interrupted_expiry_keeps_undelivered_alerts(spark, root):
     Path(f"{root}/outbox/run_id={run_id}").rename(f"{root}/lost")
     retention.expire_state(spark, root, fixture.t("10:00:00"))
     assert sorted(delivery.pending_alerts(spark, root).collect()) == pending and len(pending) == 1
+
+
+def test_a_cycle_shares_only_the_rows_that_decide_its_result(spark, root):
+    load, mat = loaders(spark)
+    cycle.run_cycle(spark, load, mat, root, fixture.t("10:00:00"))
+    kept = spark.read.parquet(store.run_dir(root, store.NORMALISED, "20240301100000"))
+    # Rejected rows and critical sets' open rows; a verbatim repeat counts once.
+    ids = [r["occurrence_id"] for r in kept.collect()]
+    assert sorted(i or 0 for i in ids) == [0, 1, 3, 5, 7, 8, 11, 12, 13, 14, 15, 15, 16]
+    rejected = cleaning.rejected_occurrences(load())
+    quarantine = spark.read.parquet(store.run_dir(root, store.QUARANTINE, "20240301100000"))
+    assert set(quarantine.select(*rejected.columns).collect()) == set(rejected.collect())
+
+
+def test_rows_that_differ_by_where_a_null_stands_differ(spark):
+    rows = [(1, "ALFA", "SUL", None, 1, fixture.t("09:00:00"), None, 60), (1, "ALFA", None, "SUL", 1, fixture.t("09:00:00"), None, 60)]
+    raw = spark.createDataFrame(rows, schemas.RAW_OCCURRENCES)
+    assert [r[0] for r in cleaning.differing_ids(raw.union(raw)).collect()] == [1]
