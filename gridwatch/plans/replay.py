@@ -31,12 +31,12 @@ from pyspark.sql import functions as F
 from gridwatch import schemas
 from gridwatch.functions import as_instant, epoch_micros, from_epoch_seconds, run_id_of, whole_minutes
 from gridwatch.operators.alerts import format_alerts
-from gridwatch.operators.cleaning import clean_from_rows, normalised_rows, rejected_from_rows
+from gridwatch.operators.cleaning import clean_from_rows, rejected_from_rows
 from gridwatch.operators.criticality import critical_sets
 from gridwatch.operators.panorama import trend_of
 from gridwatch.operators.status import join_critical
 from gridwatch.plans import store
-from gridwatch.plans.cycle import Loader, SourceUnavailable, replay_cycles, stage, write_counted
+from gridwatch.plans.cycle import Loader, SourceUnavailable, keep_deciding_rows, replay_cycles, stage, write_counted
 
 
 def _write_runs(df: DataFrame, root: str, table: str, schema) -> None:
@@ -107,10 +107,10 @@ def bulk_replay(
     except SourceUnavailable:
         return replay_cycles(spark, load_extract, load_matrix, root, instants, after_run)
 
-    normalised = store.keep_run_table(normalised_rows(staged), root, store.NORMALISED, run_ids[0])
-    n_rejected = write_counted(rejected_from_rows(normalised), store.run_dir(root, store.QUARANTINE, run_ids[0]))
     critical = critical_sets(load_matrix())
-    rows = open_by_instant(clean_from_rows(normalised), critical, instants)
+    deciding = keep_deciding_rows(staged, critical, root, run_ids[0], instants[0], instants[-1])
+    n_rejected = write_counted(rejected_from_rows(deciding), store.run_dir(root, store.QUARANTINE, run_ids[0]))
+    rows = open_by_instant(clean_from_rows(deciding), critical, instants)
 
     ci = F.coalesce(F.col("ci"), F.lit(0))
     panoramas = rows.groupBy("k", "run_id", "conjunto").agg(

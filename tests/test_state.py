@@ -306,3 +306,11 @@ def test_rows_that_differ_by_where_a_null_stands_differ(spark):
     rows = [(1, "ALFA", "SUL", None, 1, fixture.t("09:00:00"), None, 60), (1, "ALFA", None, "SUL", 1, fixture.t("09:00:00"), None, 60)]
     raw = spark.createDataFrame(rows, schemas.RAW_OCCURRENCES)
     assert [r[0] for r in cleaning.differing_ids(raw.union(raw)).collect()] == [1]
+
+
+def test_bulk_replay_shares_only_the_rows_that_decide_its_result(spark, root):
+    load, mat = loaders(spark)
+    replay.bulk_replay(spark, load, mat, root, [fixture.t("10:00:00"), fixture.t("10:30:00")])
+    kept = spark.read.parquet(store.run_dir(root, store.NORMALISED, "20240301100000"))
+    ids = [r["occurrence_id"] for r in kept.collect()]
+    assert sorted(i or 0 for i in ids) == [0, 1, 2, 3, 5, 7, 8, 11, 12, 13, 14, 15, 15, 16]
