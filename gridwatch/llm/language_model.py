@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -178,6 +179,17 @@ class Model:
         a, b, t, bias = self.parts
         return a @ t.T + bias[:, 0], b @ t.T
 
+    def scores(self, one: np.ndarray, two: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The score of each word after u (one) and v (two), as in ``tables`` but without their memory."""
+        a, b, t, bias = self.parts
+        out = np.empty(len(word), dtype=np.float32)
+        for at in range(0, len(word), BATCH):
+            some = slice(at, at + BATCH)
+            context = a.take(one[some], axis=0)
+            context += b.take(two[some], axis=0)
+            out[some] = np.einsum("ij,ij->i", context, t.take(word[some], axis=0)) + bias[word[some], 0]
+        return out
+
     def totals(self) -> np.ndarray:
         """The logarithm of each context's normaliser, by u and v."""
         first, second = self.tables()
@@ -225,16 +237,15 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield done()
 
 
-def _score(lexicon: Lexicon, model: Model, totals: np.ndarray):
+def _score(lexicon: Lexicon, model: Model, totals: Broadcast):
     """(doc_id, held_out, text) to what the classes give, and the words that share one with their contexts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = model.tables()
         for batch in batches:
             for row, bounds, tokens in _tokens(batch.column("text")):
                 number, count = lexicon.find(tokens)
                 one, two = _contexts(number, bounds)
-                score = (first[one, number] + second[two, number] - totals[one, two]) / np.log(10)
+                score = (model.scores(one, two, number) - totals.value[one, two]) / np.log(10)
                 shared = count < 0
                 log = np.where(shared, 0, np.log10(np.maximum(count, 0) + 0.1))
                 sums = [np.add.reduceat(x.astype(np.float64), bounds[:-1]) for x in (log, score, count > 0)]
@@ -382,12 +393,15 @@ def score_texts(docs: DataFrame, own: int = OWN) -> DataFrame:
         flat = np.concatenate([np.frombuffer(x, np.float32) for _, x in found])
         cuts = np.cumsum([x.size for x in model.parts])[:-1]
         model.parts = [x.reshape(old.shape) for x, old in zip(np.split(flat, cuts), model.parts)]
+    # As a broadcast of its own the large table is held once by each Python worker, not also as part of the pickled function.
+    totals = docs.sparkSession.sparkContext.broadcast(model.totals())
     scored = rows.mapInArrow(
-        _score(lexicon, model, model.totals()),
+        _score(lexicon, model, totals),
         "doc_id long, held_out boolean, n_tokens long, counts_log double, classes_log double, n_own double, "
         "word array<long>, one array<int>, two array<int>",
     )
     scored = scratch.keep(scored.withColumn("who", F.monotonically_increasing_id()), "scored")
+    totals.unpersist()
     within = (
         scored.select("who", "held_out", "word", "one", "two")
         .mapInArrow(_by_class(lexicon), "class long, who array<long>, held_out array<boolean>, word array<long>, one array<int>, two array<int>")

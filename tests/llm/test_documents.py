@@ -4,9 +4,11 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,6 +271,27 @@ def test_word_scores_of_a_class_sum_to_one():
     assert abs(np.exp(scores[-50:]).sum() - 1) < 1e-4
 
 
+def test_scoring_needs_no_table_over_all_pairs_of_classes(spark):
+    unigram = np.full(3000, 1 / 3000)
+    model = language_model.Model(unigram)
+    first, second = model.tables()
+    one, two, word = np.random.default_rng(4).integers(0, 3000, (3, 10000))
+    assert np.allclose(model.scores(one, two, word), first[one, word] + second[two, word], atol=1e-5)
+
+    lexicon = language_model.Lexicon(np.zeros(0, np.int64), np.zeros(0, np.int64), 2999)
+    totals = spark.sparkContext.broadcast(model.totals())
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "held_out": [False], "text": ["some words made up for the test"]})
+    assert totals.value.nbytes == first.nbytes
+    tracemalloc.start()
+    try:
+        rows = sum(x.num_rows for x in language_model._score(lexicon, model, totals)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1
+    assert peak < first.nbytes / 4
+
+
 def test_empty_tables_give_empty_results(nothing):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     assert neardup.near_duplicates(nothing).count() == 0
