@@ -5,8 +5,8 @@ shipping all text, each passage is filed under the smallest hash of its
 16-byte grams: equal passages have equal grams, and neighbouring passages mostly
 share that gram, so a run of them travels as one segment. Only grams that
 occur in several documents matter. The segments filed together are
-concatenated and their suffixes sorted in two stages; neighbours in that order
-with a common prefix of ``length`` bytes are equal passages.
+concatenated and the suffixes that start a passage sorted; neighbours in that
+order with a common prefix of ``length`` bytes are equal passages.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from gridwatch.llm.storage import Scratch
 LENGTH = 50
 GRAM = 16
 _RESULT = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text")
+# Segments of a batch that are compared with each other before they travel.
+CUT_BYTES = 64 << 20
 # Text that one suffix array covers.
 SORTED_BYTES = 4 << 20
 # Grams with more occurrences are split by the passages themselves.
@@ -93,124 +95,104 @@ def _cut(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: dict[tuple[int, bytes], tuple[int, list[tuple[int, int]]]] = {}
-            settled = []
-            for who, doc, text, places in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
-                data = text.encode()
-                for start, count, key, frequent in set(zip(*(places.values.field(i).to_pylist() for i in range(4)))):
-                    for at in range(start, start + count) if frequent else [start]:
-                        segment = data[at : at + (1 if frequent else count) + length - 1]
-                        if frequent:
-                            key = int.from_bytes(hashlib.blake2b(segment, digest_size=8).digest(), "little", signed=True)
-                        least, owners = found.get((key, segment), (doc, []))
-                        if doc < least:
-                            settled += [(w, s, s + len(segment)) for w, s in owners]
-                            least, owners = doc, []
-                        if doc == least:
-                            owners.append((who, at))
-                            found[key, segment] = least, owners
-                        else:
-                            settled.append((who, at, at + len(segment)))
-            rows = [(key, doc, who, at, segment) for (key, segment), (doc, owners) in found.items() for who, at in owners]
-            yield _rows(rows, settled)
+            who, doc, places = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+            bounds = np.append(0, np.cumsum(pc.list_value_length(places).to_numpy()))
+            start, count, key, frequent = (places.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(4))
+            held = []
+            for first, offsets, data in byte_slices(batch.column(2)):
+                of = slice(bounds[first], bounds[first + len(offsets) - 1])
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds[first : first + len(offsets)]))
+                # Repeated rows of a document bring its places once more.
+                _, once = np.unique(offsets[row] + start[of], return_index=True)
+                row, at, n, number, split = (x[once] for x in (row, start[of], count[of], key[of], frequent[of]))
+                low = offsets[row] + at
+                whole, parts = np.flatnonzero(~split), np.flatnonzero(split)
+                sizes = n[whole] + length - 1
+                held.append((number[whole], first + row[whole], at[whole], sizes, data[gather(low[whole], low[whole] + sizes)]))
+                if len(parts):
+                    begin = gather(low[parts], low[parts] + n[parts])
+                    row = np.repeat(row[parts], n[parts])
+                    passages = np.lib.stride_tricks.sliding_window_view(data, length)[begin]
+                    held.append((_hashes(data, begin, length), first + row, begin - offsets[row], np.full(len(begin), length), passages.ravel()))
+                if sum(len(x[-1]) for x in held) >= CUT_BYTES:
+                    yield _leaving(who, doc, held)
+                    held = []
+            if held:
+                yield _leaving(who, doc, held)
 
     return run
 
 
-def _rows(rows: list[tuple], settled: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    n, m = len(rows), len(settled)
-    key, doc, who, start, segment = zip(*rows) if rows else [()] * 5
-    gone, since, until = zip(*settled) if settled else [()] * 3
+def _hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A number for the ``length`` bytes from each position on."""
+    eight, out = _eights(data), np.zeros(len(at), dtype=np.uint64)
+    for step in (*range(0, length - 8, 8), length - 8):
+        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + eight[at + step])
+    return out.view(np.int64)
+
+
+def _leaving(who: np.ndarray, doc: np.ndarray, held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Segments as (key, row, start, size, bytes) to the rows of ``_cut``."""
+    key, row, start, size, data = (np.concatenate(x) for x in zip(*held))
+    bounds = np.append(0, np.cumsum(size))
+    segment = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    coded = segment.dictionary_encode()
+    which, doc = coded.indices.to_numpy(), doc[row]
+    least = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, doc)
+    settled = doc > least[which]
     return pa.RecordBatch.from_pydict(
         {
-            "key": pa.array([*key, *[None] * m], pa.int64()),
-            "doc_id": pa.array([*doc, *[None] * m], pa.int64()),
-            "who": pa.array([*who, *gone], pa.int64()),
-            "start": pa.array([*start, *since], pa.int64()),
-            "end": pa.array([*[None] * n, *until], pa.int64()),
-            "segment": pa.array([*segment, *[None] * m], pa.binary()),
+            "key": pa.array(key, mask=settled),
+            "doc_id": pa.array(doc, mask=settled),
+            "who": pa.array(who[row]),
+            "start": pa.array(start),
+            "end": pa.array(start + size, mask=~settled),
+            "segment": pc.if_else(pa.array(settled), None, segment).cast(pa.binary()),
         }
     )
 
 
-def _sorted_directly(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-    """Sort suffixes by at least their first ``depth`` bytes, a few at a time, only where they still tie."""
-    width = min(7, (64 - int(len(at)).bit_length()) // 8)  # bytes that fit beside the number of the tied group
-    eight, drop = _eights(text), np.uint64(64 - 8 * width)
-    group, tied = np.zeros(len(at), dtype=np.uint64), np.arange(len(at))
-    for step in range(0, depth, width):
-        if not len(tied):
-            break
-        value = (group[tied] << np.uint64(8 * width)) | (eight[at[tied] + step].byteswap() >> drop)
-        order = np.argsort(value)
-        at[tied], value = at[tied[order]], value[order]
-        fresh = np.append(True, value[1:] != value[:-1])
-        # Groups keep the place of their first member as their number.
-        group[tied] = tied[np.maximum.accumulate(np.where(fresh, np.arange(len(tied)), 0))]
-        alone = fresh & np.append(fresh[1:], True)
-        tied = tied[~alone]
-    return at
+def _alike(eight: np.ndarray, one: np.ndarray, two: np.ndarray, depth: int) -> np.ndarray:
+    """Whether the ``depth`` bytes from each position in ``one`` equal those from its counterpart in ``two``."""
+    same = np.arange(len(one))
+    for step in (*range(0, depth - 8, 8), depth - 8):
+        same = same[eight[one[same] + step] == eight[two[same] + step]]
+    out = np.zeros(len(one), dtype=bool)
+    out[same] = True
+    return out
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """All positions of ``text`` (bytes), ordered by at least the ``depth`` bytes that follow each.
+def suffix_array(text: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes of ``text`` (bytes) from the positions ``at``, ordered by their first ``depth`` bytes (8 at least).
 
-    Only suffixes smaller than their successors are sorted directly. A suffix
-    larger than its successor is one byte in front of a suffix that comes
-    earlier, so one pass over the buckets of first bytes, from small to large,
-    puts all of these in place.
+    Also returns whether each differs in these bytes from the one before it.
+    Suffixes are sorted by a few bytes at a time. Those that still tie are
+    compared with their neighbours in full, so only groups that hold different
+    ones are sorted further.
     """
-    n = len(text)
-    if not n:
-        return np.zeros(0, dtype=np.int64)
-    padded = np.concatenate((text, np.zeros(depth + 16, dtype=np.uint8)))
-    change = np.flatnonzero(text[1:] != text[:-1])  # the last position of each run of one byte
-    smaller = np.zeros(n, dtype=bool)
-    if len(change):
-        rises = text[change + 1] > text[change]
-        size = np.diff(np.append(-1, change))
-        smaller[: change[-1] + 1] = np.repeat(rises, size)
-    direct = _sorted_directly(padded, np.flatnonzero(smaller), depth)
-    ends = np.searchsorted(text[direct], np.arange(257))
-    larger: list[list[np.ndarray]] = [[] for _ in range(256)]
-    larger[text[n - 1]].append(np.array([n - 1]))  # in front of the empty suffix, the smallest of all
-    out = []
-
-    def induce(found: np.ndarray, byte: int) -> np.ndarray:
-        """File the larger predecessors of these suffixes; return those of the same bucket."""
-        before = found[found > 0] - 1
-        before = before[~smaller[before]]
-        heads = text[before]
-        order = np.argsort(heads, kind="stable")
-        heads, before = heads[order], before[order]
-        for start, end in zip(edge := np.flatnonzero(np.append(True, heads[1:] != heads[:-1])) if len(heads) else [], [*edge[1:], len(heads)]):
-            if heads[start] != byte:
-                larger[heads[start]].append(before[start:end])
-        return before[heads == byte]
-
-    for byte in range(256):
-        wave = np.concatenate(larger[byte]) if larger[byte] else np.zeros(0, dtype=np.int64)
-        while len(wave):
-            out.append(wave)
-            wave = induce(wave, byte)
-        own = direct[ends[byte] : ends[byte + 1]]
-        if len(own):
-            out.append(own)
-            induce(own, byte)
-    return np.concatenate(out)
-
-
-def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
-    """Bytes that each suffix in ``order`` shares with the one before it, up to ``most``; 0 for the first."""
-    eight = _eights(np.concatenate((text, np.zeros(most + 16, dtype=np.uint8))))
-    shared, same = np.zeros(len(order), dtype=np.int64), np.arange(1, len(order))
-    for step in range(0, most, 8):
-        differ = eight[order[same] + step] ^ eight[order[same - 1] + step]
-        lowest = differ & (~differ + np.uint64(1))
-        agree = sum((lowest >= np.uint64(1 << (8 * i))).astype(np.int64) for i in range(1, 8))
-        shared[same] = step + np.where(differ == 0, 8, agree)
-        same = same[differ == 0]
-    return np.minimum(shared, most)
+    eight = _eights(np.concatenate((text, np.zeros(8, dtype=np.uint8))))
+    value, tied, done = eight[at].byteswap(), np.arange(len(at)), 8
+    at, differs = at.copy(), np.ones(len(at), dtype=bool)
+    while len(tied):
+        order = np.argsort(value)
+        at[tied], value = at[tied[order]], value[order]
+        fresh = np.append(True, value[1:] != value[:-1])
+        differs[tied] = fresh
+        later = np.flatnonzero(~fresh)
+        unlike = np.zeros(len(tied), dtype=bool)
+        unlike[later] = ~_alike(eight, at[tied[later] - 1], at[tied[later]], depth)
+        group = np.cumsum(fresh) - 1
+        mixed = np.zeros(group[-1] + 1, dtype=bool)
+        mixed[group[unlike]] = True
+        still = mixed[group]
+        tied, group = tied[still], group[still].astype(np.uint64)
+        width = min(7, (64 - len(at).bit_length()) // 8)  # bytes that fit beside the number of the group
+        # The last step goes back to bytes that agree already, not beyond the depth.
+        step = min(done, depth - width)
+        value = (group << np.uint64(8 * width)) | (eight[at[tied] + step].byteswap() >> np.uint64(64 - 8 * width))
+        done = step + width
+    return at, differs
 
 
 def _repeats(length: int, most_bytes: int):
@@ -231,11 +213,13 @@ def _repeats(length: int, most_bytes: int):
         spans = [(who[whole], start[whole], start[whole] + size[which[whole]])]
 
         owner = np.repeat(np.arange(len(segment)), size)
-        order = suffix_array(text, length)
-        order = order[order + length <= bounds[owner[order] + 1]]  # passages inside one segment
-        first = common_prefixes(text, order, length) < length
-        earliest = np.minimum.reduceat(least[owner[order]], np.flatnonzero(first))[np.cumsum(first) - 1]
-        at = np.sort(order[least[owner[order]] > earliest])
+        # Only suffixes that start a passage inside one segment.
+        order, first = suffix_array(text, gather(bounds[:-1], bounds[1:] - length + 1), length)
+        document = least[owner[order]]
+        earliest = np.minimum.reduceat(document, np.flatnonzero(first))[np.cumsum(first) - 1]
+        repeated = np.zeros(len(text), dtype=bool)
+        repeated[order[document > earliest]] = True
+        at = np.flatnonzero(repeated)
         if len(at):
             new = np.append(True, (np.diff(at) != 1) | (owner[at[1:]] != owner[at[:-1]]))
             head, last = at[new], at[np.append(new[1:], True)]

@@ -108,6 +108,19 @@ def test_candidates_hold_every_similar_set():
             assert {x, *group.similar(x, np.ones(12, dtype=bool))} == alike
 
 
+@pytest.mark.parametrize("depth", [16, 50])
+def test_only_suffixes_that_start_a_passage_are_sorted(depth):
+    # Made-up text of few letters with a long copy in it, so that suffixes tie for many bytes.
+    text = np.random.default_rng(5).integers(97, 99, 3000).astype(np.uint8)
+    text[2000:2400] = text[100:500]
+    at = np.arange(0, len(text) - depth, 3)
+    order, differs = repeats.suffix_array(text, at, depth)
+    passages = [text[i : i + depth].tobytes() for i in order]
+    assert sorted(order) == list(at)
+    assert passages == sorted(passages)
+    assert list(differs) == [True] + [a != b for a, b in zip(passages, passages[1:])]
+
+
 @pytest.mark.parametrize("frequent", [repeats.FREQUENT, 3])
 def test_repeats_equal_every_passage(docs, frequent):
     first = {}
