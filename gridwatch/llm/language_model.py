@@ -113,39 +113,67 @@ def _contexts(number: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return one, two
 
 
-def _climb(target: np.ndarray, past: np.ndarray, rows: np.ndarray, values: np.ndarray, rate: float) -> None:
+class _Sums:
+    """Sums of the values that belong to the same of ``n`` rows."""
+
+    def __init__(self, rows: np.ndarray, n: int):
+        # Numpy sorts 16-bit numbers by radix, several times as fast.
+        self.order = np.argsort(rows.astype(np.uint16) if n <= 1 << 16 else rows, kind="stable")
+        rows = rows[self.order]
+        self.first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        self.rows = rows[self.first]
+        self.few = 4 * len(self.rows) < len(rows)
+        if self.few:
+            return
+        # Most rows occur once or twice. They are added as whole vectors, as numpy's own sums by group start anew for each column.
+        size = np.diff(np.append(self.first, len(rows)))
+        self.twice, self.often = np.flatnonzero(size == 2), np.flatnonzero(size > 2)
+        start = self.first[self.often]
+        self.bounds = np.stack((start, start + size[self.often]), axis=1).ravel()
+
+    def of(self, values: np.ndarray) -> np.ndarray:
+        """One sum for each of ``self.rows``."""
+        values = values.take(self.order, axis=0)
+        # Complex numbers add two columns at once.
+        pairs = values.view(np.complex64) if values.shape[1] % 2 == 0 else values
+        if self.few:
+            return np.add.reduceat(pairs, self.first, axis=0).view(np.float32)
+        total = values.take(self.first, axis=0)
+        total[self.twice] += values.take(self.first[self.twice] + 1, axis=0)
+        if len(self.often):
+            bounds = self.bounds[:-1] if self.bounds[-1] == len(values) else self.bounds
+            total[self.often] = np.add.reduceat(pairs, bounds, axis=0)[::2].view(np.float32)
+        return total
+
+
+def _climb(target: np.ndarray, past: np.ndarray, sums: _Sums, values: np.ndarray, rate: float) -> None:
     """Move rows of target along their summed gradients; ``past`` holds each row's squared gradients so far (Adagrad)."""
-    # Numpy sorts 16-bit numbers by radix, several times as fast.
-    order = np.argsort(rows.astype(np.uint16) if len(target) <= 1 << 16 else rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    total = np.add.reduceat(values.take(order, axis=0), first, axis=0)
-    rows = rows[first]
+    total, rows = sums.of(values), sums.rows
     past[rows] += np.einsum("ij,ij->i", total, total) / np.float32(total.shape[1])
     total *= (np.float32(rate) / np.sqrt(past[rows] + np.float32(1e-6)))[:, None]
     target[rows] += total
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
-    """1 / (1 + exp(x)) within 0.0003, in place. Steps of training need no more,
-    and ten squarings of 1 + x / 1024 take a third of the time of the exponential."""
-    x *= np.float32(1 / 1024)
-    x += 1
+    """1 / (1 + exp(y)) for x = 1 + y / 1024, within 0.0003 and in place. Steps of
+    training need no more, and ten squarings take a third of the time of the exponential."""
     np.maximum(x, np.float32(0), out=x)
     with np.errstate(over="ignore", under="ignore"):
         for _ in range(10):
-            x *= x
+            np.multiply(x, x, out=x)
     x += 1
     return np.divide(1, x, out=x)
 
 
-def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, noise: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradients of the scores of each word and of the noise drawn for all: towards the word, away from the noise."""
-    prior = np.log(len(drawn) * noise).astype(np.float32)
+def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, prior: np.ndarray, word: np.ndarray, drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the scores of each word, towards it, and of the noise drawn for all, to be taken away from the noise.
+
+    ``prior`` is the logarithm of how often each word is expected among the noise."""
+    part = np.float32(1 / 1024)
     own = np.einsum("ij,ij->i", context, t.take(word, axis=0)) + bias[word, 0] - prior[word]
-    other = context @ -t[drawn].T
-    other -= bias[drawn, 0] - prior[drawn]
-    return _logistic(own), -_logistic(other)
+    other = context @ (t[drawn].T * -part)
+    other += 1 - (bias[drawn, 0] - prior[drawn]) * part
+    return _logistic(1 + own * part), _logistic(other)
 
 
 class Model:
@@ -157,20 +185,30 @@ class Model:
         self.parts = [random.normal(0, 0.1, (n, size)).astype(np.float32) for _ in range(3)]  # A, B and T
         self.parts.append(np.log(unigram).astype(np.float32)[:, None])
         self.noise = unigram
+        self._sums, self._prior = np.cumsum(unigram)[:-1], np.log(NOISE * unigram).astype(np.float32)
         self._past = [np.zeros(n, dtype=np.float32) for _ in self.parts]
 
     def train(self, one: np.ndarray, two: np.ndarray, word: np.ndarray, random: np.random.Generator, rate: float) -> None:
         """One step of noise-contrastive estimation on a batch; the batch shares its noise words."""
         a, b, t, bias = self.parts
-        drawn = np.searchsorted(np.cumsum(self.noise)[:-1], random.random(NOISE))
+        drawn = np.searchsorted(self._sums, random.random(NOISE))
+        away = -t[drawn]
         context = a.take(one, axis=0)
         context += b.take(two, axis=0)
-        up, down = _contrast(context, t, bias, self.noise, word, drawn)
-        to_context = down @ t[drawn]
+        up, to_context = np.empty(len(word), dtype=np.float32), np.empty_like(context)
+        to_drawn, drawn_bias = np.zeros_like(away), np.zeros(NOISE, dtype=np.float32)
+        for at in range(0, len(word), WORD_BATCH):  # few enough for the processor's cache
+            some = slice(at, at + WORD_BATCH)
+            up[some], down = _contrast(context[some], t, bias, self._prior, word[some], drawn)
+            np.matmul(down, away, out=to_context[some])
+            to_drawn -= down.T @ context[some]
+            drawn_bias -= down.sum(axis=0)
         to_context += up[:, None] * t.take(word, axis=0)
-        to_word = np.concatenate((up[:, None] * context, down.T @ context))
-        rows = np.concatenate((word, drawn))
-        gradients = ((one, to_context), (two, to_context), (rows, to_word), (rows, np.concatenate((up, down.sum(axis=0)))[:, None]))
+        to_word = np.concatenate((up[:, None] * context, to_drawn))
+        n = len(t)
+        rows = _Sums(np.concatenate((word, drawn)), n)
+        to_bias = np.concatenate((up, drawn_bias))[:, None]
+        gradients = ((_Sums(one, n), to_context), (_Sums(two, n), to_context), (rows, to_word), (rows, to_bias))
         for target, past, (where, values) in zip(self.parts, self._past, gradients):
             _climb(target, past, where, values, rate)
 
@@ -291,22 +329,24 @@ def _choices(context: np.ndarray, word: np.ndarray, n: int, train: np.ndarray) -
     share /= share.sum()
     t, bias = np.zeros((n, context.shape[1]), dtype=np.float32), np.log(share).astype(np.float32)[:, None]
     past, random, sums = [np.zeros(n, dtype=np.float32) for _ in range(2)], np.random.default_rng(13), np.cumsum(share)[:-1]
+    prior = np.log(min(n, NOISE) * share).astype(np.float32)
     order = random.permutation(train)
     for at in range(0, len(order), WORD_BATCH):
         some = order[at : at + WORD_BATCH]
         drawn = np.searchsorted(sums, random.random(min(n, NOISE)))
         near = context.take(some, axis=0)
-        up, down = _contrast(near, t, bias, share, word[some], drawn)
-        rows = np.concatenate((word[some], drawn))
-        _climb(t, past[0], rows, np.concatenate((up[:, None] * near, down.T @ near)), WORD_RATE)
-        _climb(bias, past[1], rows, np.concatenate((up, down.sum(axis=0)))[:, None], WORD_RATE)
+        up, down = _contrast(near, t, bias, prior, word[some], drawn)
+        rows = _Sums(np.concatenate((word[some], drawn)), n)
+        _climb(t, past[0], rows, np.concatenate((up[:, None] * near, -(down.T @ near))), WORD_RATE)
+        _climb(bias, past[1], rows, np.concatenate((up, -down.sum(axis=0)))[:, None], WORD_RATE)
     out = np.empty(len(word))
     for at in range(0, len(word), BATCH):
-        scores = context[at : at + BATCH] @ t.T + bias[:, 0]
-        own = scores[np.arange(len(scores)), word[at : at + BATCH]]
-        high = scores.max(axis=1)
-        scores -= high[:, None]
-        out[at : at + BATCH] = own - high - np.log(np.exp(scores, out=scores).sum(axis=1))
+        # One row for each word, as numpy reduces many short rows slowly.
+        scores = t @ context[at : at + BATCH].T
+        scores += bias
+        scores -= scores.max(axis=0)
+        own = scores[word[at : at + BATCH], np.arange(scores.shape[1])]
+        out[at : at + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
     return out
 
 

@@ -277,8 +277,8 @@ def test_logistic_is_close_enough_for_training():
 
 
 def test_word_scores_of_a_class_sum_to_one():
-    random_ = np.random.default_rng(3)
-    context, word = random_.normal(size=(2000, 32)).astype(np.float32), random_.integers(0, 40, 2000)
+    numbers = np.random.default_rng(3)
+    context, word = numbers.normal(size=(2000, 32)).astype(np.float32), numbers.integers(0, 40, 2000)
     context[-50:], word[-50:] = context[0], np.arange(50)
     scores = language_model.word_scores(context, word, 50, np.arange(1950))
     assert abs(np.exp(scores[-50:]).sum() - 1) < 1e-4
@@ -313,3 +313,15 @@ def test_empty_tables_give_empty_results(nothing):
     assert packing.pack(nothing, tokenizer).count() == 0
     assert tokenfile.checksums(tokenfile.write_tokens(nothing, tokenizer, end=2)).count() == 0
     assert language_model.score_texts(nothing).count() == 0
+
+
+@pytest.mark.parametrize("width", [1, 32])
+def test_gradients_are_summed_by_row(width):
+    numbers = np.random.default_rng(3)
+    for rows in (np.array([4]), np.arange(9), np.minimum(numbers.zipf(1.4, 500), 60), np.full(20, 7)):
+        values = numbers.normal(size=(len(rows), width)).astype(np.float32)
+        sums = language_model._Sums(rows, 61)
+        expected = np.zeros((61, width))
+        np.add.at(expected, rows, values)
+        assert list(sums.rows) == sorted(set(rows.tolist()))
+        np.testing.assert_allclose(sums.of(values), expected[sums.rows], atol=1e-4)
