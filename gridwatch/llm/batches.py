@@ -8,7 +8,6 @@ continuation bytes are never white space, so byte and character rules agree.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,6 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-_USUAL = (1 << 20) + 1  # positions in a slice of one mebibyte, its end included
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -32,23 +30,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2**64."""
-    return _usual_powers(base)[:n] if n <= _USUAL else _new_powers(base, n)
-
-
-def _new_powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
-@functools.lru_cache(maxsize=4)
-def _usual_powers(base: int) -> np.ndarray:
-    """The powers that slices of the usual size need, computed once in a process."""
-    out = _new_powers(base, _USUAL)
-    out.flags.writeable = False
-    return out
-
-
 def byte_slices(
     column: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 20
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

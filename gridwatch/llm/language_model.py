@@ -155,8 +155,10 @@ def _climb(target: np.ndarray, past: np.ndarray, sums: _Sums, values: np.ndarray
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
-    """1 / (1 + exp(y)) for x = 1 + y / 1024, within 0.0003 and in place. Steps of
-    training need no more, and ten squarings take a third of the time of the exponential."""
+    """1 / (1 + exp(x)) within 0.0003, in place. Steps of training need no more,
+    and ten squarings of 1 + x / 1024 take a third of the time of the exponential."""
+    x *= np.float32(1 / 1024)
+    x += 1
     np.maximum(x, np.float32(0), out=x)
     with np.errstate(over="ignore", under="ignore"):
         for _ in range(10):
@@ -169,11 +171,10 @@ def _contrast(context: np.ndarray, t: np.ndarray, bias: np.ndarray, prior: np.nd
     """Gradients of the scores of each word, towards it, and of the noise drawn for all, to be taken away from the noise.
 
     ``prior`` is the logarithm of how often each word is expected among the noise."""
-    part = np.float32(1 / 1024)
     own = np.einsum("ij,ij->i", context, t.take(word, axis=0)) + bias[word, 0] - prior[word]
-    other = context @ (t[drawn].T * -part)
-    other += 1 - (bias[drawn, 0] - prior[drawn]) * part
-    return _logistic(1 + own * part), _logistic(other)
+    other = context @ -t[drawn].T
+    other -= bias[drawn, 0] - prior[drawn]
+    return _logistic(own), _logistic(other)
 
 
 class Model:
